@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.config import DEFAULT_AS_OF, DEFAULT_DATA_SOURCE
+from marketlake.functions.dates import parse_dotted_date, present
+from marketlake.functions.numbers import parse_eu_number
+from marketlake.operators import bonds as bond_ops
+from marketlake.operators import extract as _extract
 from marketlake.operators import prices as price_ops
+from marketlake.plans.bonds import BondPlan
 from marketlake.plans.prices import EOD_COLUMNS, PricePlan
 from marketlake.sources.prices import read_holiday_calendar as _holiday_calendar
 from marketlake.sources.prices import read_price_bars as _current_bars
+from marketlake.sources.feed import read_disclosure_feed as _read_feed
+from marketlake.sources.pages import latest_page_snapshots as _latest_pages
 from marketlake.sources.tables import load_table
 
 
@@ -114,3 +121,203 @@ def business_day_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that give no series, with one reason each."""
     return _price_plan(spark, tables_dir).rejects
+
+
+# ---------------------------------------------------------------- bonds
+
+
+def _bond_plan(spark: SparkSession, tables_dir: str, materialize: bool = False) -> BondPlan:
+    return BondPlan(
+        load_table(spark, tables_dir, "disclosure_feed"),
+        load_table(spark, tables_dir, "page_snapshots"),
+        DEFAULT_AS_OF,
+        materialize=materialize,
+    )
+
+
+def bond_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security master of the selected debt-issue notices that are not rejected."""
+    return _bond_plan(spark, tables_dir).securities
+
+
+def bond_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon schedule of the selected debt-issue notices that are not rejected."""
+    return _bond_plan(spark, tables_dir).coupons
+
+
+def bond_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected notices that give no records, with one reason each."""
+    return _bond_plan(spark, tables_dir).rejects
+
+
+def read_disclosure_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per disclosure from its latest landed copy."""
+    return _read_feed(load_table(spark, tables_dir, "disclosure_feed"))
+
+
+def filter_debt_disclosures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disclosures titled exactly as interest-bearing debt notices."""
+    return _bond_plan(spark, tables_dir).debt.select("disclosure_index", "title", "summary", "stock_codes")
+
+
+def filter_new_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debt notices whose folded summary announces an issue, not a redemption."""
+    return _bond_plan(spark, tables_dir).selected.select("disclosure_index", "summary", "stock_codes")
+
+
+def fold_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folded titles and summaries of every disclosure."""
+    return bond_ops.fold_disclosure_text(_read_feed(load_table(spark, tables_dir, "disclosure_feed")))
+
+
+def notice_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page URL, sukuk flag and issuer of every selected notice."""
+    return _bond_plan(spark, tables_dir).requests
+
+
+def latest_page_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest fetch of every landed URL and whether it is usable."""
+    return _latest_pages(load_table(spark, tables_dir, "page_snapshots"))
+
+
+def attach_notice_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected notices paired with their latest usable page."""
+    return _bond_plan(spark, tables_dir).attached
+
+
+def extract_notice_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label/value rows and table count of every attached notice page."""
+    return _bond_plan(spark, tables_dir).fields
+
+
+def pivot_notice_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten raw term strings per notice."""
+    return _bond_plan(spark, tables_dir).terms
+
+
+def notice_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-coupon or schedule layout of every notice."""
+    return _bond_plan(spark, tables_dir).notices.select("disclosure_index", "layout")
+
+
+def coupon_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon payments per year, with the unreadable single-layout values flagged."""
+    return _bond_plan(spark, tables_dir).notices.select(
+        "disclosure_index", F.col("frequency_n").alias("frequency"), F.col("bad_frequency").alias("bad")
+    )
+
+
+def annual_coupon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual coupon rate of every notice."""
+    return _bond_plan(spark, tables_dir).notices.select("disclosure_index", "coupon")
+
+
+def instrument_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instrument class of every notice."""
+    return _bond_plan(spark, tables_dir).notices.select("disclosure_index", "instrument_type")
+
+
+def day_count_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-count basis of every notice from its currency."""
+    return _bond_plan(spark, tables_dir).notices.select("disclosure_index", "basis")
+
+
+def coupon_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Floating-rate spread of every notice."""
+    return _bond_plan(spark, tables_dir).notices.select("disclosure_index", F.col("spread_n").alias("spread"))
+
+
+def issue_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue date, price and amount of every notice, with unreadable values flagged."""
+    notices = _bond_plan(spark, tables_dir).notices
+    bad_sale = present(F.col("sale_date")) & parse_dotted_date("sale_date").isNull()
+    return notices.select(
+        "disclosure_index",
+        "issue_date",
+        F.col("issue_price_n").alias("issue_price"),
+        "issued_amount",
+        F.col("bad_price"),
+        bad_sale.alias("bad_date"),
+    )
+
+
+def security_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security columns of every attached notice, before rejection."""
+    return _bond_plan(spark, tables_dir).master
+
+
+def single_coupon_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coupon row of each single-coupon-layout notice."""
+    return _bond_plan(spark, tables_dir).single_coupons
+
+
+def scheduled_coupon_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon rows of each schedule-layout notice."""
+    return _bond_plan(spark, tables_dir).scheduled_coupons
+
+
+def union_bond_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon rows of both layouts together."""
+    plan = _bond_plan(spark, tables_dir)
+    return bond_ops.union_bond_rows(plan.single_coupons, plan.scheduled_coupons)
+
+
+def extract_cashflow_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw cash-flow rows of schedule-layout notice pages."""
+    return _extract.extract_cashflow_rows(_bond_plan(spark, tables_dir).parsed)
+
+
+def drop_footer_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash-flow rows without each table's last row."""
+    return _bond_plan(spark, tables_dir).kept_rows.select("disclosure_index", "row_pos", "cells")
+
+
+def extract_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and titles of usable search-result pages."""
+    return _bond_plan(spark, tables_dir).search_results
+
+
+def rates_from_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First number of every search-result title."""
+    return bond_ops.rates_from_titles(_bond_plan(spark, tables_dir).search_results)
+
+
+def first_rate_hint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ISIN, the coupon-rate hint of its first matching search result."""
+    return _bond_plan(spark, tables_dir).hints
+
+
+def fallback_coupon_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search-hint rates of schedule notices whose table lacks a periodic column."""
+    plan = _bond_plan(spark, tables_dir)
+    affected = plan.notices.filter("fallback").select("disclosure_index", "fallback_periodic", "fallback_annual")
+    return affected.join(plan.kept_rows.select("disclosure_index", "row_pos"), "disclosure_index").select(
+        "disclosure_index",
+        "row_pos",
+        F.col("fallback_periodic").alias("periodic"),
+        F.col("fallback_annual").alias("annual"),
+    )
+
+
+def first_annual_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual rate of the first cash-flow row of each schedule notice."""
+    plan = _bond_plan(spark, tables_dir)
+    firsts = plan.kept_rows.filter(F.col("row_pos") == 1).select("disclosure_index")
+    return plan.notices.join(firsts, "disclosure_index", "left_semi").select(
+        "disclosure_index", F.col("first_annual").alias("annual")
+    )
+
+
+def parse_eu_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EU-style numbers parsed from every notice value."""
+    fields = _bond_plan(spark, tables_dir).fields
+    return fields.select("disclosure_index", "row_pos", "value", parse_eu_number("value").alias("number"))
+
+
+def parse_dotted_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day.month.year dates parsed from every notice value."""
+    fields = _bond_plan(spark, tables_dir).fields
+    parsed = parse_dotted_date("value")
+    return fields.select(
+        "disclosure_index", "row_pos", "value", parsed.alias("date"), (present(F.col("value")) & parsed.isNull()).alias("bad")
+    )
