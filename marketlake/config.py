@@ -22,13 +22,13 @@ SCHEDULE_TABLE_COUNT = 10
 # Position (1-based, document order) of the cash-flow table on schedule pages.
 CASHFLOW_TABLE_POSITION = 6
 
-OUTPUT_DIR_CONF = "marketlake.output.dir"
+OUTPUT_DIR_CONF = "spark.marketlake.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which the named queries write their tables.
 
-    Taken from ``marketlake.output.dir``, else from the shared
+    Taken from ``spark.marketlake.output.dir``, else from the shared
     ``spark.checkpoint.dir`` of the cluster. Only a local session may fall
     back to a fresh temporary folder.
     """

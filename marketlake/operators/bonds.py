@@ -254,7 +254,7 @@ def cashflow_summary(cash: DataFrame) -> DataFrame:
     """Per schedule notice: table flags, whether rows survive the footer drop,
     the first row's raw annual rate and whether a payment date is unreadable."""
     kept = ~F.col("bad") & F.col("row_pos").isNotNull() & (F.col("row_pos") < F.col("row_count"))
-    date_raw = F.element_at(F.col("cells"), F.lit(PAYMENT_DATE_HEADER))
+    date_raw = F.try_element_at(F.col("cells"), F.lit(PAYMENT_DATE_HEADER))
     bad_date = kept & present(date_raw) & parse_dotted_date(date_raw).isNull()
     first = kept & (F.col("row_pos") == 1)
     return cash.groupBy("disclosure_index").agg(
@@ -262,7 +262,7 @@ def cashflow_summary(cash: DataFrame) -> DataFrame:
         F.bool_or("has_periodic").alias("has_periodic"),
         F.bool_or("has_annual").alias("has_annual"),
         F.bool_or(kept).alias("has_rows"),
-        F.max(F.when(first, F.element_at(F.col("cells"), F.lit(ANNUAL_RATE_HEADER)))).alias("first_annual_raw"),
+        F.max(F.when(first, F.try_element_at(F.col("cells"), F.lit(ANNUAL_RATE_HEADER)))).alias("first_annual_raw"),
         F.bool_or(bad_date).alias("bad_payment_date"),
     )
 
@@ -418,12 +418,12 @@ def scheduled_coupon_rows(notices: DataFrame, kept_rows: DataFrame) -> DataFrame
         "disclosure_index", "isin", "fallback", "fallback_periodic"
     )
     rate = F.when(F.col("fallback"), F.col("fallback_periodic")).otherwise(
-        parse_eu_number(F.element_at(F.col("cells"), F.lit(PERIODIC_RATE_HEADER)))
+        parse_eu_number(F.try_element_at(F.col("cells"), F.lit(PERIODIC_RATE_HEADER)))
     )
     return chosen.join(kept_rows.select("disclosure_index", "row_pos", "cells"), "disclosure_index").select(
         "disclosure_index",
         F.col("isin").alias("ISIN_CODE"),
-        parse_dotted_date(F.element_at(F.col("cells"), F.lit(PAYMENT_DATE_HEADER))).alias("COUPON_DATE"),
+        parse_dotted_date(F.try_element_at(F.col("cells"), F.lit(PAYMENT_DATE_HEADER))).alias("COUPON_DATE"),
         rate.alias("COUPON_RATE"),
         "row_pos",
     )

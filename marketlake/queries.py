@@ -12,19 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.config import DEFAULT_AS_OF, DEFAULT_DATA_SOURCE
+from marketlake.config import DEFAULT_AS_OF, DEFAULT_DATA_SOURCE, output_root
 from marketlake.functions.dates import parse_dotted_date, present
 from marketlake.functions.numbers import parse_eu_number
 from marketlake.operators import bonds as bond_ops
 from marketlake.operators import extract as _extract
+from marketlake.operators import ipos as ipo_ops
 from marketlake.operators import prices as price_ops
+from marketlake.plans import daily
 from marketlake.plans.bonds import BondPlan
+from marketlake.plans.exports import export_bond_tables, export_eod_prices, update_registry
+from marketlake.plans.ipos import IpoPlan
 from marketlake.plans.prices import EOD_COLUMNS, PricePlan
 from marketlake.sources.prices import read_holiday_calendar as _holiday_calendar
 from marketlake.sources.prices import read_price_bars as _current_bars
 from marketlake.sources.feed import read_disclosure_feed as _read_feed
 from marketlake.sources.pages import latest_page_snapshots as _latest_pages
+from marketlake.sources.registry import read_registry_store
+from marketlake.sources.registry import write_ipo_registry as _write_store
+from marketlake.sources.sinks import read_run, write_rejects
 from marketlake.sources.tables import load_table
+from marketlake.streaming import registry_stream
 
 
 def _price_plan(spark: SparkSession, tables_dir: str) -> PricePlan:
@@ -321,3 +329,149 @@ def parse_dotted_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fields.select(
         "disclosure_index", "row_pos", "value", parsed.alias("date"), (present(F.col("value")) & parsed.isNull()).alias("bad")
     )
+
+
+# ---------------------------------------------------------------- offerings
+
+
+def _ipo_plan(spark: SparkSession, tables_dir: str) -> IpoPlan:
+    return IpoPlan(load_table(spark, tables_dir, "page_snapshots"), load_table(spark, tables_dir, "ipo_store"))
+
+
+def ipo_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored registry plus new offers, pending dates refreshed, written as a new version."""
+    root = output_root(spark)
+    return update_registry(_ipo_plan(spark, tables_dir), f"{root}/ipo_registry", f"{root}/ipo_registry_rejects", DEFAULT_AS_OF)
+
+
+def ipo_listing_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored registry with pending dates refreshed, written as a new version."""
+    store = f"{output_root(spark)}/ipo_listing_refresh"
+    version = _write_store(_ipo_plan(spark, tables_dir).refreshed_store, store)
+    return read_registry_store(spark, store, version)
+
+
+def read_ipo_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored registry as typed rows."""
+    return _ipo_plan(spark, tables_dir).stored
+
+
+def write_ipo_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored registry written as a new version and read back."""
+    store = f"{output_root(spark)}/registry_store"
+    version = _write_store(_ipo_plan(spark, tables_dir).stored, store)
+    return read_registry_store(spark, store, version)
+
+
+def extract_ipo_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of usable offering archive pages."""
+    return _ipo_plan(spark, tables_dir).listing
+
+
+def filter_new_ipos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New listing entries with a link."""
+    return _ipo_plan(spark, tables_dir).new_entries
+
+
+def extract_ipo_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer-table rows of usable company pages."""
+    return _ipo_plan(spark, tables_dir).fields
+
+
+def clean_ipo_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer-table rows without broker rows, labels cut by two characters."""
+    return _ipo_plan(spark, tables_dir).clean_fields
+
+
+def ipo_attribute_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One label-to-value map per company page."""
+    return _ipo_plan(spark, tables_dir).attribute_maps
+
+
+def ipo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of new listing entries."""
+    return _ipo_plan(spark, tables_dir).records.select(*ipo_ops.REGISTRY_COLUMNS)
+
+
+def union_ipo_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every landed listing page stacked into one typed table."""
+    return _ipo_plan(spark, tables_dir).records.select(*ipo_ops.REGISTRY_COLUMNS)
+
+
+def merge_new_ipos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored registry plus accepted new records with new codes."""
+    return _ipo_plan(spark, tables_dir).merged
+
+
+def pending_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows whose first-trading date is pending."""
+    return ipo_ops.pending_listings(_ipo_plan(spark, tables_dir).stored)
+
+
+def refresh_listing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged registry with pending first-trading dates refreshed."""
+    return _ipo_plan(spark, tables_dir).registry
+
+
+def parse_offer_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer price of every company page."""
+    return _ipo_plan(spark, tables_dir).offer_prices
+
+
+def parse_share_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share count of every company page."""
+    return _ipo_plan(spark, tables_dir).share_counts
+
+
+def ipo_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing pages and new entries the registry cannot accept."""
+    return _ipo_plan(spark, tables_dir).rejects
+
+
+def ipo_registry_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the registry stream over the landed snapshots; return the latest version."""
+    root = f"{output_root(spark)}/ipo_registry_stream"
+    query = registry_stream.ipo_registry_stream(
+        spark,
+        tables_dir,
+        f"{root}/store",
+        f"{root}/checkpoint",
+        initial_entries=load_table(spark, tables_dir, "ipo_store"),
+        path_glob="page_snapshots.parquet",
+    )
+    query.awaitTermination()
+    return read_registry_store(spark, f"{root}/store")
+
+
+# ---------------------------------------------------------------- outputs
+
+
+def write_bond_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security master and coupons written for the run date; security rows read back."""
+    return export_bond_tables(_bond_plan(spark, tables_dir), f"{output_root(spark)}/bond_tables", DEFAULT_AS_OF)
+
+
+def eod_price_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day prices written by run date and asset class; rows read back."""
+    return export_eod_prices(_price_plan(spark, tables_dir), f"{output_root(spark)}/eod_export", DEFAULT_AS_OF)
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rejects table across the three jobs, written and read back."""
+    path = f"{output_root(spark)}/rejected_records"
+    write_rejects(all_rejects(spark, tables_dir), path, DEFAULT_AS_OF)
+    return read_run(spark, path, DEFAULT_AS_OF, ("pipeline", "record_key", "reason"))
+
+
+def all_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejects of the bond, price and offering jobs together."""
+    return (
+        _bond_plan(spark, tables_dir)
+        .rejects.unionByName(_price_plan(spark, tables_dir).rejects)
+        .unionByName(_ipo_plan(spark, tables_dir).rejects)
+    )
+
+
+def market_data_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run of all three jobs; one row per written output with its row count."""
+    return daily.market_data_run(spark, tables_dir, f"{output_root(spark)}/market_data_run", DEFAULT_AS_OF)

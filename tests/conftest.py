@@ -47,7 +47,7 @@ def spark(scratch: str) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("marketlake.output.dir", os.path.join(scratch, "outputs"))
+        .config("spark.marketlake.output.dir", os.path.join(scratch, "outputs"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
