@@ -48,21 +48,40 @@ def _ascii_folds() -> tuple[str, str, dict[str, str]]:
     return "".join(one_from), "".join(one_to), several
 
 
-def fold_text(c: str | Column) -> Column:
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+@functools.lru_cache(maxsize=1)
+def _fold_parts() -> tuple[str, str, str]:
+    one_from, one_to, several = _ascii_folds()
+    several_class = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in several) + "]"
+    several_map = "map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in several.items()) + ")"
+    return f"{sql_string(one_from)}, {sql_string(one_to)}", sql_string(several_class), several_map
+
+
+def fold_text_sql(column_sql: str) -> str:
+    """SQL text of ``fold_text`` applied to the SQL expression ``column_sql``."""
+    table, several_class, several_map = _fold_parts()
+    t = f"translate({column_sql}, {table})"
+    by_char = f"array_join(transform(split({t}, ''), ch -> coalesce(try_element_at({several_map}, ch), ch)), '')"
+    return f"lower(regexp_replace(CASE WHEN {t} RLIKE {several_class} THEN {by_char} ELSE {t} END, '[^\\\\x00-\\\\x7F]', ''))"
+
+
+def fold_text(column: str) -> Column:
     """NFKD, drop every non-ASCII code point, lower-case ASCII letters.
 
     Turkish ç, ğ, ö, ş, ü and İ lose their marks; dotless ı has no
     decomposition and disappears. White space is kept. NULL stays NULL.
+    The whole expression is handed to Spark as one SQL expression.
     """
-    one_from, one_to, several = _ascii_folds()
-    s = F.translate(_col(c), one_from, one_to)
-    several_class = "[" + "".join(several) + "]"
-    several_map = F.create_map(*[F.lit(x) for kv in several.items() for x in kv])
-    by_char = F.array_join(
-        F.transform(F.split(s, ""), lambda ch: F.coalesce(F.element_at(several_map, ch), ch)), ""
-    )
-    s = F.when(s.rlike(several_class), by_char).otherwise(s)
-    return F.lower(F.regexp_replace(s, r"[^\x00-\x7F]", ""))
+    return F.expr(fold_text_sql(sql_name(column)))
 
 
 def normalize_ticker(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketlake.config import DEFAULT_NOTICE_BASE, SCHEDULE_TABLE_COUNT
 from marketlake.functions.dates import parse_dotted_date, present
 from marketlake.functions.numbers import PLAIN_INTEGER, parse_eu_number, rate_from_title
-from marketlake.functions.text import fold_text, strip
+from marketlake.functions.text import fold_text, fold_text_sql, sql_name, strip
 from marketlake.operators.page_parsing import ANNUAL_RATE_HEADER, PAYMENT_DATE_HEADER, PERIODIC_RATE_HEADER
 
 # Title of the interest-bearing debt-instrument notice.
@@ -96,17 +96,19 @@ def fold_disclosure_text(disclosures: DataFrame) -> DataFrame:
     )
 
 
-def announces_issue(summary: Column) -> Column:
+def announces_issue(summary: str) -> Column:
     """The folded summary names an issue or its completion, not a redemption."""
-    folded = fold_text(summary)
-    return (folded.contains("ihrac") | folded.contains("tamamlanmasi")) & ~folded.contains("itfa")
+    folded = fold_text_sql(sql_name(summary))
+    return F.expr(
+        f"(contains({folded}, 'ihrac') OR contains({folded}, 'tamamlanmasi')) AND NOT contains({folded}, 'itfa')"
+    )
 
 
 def filter_new_issues(debt: DataFrame, issue_only: bool = True) -> DataFrame:
     """Debt notices announcing an issue; every notice when ``issue_only`` is false."""
     if not issue_only:
         return debt
-    return debt.filter(announces_issue(F.col("summary")))
+    return debt.filter(announces_issue("summary"))
 
 
 def notice_requests(selected: DataFrame, notice_base: str = DEFAULT_NOTICE_BASE) -> DataFrame:

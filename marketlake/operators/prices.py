@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import parse_dotted_date
-from marketlake.functions.text import WHITE_SPACE_CLASS, normalize_ticker
+from marketlake.functions.text import WHITE_SPACE_CLASS, normalize_ticker, sql_name
 
 # Commodity aliases and the futures symbol each names. The order matters: a
 # ticker takes the first alias it contains.
@@ -101,22 +101,26 @@ def request_date_window(requests: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def commodity_alias(ticker: Column) -> Column:
-    """Struct(alias, symbol) of the first listed alias contained in the ticker.
+def commodity_alias_sql(ticker_sql: str) -> str:
+    """SQL CASE giving struct(alias, symbol) of the first listed alias in the ticker."""
+    arms = " ".join(
+        f"WHEN contains({ticker_sql}, '{alias}') THEN named_struct('alias', '{alias}', 'symbol', '{symbol}')"
+        for alias, symbol in COMMODITY_ALIASES
+    )
+    return f"CASE {arms} END"
+
+
+def commodity_alias(ticker: str) -> Column:
+    """Struct(alias, symbol) of the first listed alias contained in the ticker column.
 
-    A first-match CASE chain over the fixed alias list: no join is needed.
+    A first-match CASE over the fixed alias list: no join is needed.
     """
-    chain = None
-    for alias, symbol in COMMODITY_ALIASES:
-        hit = F.struct(F.lit(alias).alias("alias"), F.lit(symbol).alias("symbol"))
-        cond = ticker.contains(alias)
-        chain = F.when(cond, hit) if chain is None else chain.when(cond, hit)
-    return chain
+    return F.expr(commodity_alias_sql(sql_name(ticker)))
 
 
 def match_commodity_alias(normalized: DataFrame) -> DataFrame:
     """request_id, alias, symbol for requests whose ticker contains an alias."""
-    matched = normalized.select("request_id", commodity_alias(F.col("norm_ticker")).alias("_hit"))
+    matched = normalized.select("request_id", commodity_alias("norm_ticker").alias("_hit"))
     return matched.filter(F.col("_hit").isNotNull()).select("request_id", "_hit.alias", "_hit.symbol")
 
 
@@ -129,31 +133,30 @@ def symbol_candidates(prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     first underscore. Symbols are upper-cased. ``keep`` names extra columns
     of ``prepared`` carried through.
     """
-    t = F.col("norm_ticker")
-    up = F.upper(t)
-    base = F.upper(F.split_part(t, F.lit("_"), F.lit(1)))
-    hit = commodity_alias(t)
-
-    def cand(priority: int, symbol: Column, currency: str, market: str, name: Column) -> Column:
-        return F.struct(
-            F.lit(priority).alias("priority"),
-            symbol.alias("symbol"),
-            F.lit(currency).alias("currency"),
-            F.lit(market).alias("market"),
-            name.alias("asset_name"),
+    t = "`norm_ticker`"
+    up = f"upper({t})"
+    base = f"upper(split_part({t}, '_', 1))"
+    hit = commodity_alias_sql(t)
+
+    def cand(priority: int, symbol: str, currency: str, market: str, name: str) -> str:
+        return (
+            f"named_struct('priority', {priority}, 'symbol', {symbol}, 'currency', '{currency}', "
+            f"'market', '{market}', 'asset_name', {name})"
         )
 
-    us_name = F.when(t.contains("_us"), up).otherwise(F.concat(up, F.lit("_US")))
-    options = F.array(
-        cand(1, F.concat(base, F.lit(".IS")), "TRY", "IMKB", up),
-        cand(2, base, "USD", "SP500", us_name),
-        cand(3, F.concat(F.lit("^"), up), "USD", "FOR_IND", up),
-        cand(4, F.upper(hit["symbol"]), "USD", "COMDTY_MARKET", F.upper(hit["alias"])),
-        cand(5, F.concat(up, F.lit(".CBT")), "USD", "COMDTY_MARKET", up),
-        cand(6, F.concat(up, F.lit(".CMX")), "USD", "COMDTY_MARKET", up),
+    us_name = f"CASE WHEN contains({t}, '_us') THEN {up} ELSE concat({up}, '_US') END"
+    options = ", ".join(
+        [
+            cand(1, f"concat({base}, '.IS')", "TRY", "IMKB", up),
+            cand(2, base, "USD", "SP500", us_name),
+            cand(3, f"concat('^', {up})", "USD", "FOR_IND", up),
+            cand(4, f"upper(({hit}).symbol)", "USD", "COMDTY_MARKET", f"upper(({hit}).alias)"),
+            cand(5, f"concat({up}, '.CBT')", "USD", "COMDTY_MARKET", up),
+            cand(6, f"concat({up}, '.CMX')", "USD", "COMDTY_MARKET", up),
+        ]
     )
-    exploded = prepared.filter(t.isNotNull()).select(
-        "request_id", *keep, F.explode(options).alias("_c")
+    exploded = prepared.filter(F.col("norm_ticker").isNotNull()).select(
+        "request_id", *keep, F.expr(f"explode(array({options}))").alias("_c")
     )
     return exploded.filter(F.col("_c.symbol").isNotNull()).select("request_id", *keep, "_c.*")
 

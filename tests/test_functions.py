@@ -6,7 +6,6 @@ import datetime as dt
 import sys
 import unicodedata
 
-from pyspark.sql import functions as F
 
 from marketlake.functions import (
     fold_text,
@@ -22,7 +21,7 @@ from marketlake.functions import (
 
 def _apply(spark, fn, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(fn(F.col("v"))).collect()]
+    return [r[0] for r in df.select(fn("v")).collect()]
 
 
 def test_fold_text_turkish(spark):
