@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.config import DEFAULT_NOTICE_BASE, SCHEDULE_TABLE_COUNT
@@ -130,27 +130,49 @@ def attach_notice_pages(requests: DataFrame, latest_pages: DataFrame) -> DataFra
 # ------------------------------------------------------------ terms
 
 
-def pivot_notice_fields(fields: DataFrame) -> DataFrame:
-    """One row of ten raw term strings per notice.
+def _term_aggregates() -> list[tuple[str, Column]]:
+    """(name, aggregate) pairs giving the ten raw terms of a notice.
 
-    Each term is the value of the first row (smallest row_pos) whose label
-    contains the term's label, case-sensitively; NULL when no row matches.
-    ``missing_value`` is true when such a first row has no value cell.
-    Pages without label rows keep a row of NULLs.
+    Each term is the value of the first field row (smallest row_pos) whose
+    label contains the term's label, case-sensitively; ``_{term}_pos`` keeps
+    that row's position so that an absent label and a missing value cell
+    can be told apart.
     """
-    aggs = [F.max("table_count").alias("table_count")]
-    missing = []
+    is_field = F.col("part") == "field"
+    aggs = [("notice_table_count", F.max(F.when(is_field, F.col("table_count"))))]
     for column, label in NOTICE_LABELS:
-        pos = F.when(F.col("label").contains(label), F.col("row_pos"))
-        aggs.append(F.min_by("value", pos).alias(column))
-        aggs.append(F.min(pos).alias(f"_{column}_pos"))
-    grouped = fields.groupBy("disclosure_index").agg(*aggs)
-    for column in TERM_COLUMNS:
-        missing.append(F.col(f"_{column}_pos").isNotNull() & F.col(column).isNull())
-    any_missing = missing[0]
+        pos = F.when(is_field & F.col("label").contains(label), F.col("row_pos"))
+        aggs.append((column, F.min_by("value", pos)))
+        aggs.append((f"_{column}_pos", F.min(pos)))
+    return aggs
+
+
+def _missing_value() -> Column:
+    missing = [F.col(f"_{c}_pos").isNotNull() & F.col(c).isNull() for c in TERM_COLUMNS]
+    out = missing[0]
     for m in missing[1:]:
-        any_missing = any_missing | m
-    return grouped.select("disclosure_index", "table_count", *TERM_COLUMNS, any_missing.alias("missing_value"))
+        out = out | m
+    return out
+
+
+def pivot_notice_fields(fields: DataFrame) -> DataFrame:
+    """One row of ten raw term strings per notice.
+
+    NULL when no row matches (absent). ``missing_value`` is true when a
+    first matching row has no value cell. Pages without label rows keep a
+    row of NULLs.
+    """
+    grouped = (
+        fields.withColumn("part", F.lit("field"))
+        .groupBy("disclosure_index")
+        .agg(*[agg.alias(name) for name, agg in _term_aggregates()])
+    )
+    return grouped.select(
+        "disclosure_index",
+        F.col("notice_table_count").alias("table_count"),
+        *TERM_COLUMNS,
+        _missing_value().alias("missing_value"),
+    )
 
 
 def layout(table_count: Column, schedule_tables: int = SCHEDULE_TABLE_COUNT) -> Column:
@@ -244,54 +266,93 @@ def first_rate_hint(results: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ cash flows
 
 
-def drop_footer_row(cash: DataFrame) -> DataFrame:
-    """Drop each table's last row, whatever it holds; bad tables give nothing.
-
-    The parse records each table's row count, so this is a row filter.
-    """
-    return cash.filter(~F.col("bad") & F.col("row_pos").isNotNull() & (F.col("row_pos") < F.col("row_count")))
+def _kept_row() -> Column:
+    """A cash-flow row of a good table that is not the table's last row."""
+    return (
+        (F.col("part") == "cash")
+        & ~F.col("bad")
+        & F.col("row_pos").isNotNull()
+        & (F.col("row_pos") < F.col("row_count"))
+    )
 
 
-def cashflow_summary(cash: DataFrame) -> DataFrame:
-    """Per schedule notice: table flags, whether rows survive the footer drop,
-    the first row's raw annual rate and whether a payment date is unreadable."""
-    kept = ~F.col("bad") & F.col("row_pos").isNotNull() & (F.col("row_pos") < F.col("row_count"))
+def _cash_aggregates() -> list[tuple[str, Column]]:
+    """(name, aggregate) pairs summarising a notice's cash-flow table: table
+    flags, whether rows survive the footer drop, the first row's raw annual
+    rate and whether some payment date is unreadable."""
+    is_cash = F.col("part") == "cash"
+    kept = _kept_row()
     date_raw = F.try_element_at(F.col("cells"), F.lit(PAYMENT_DATE_HEADER))
     bad_date = kept & present(date_raw) & parse_dotted_date(date_raw).isNull()
     first = kept & (F.col("row_pos") == 1)
-    return cash.groupBy("disclosure_index").agg(
-        F.bool_or("bad").alias("cash_bad"),
-        F.bool_or("has_periodic").alias("has_periodic"),
-        F.bool_or("has_annual").alias("has_annual"),
-        F.bool_or(kept).alias("has_rows"),
-        F.max(F.when(first, F.try_element_at(F.col("cells"), F.lit(ANNUAL_RATE_HEADER)))).alias("first_annual_raw"),
-        F.bool_or(bad_date).alias("bad_payment_date"),
+    return [
+        ("cash_bad", F.bool_or(F.when(is_cash, F.col("bad")))),
+        ("cash_has_periodic", F.bool_or(F.when(is_cash, F.col("has_periodic")))),
+        ("cash_has_annual", F.bool_or(F.when(is_cash, F.col("has_annual")))),
+        ("has_rows", F.bool_or(kept)),
+        ("first_annual_raw", F.max(F.when(first, F.try_element_at(F.col("cells"), F.lit(ANNUAL_RATE_HEADER))))),
+        ("bad_payment_date", F.bool_or(bad_date)),
+    ]
+
+
+def notice_window(parsed: DataFrame) -> DataFrame:
+    """Parsed rows with their notice's terms and cash-flow summary on every row.
+
+    One window over ``disclosure_index`` computes all notice-level values, so
+    the parsed pages are shuffled once and every later output (the notice
+    row, the kept cash-flow rows) is a filter on this one frame. ``_notice``
+    marks one row per notice and ``_kept`` the cash-flow rows that survive
+    the footer drop.
+    """
+    whole = Window.partitionBy("disclosure_index")
+    aggs = [agg.over(whole).alias(name) for name, agg in _term_aggregates() + _cash_aggregates()]
+    marker = (F.col("part") == "field") & (F.col("row_pos").isNull() | (F.col("row_pos") == 1))
+    return parsed.select("*", *aggs, marker.alias("_notice"), _kept_row().alias("_kept"))
+
+
+def notice_terms(windowed: DataFrame) -> DataFrame:
+    """The notice-level columns of ``notice_window``: one row per notice."""
+    return windowed.filter("_notice").select(
+        "disclosure_index",
+        "issuer",
+        "is_sukuk",
+        F.col("notice_table_count").alias("table_count"),
+        *TERM_COLUMNS,
+        _missing_value().alias("missing_value"),
+        "cash_bad",
+        F.col("cash_has_periodic").alias("has_periodic"),
+        F.col("cash_has_annual").alias("has_annual"),
+        "has_rows",
+        "first_annual_raw",
+        "bad_payment_date",
     )
 
 
+def drop_footer_row(windowed: DataFrame) -> DataFrame:
+    """Cash-flow rows without each table's last row; bad tables give nothing.
+
+    The parse records each table's row count, so this is a row filter.
+    """
+    return windowed.filter("_kept")
+
+
 # ------------------------------------------------------------ assembly
 
 
 def evaluate_notices(
-    attached: DataFrame,
     terms: DataFrame,
-    cash_info: DataFrame,
     hints: DataFrame,
     as_of: dt.date,
     schedule_tables: int = SCHEDULE_TABLE_COUNT,
 ) -> DataFrame:
     """Every rule result and the reject reason of each attached notice.
 
-    One row per notice with: layout, frequency, coupon, spread, basis, issue
-    terms, instrument type, fallback rates and ``reason`` (NULL when the
-    notice gives records).
+    ``terms`` is ``notice_terms`` (one row per notice); ``hints`` has
+    ``_hint_isin`` and ``hint``. One row per notice with: layout, frequency,
+    coupon, spread, basis, issue terms, instrument type, fallback rates and
+    ``reason`` (NULL when the notice gives records).
     """
-    base = (
-        attached.select("disclosure_index", "issuer", "is_sukuk")
-        .join(terms, "disclosure_index")
-        .join(cash_info, "disclosure_index", "left")
-        .join(hints, F.col("isin") == F.col("_hint_isin"), "left")
-    )
+    base = terms.join(hints, F.col("isin") == F.col("_hint_isin"), "left")
     lay = layout(F.col("table_count"), schedule_tables)
     is_simple = lay == "simple"
     freq_simple = simple_frequency(F.col("frequency"))

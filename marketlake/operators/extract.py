@@ -19,7 +19,7 @@ def parse_notice_pages(
     schedule_tables: int = SCHEDULE_TABLE_COUNT,
     cash_position: int = CASHFLOW_TABLE_POSITION,
 ) -> DataFrame:
-    """Parse each (disclosure_index, html) notice page once.
+    """Parse each (disclosure_index, issuer, is_sukuk, html) notice page once.
 
     Rows with ``part = 'field'`` carry table_count, row_pos, label, value (one
     all-NULL row for a page without label rows). Pages with at least
@@ -27,7 +27,7 @@ def parse_notice_pages(
     cash-flow table: row_pos, cells, row_count and the page's bad/has_* flags
     (one row with NULL row_pos when the table yields no data row).
     """
-    return pages.select("disclosure_index", "html").mapInPandas(
+    return pages.select("disclosure_index", "issuer", "is_sukuk", "html").mapInPandas(
         pp.notice_batches(schedule_tables, cash_position), pp.NOTICE_PARSE_SCHEMA
     )
 

@@ -221,7 +221,7 @@ def ipo_fields(doc: Node) -> list[tuple[int | None, str | None, str | None]] | N
 # ------------------------------------------------ mapInPandas batch functions
 
 NOTICE_PARSE_SCHEMA = (
-    "disclosure_index bigint, part string, table_count int, row_pos int, label string, value string, "
+    "disclosure_index bigint, issuer string, is_sukuk boolean, part string, table_count int, row_pos int, label string, value string, "
     "cells map<string,string>, row_count int, bad boolean, has_date boolean, has_periodic boolean, "
     "has_annual boolean"
 )
@@ -230,10 +230,10 @@ LISTING_SCHEMA = "url string, entry_pos int, is_new boolean, link string, issuer
 IPO_FIELDS_SCHEMA = "url string, row_pos int, label string, value string"
 
 
-def _notice_rows(index, html, schedule_tables, cash_position):
+def _notice_rows(index, issuer, is_sukuk, html, schedule_tables, cash_position):
     doc = parse_html(html)
     table_count = len(doc.find_all("table"))
-    base = {"disclosure_index": index, "table_count": table_count}
+    base = {"disclosure_index": index, "issuer": issuer, "is_sukuk": is_sukuk, "table_count": table_count}
     fields = notice_fields(doc) or [(None, None, None)]
     for pos, label, value in fields:
         yield {**base, "part": "field", "row_pos": pos, "label": label, "value": value}
@@ -252,13 +252,16 @@ _NOTICE_COLUMNS = [f.split()[0] for f in NOTICE_PARSE_SCHEMA.split(", ")]
 
 
 def notice_batches(schedule_tables: int, cash_position: int):
-    """Batch function: (disclosure_index, html) pages to field and cash-flow rows."""
+    """Batch function: (disclosure_index, issuer, is_sukuk, html) pages to field
+    and cash-flow rows; the issuer and sukuk flag are passed through."""
 
     def run(batches):
         for batch in batches:
             rows = []
-            for index, html in zip(batch["disclosure_index"], batch["html"]):
-                for row in _notice_rows(int(index), html, schedule_tables, cash_position):
+            keys = zip(batch["disclosure_index"], batch["issuer"], batch["is_sukuk"], batch["html"])
+            for index, issuer, is_sukuk, html in keys:
+                issuer = None if issuer is None or issuer != issuer else issuer
+                for row in _notice_rows(int(index), issuer, bool(is_sukuk), html, schedule_tables, cash_position):
                     rows.append([row.get(c) for c in _NOTICE_COLUMNS])
             yield pd.DataFrame(rows, columns=_NOTICE_COLUMNS, dtype=object)
 

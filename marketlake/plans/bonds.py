@@ -78,9 +78,17 @@ class BondPlan:
     def cash(self) -> DataFrame:
         return self.parsed.filter(F.col("part") == "cash")
 
+    @cached_property
+    def windowed(self) -> DataFrame:
+        return ops.notice_window(self.parsed)
+
+    @cached_property
+    def notice_level(self) -> DataFrame:
+        return ops.notice_terms(self.windowed)
+
     @cached_property
     def terms(self) -> DataFrame:
-        return ops.pivot_notice_fields(self.fields)
+        return self.notice_level.select("disclosure_index", "table_count", *ops.TERM_COLUMNS, "missing_value")
 
     @cached_property
     def search_results(self) -> DataFrame:
@@ -93,19 +101,12 @@ class BondPlan:
 
     @cached_property
     def kept_rows(self) -> DataFrame:
-        return ops.drop_footer_row(self.cash)
+        return ops.drop_footer_row(self.windowed)
 
     @cached_property
     def notices(self) -> DataFrame:
         hints = self.hints.select(F.col("isin").alias("_hint_isin"), "hint")
-        return ops.evaluate_notices(
-            self.attached,
-            self.terms,
-            ops.cashflow_summary(self.cash),
-            hints,
-            self.as_of,
-            self.schedule_tables,
-        )
+        return ops.evaluate_notices(self.notice_level, hints, self.as_of, self.schedule_tables)
 
     @cached_property
     def master(self) -> DataFrame:
