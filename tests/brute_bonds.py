@@ -1,7 +1,7 @@
 """A plain-Python bond job, record by record, used to check the Spark job.
 
-It walks the same parsed pages but applies every rule imperatively, in the
-order a single-machine script would, turning each failure into a reason.
+It walks the same parsed pages but applies every rule imperatively, one
+notice at a time, turning each failure into a reason.
 """
 
 from __future__ import annotations
