@@ -32,7 +32,7 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-_VERSION = re.compile(r"/version=(\d+)/")
+_VERSION_DIR = re.compile(r"version=(\d+)")
 
 
 def read_ipo_registry(entries: DataFrame) -> DataFrame:
@@ -93,14 +93,23 @@ def registry_entries(registry: DataFrame) -> DataFrame:
 
 
 def store_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers present in a store folder (empty when there is none)."""
-    try:
-        files = spark.read.text(path).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
+    """Committed version numbers in a store folder (empty when there is none).
+
+    A version counts only once its write has committed (its ``_SUCCESS``
+    marker exists), so a write that failed half-way is never read. Only the
+    folder listing is read, through the session's Hadoop file system.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        match = _VERSION_DIR.fullmatch(status.getPath().getName())
+        if match and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(match.group(1)))
+    return sorted(versions)
 
 
 def read_registry_store(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -116,17 +125,16 @@ def read_registry_store(spark: SparkSession, path: str, version: int | None = No
 def write_ipo_registry(registry: DataFrame, path: str, version: int | None = None) -> int:
     """Write ``registry`` as a new version of the store; returns its number.
 
-    The next version number follows the highest present. An existing
-    version is never overwritten unless ``version`` names it explicitly,
-    which a replayed stream batch does to rewrite the same content.
+    The next version number follows the highest committed one, so a
+    committed version is never overwritten; what a failed attempt left in
+    that folder is replaced. A replayed stream batch passes its own
+    ``version`` to rewrite the same content.
     """
     spark = registry.sparkSession
     if version is None:
         versions = store_versions(spark, path)
-        version, mode = (versions[-1] + 1 if versions else 1), "errorifexists"
-    else:
-        mode = "overwrite"
-    registry_entries(registry.select(*REGISTRY_COLUMNS)).write.mode(mode).text(
+        version = versions[-1] + 1 if versions else 1
+    registry_entries(registry.select(*REGISTRY_COLUMNS)).write.mode("overwrite").text(
         f"{path.rstrip('/')}/version={version}"
     )
     return version

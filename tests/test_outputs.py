@@ -114,3 +114,19 @@ def test_json_entries_are_valid_json(spark, sf001):
     for line in spark.read.text(f"{store}/version=1").collect():
         (code, (attrs, url)), = json.loads(line.value).items()
         assert isinstance(attrs, dict) and isinstance(url, str) and code
+
+
+def test_uncommitted_version_is_ignored_and_replaced(spark):
+    rows = read_ipo_registry(
+        spark.createDataFrame([('{"ABCDE": [{"Bist Kodu": "ABCDE"}, "https://ipo.example/a/"]}',)], "entry_json string")
+    )
+    store = os.path.join(_fresh_dir(), "store")
+    write_ipo_registry(rows, store)
+    # a half-written version: data without its commit marker
+    os.makedirs(os.path.join(store, "version=2"))
+    with open(os.path.join(store, "version=2", "part-00000.txt"), "w") as f:
+        f.write('{"ZZZZZ": [{}, "https://ipo.example/z/"]}\n')
+    assert store_versions(spark, store) == [1]
+    assert [r.code for r in read_registry_store(spark, store).collect()] == ["ABCDE"]
+    assert write_ipo_registry(rows, store) == 2
+    assert [r.code for r in read_registry_store(spark, store).collect()] == ["ABCDE"]
