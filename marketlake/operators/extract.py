@@ -54,7 +54,7 @@ def extract_search_results(search_pages: DataFrame) -> DataFrame:
     rows = search_pages.select("url", "html").mapInPandas(pp.search_batches, pp.SEARCH_SCHEMA)
     isin = F.regexp_extract("url", r'"([^"]*)"', 1)
     return rows.select(
-        "url", F.when(F.col("url").contains('"'), isin).alias("isin"), "result_pos", "link", "title"
+        "url", F.when(F.col("url").rlike('"[^"]*"'), isin).alias("isin"), "result_pos", "link", "title"
     )
 
 

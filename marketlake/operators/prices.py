@@ -182,16 +182,15 @@ def _window_months(lo: Column, hi: Column) -> Column:
     )
 
 
-def resolve_symbol(candidates: DataFrame, keyed_bars: DataFrame) -> DataFrame:
-    """Best-ranked candidate with at least one bar in the request's window.
+def candidate_bars(candidates: DataFrame, keyed_bars: DataFrame) -> DataFrame:
+    """Every current bar inside a candidate's window, for every candidate.
 
     Each candidate's window is first clamped to its symbol's bar span (an
-    equi-join with one row per symbol), then split by month so that the
-    existence test is an equi-join on (symbol, month) plus a date range: a
-    heavily traded symbol spreads over many join keys. The best candidate
-    per request is a partially aggregated ``min`` of a struct led by the
-    priority. Output: request_id, the candidate fields, and the clamped
-    bounds ``lo``/``hi`` used later to fetch the series.
+    equi-join with one row per symbol), then split by month, so that the
+    bars are matched by an equi-join on (symbol, month) plus a date range:
+    a heavily traded symbol spreads over many join keys, and each
+    candidate-month meets at most a month of bars. Symbols match ignoring
+    case. One join serves both the choice of symbol and its series.
     """
     spans = symbol_spans(keyed_bars)
     clamped = (
@@ -201,31 +200,9 @@ def resolve_symbol(candidates: DataFrame, keyed_bars: DataFrame) -> DataFrame:
         .withColumn("hi", F.least("end_date", F.date_add("last_bar", 1)))
         .filter(F.col("lo") < F.col("hi"))
     )
-    by_month = clamped.select("*", _window_months(F.col("lo"), F.col("hi")).alias("month"))
-    bars = keyed_bars.select(
-        F.col("sym_key").alias("_bar_sym"), F.col("month").alias("_bar_month"), F.col("bar_date").alias("_bar_date")
-    )
-    cond = (
-        (F.col("sym_key") == F.col("_bar_sym"))
-        & (F.col("month") == F.col("_bar_month"))
-        & (F.col("_bar_date") >= F.col("lo"))
-        & (F.col("_bar_date") < F.col("hi"))
-    )
-    qualifying = by_month.join(bars, cond, "left_semi")
-    best = qualifying.groupBy("request_id").agg(
-        F.min(F.struct(*CANDIDATE_FIELDS, "lo", "hi")).alias("_best")
+    by_month = clamped.select(
+        "request_id", *CANDIDATE_FIELDS, "sym_key", "lo", "hi", _window_months(F.col("lo"), F.col("hi")).alias("month")
     )
-    return best.select("request_id", "_best.*")
-
-
-def bars_in_window(resolved: DataFrame, keyed_bars: DataFrame) -> DataFrame:
-    """Every current bar of each resolved symbol inside the request's window.
-
-    Symbols match ignoring case. Joined on (symbol, month) with a date range,
-    like ``resolve_symbol``. A date held twice by the latest download gives
-    two rows. Candidate fields of the resolved symbol are carried along.
-    """
-    by_month = resolved.select("*", _window_months(F.col("lo"), F.col("hi")).alias("month"))
     bars = keyed_bars.select(
         F.col("sym_key").alias("_bar_sym"),
         F.col("month").alias("_bar_month"),
@@ -234,12 +211,33 @@ def bars_in_window(resolved: DataFrame, keyed_bars: DataFrame) -> DataFrame:
         "duplicate",
     )
     cond = (
-        (F.col("symbol") == F.col("_bar_sym"))
+        (F.col("sym_key") == F.col("_bar_sym"))
         & (F.col("month") == F.col("_bar_month"))
         & (F.col("bar_date") >= F.col("lo"))
         & (F.col("bar_date") < F.col("hi"))
     )
-    return by_month.join(bars, cond).select(
+    return by_month.join(bars, cond).select("request_id", *CANDIDATE_FIELDS, "bar_date", *SERIES_VALUES, "duplicate")
+
+
+def resolve_symbol(matched: DataFrame) -> DataFrame:
+    """Best-ranked candidate with at least one bar in the request's window.
+
+    ``matched`` is ``candidate_bars``. The best candidate per request is a
+    partially aggregated ``min`` of a struct led by the priority.
+    """
+    best = matched.groupBy("request_id").agg(F.min(F.struct(*CANDIDATE_FIELDS)).alias("_best"))
+    return best.select("request_id", "_best.*")
+
+
+def bars_in_window(matched: DataFrame) -> DataFrame:
+    """The bars of each request's chosen (best-ranked matching) symbol.
+
+    A date held twice by the latest download gives two rows. Candidate
+    fields of the chosen symbol are carried along.
+    """
+    per_request = Window.partitionBy("request_id")
+    best = matched.withColumn("_best_priority", F.min("priority").over(per_request))
+    return best.filter(F.col("priority") == F.col("_best_priority")).select(
         "request_id", *CANDIDATE_FIELDS[1:], "bar_date", *SERIES_VALUES, "duplicate"
     )
 

@@ -61,13 +61,17 @@ class PricePlan:
         valid = self.prepared.filter(F.col("reason").isNull())
         return ops.symbol_candidates(valid, keep=("start_date", "end_date"))
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        return ops.candidate_bars(self.candidates, self.keyed_bars)
+
     @cached_property
     def resolved(self) -> DataFrame:
-        return ops.resolve_symbol(self.candidates, self.keyed_bars)
+        return ops.resolve_symbol(self.matched)
 
     @cached_property
     def series(self) -> DataFrame:
-        return ops.bars_in_window(self.resolved, self.keyed_bars)
+        return ops.bars_in_window(self.matched)
 
     @cached_property
     def flagged(self) -> DataFrame:
