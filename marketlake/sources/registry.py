@@ -92,24 +92,35 @@ def registry_entries(registry: DataFrame) -> DataFrame:
     return registry.select(entry.alias("entry_json"))
 
 
-def store_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers in a store folder (empty when there is none).
+def _version_folders(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """(all version numbers, committed version numbers) found under ``path``.
 
-    A version counts only once its write has committed (its ``_SUCCESS``
-    marker exists), so a write that failed half-way is never read. Only the
-    folder listing is read, through the session's Hadoop file system.
+    A version is committed once its write has finished (its ``_SUCCESS``
+    marker exists). Only the folder listing is read, through the session's
+    Hadoop file system.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    versions = []
+        return [], []
+    found, committed = [], []
     for status in fs.listStatus(root):
         match = _VERSION_DIR.fullmatch(status.getPath().getName())
-        if match and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(match.group(1)))
-    return sorted(versions)
+        if match and status.isDirectory():
+            found.append(int(match.group(1)))
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                committed.append(int(match.group(1)))
+    return sorted(found), sorted(committed)
+
+
+def store_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers in a store folder (empty when there is none).
+
+    A write that failed half-way leaves an uncommitted folder, which is
+    never read.
+    """
+    return _version_folders(spark, path)[1]
 
 
 def read_registry_store(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -122,19 +133,16 @@ def read_registry_store(spark: SparkSession, path: str, version: int | None = No
     return read_ipo_registry(lines)
 
 
-def write_ipo_registry(registry: DataFrame, path: str, version: int | None = None) -> int:
+def write_ipo_registry(registry: DataFrame, path: str) -> int:
     """Write ``registry`` as a new version of the store; returns its number.
 
-    The next version number follows the highest committed one, so a
-    committed version is never overwritten; what a failed attempt left in
-    that folder is replaced. A replayed stream batch passes its own
-    ``version`` to rewrite the same content.
+    The new version takes the number after every folder present, committed
+    or not, so no existing version folder is ever touched.
     """
     spark = registry.sparkSession
-    if version is None:
-        versions = store_versions(spark, path)
-        version = versions[-1] + 1 if versions else 1
-    registry_entries(registry.select(*REGISTRY_COLUMNS)).write.mode("overwrite").text(
+    found, _ = _version_folders(spark, path)
+    version = found[-1] + 1 if found else 1
+    registry_entries(registry.select(*REGISTRY_COLUMNS)).write.mode("errorifexists").text(
         f"{path.rstrip('/')}/version={version}"
     )
     return version

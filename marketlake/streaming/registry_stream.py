@@ -3,9 +3,10 @@
 Each micro-batch of newly landed snapshots triggers one registry update over
 all pages landed so far (a company page may land after its listing entry):
 new offers are merged into the latest stored version and pending dates are
-refreshed. The result is written as the version numbered after the batch,
-so a replayed batch rewrites the same version and the stream is restartable
-from its checkpoint.
+refreshed, and the result is written as a new version. Merging and
+refreshing are idempotent, so a batch replayed after a failure writes a
+version with the same rows; with its checkpoint the stream restarts where it
+stopped.
 """
 
 from __future__ import annotations
@@ -53,15 +54,14 @@ def ipo_registry_stream(
     def update(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        versions = [v for v in store_versions(spark, store_path) if v <= batch_id]
-        if versions:
-            stored = registry_entries(read_registry_store(spark, store_path, versions[-1]))
+        if store_versions(spark, store_path):
+            stored = registry_entries(read_registry_store(spark, store_path))
         elif initial_entries is not None:
             stored = initial_entries.select("entry_json")
         else:
             stored = spark.createDataFrame([], "entry_json string")
         plan = IpoPlan(landed_pages(), stored)
-        write_ipo_registry(plan.registry, store_path, version=batch_id + 1)
+        write_ipo_registry(plan.registry, store_path)
 
     reader = spark.readStream.schema(PAGE_SNAPSHOT_SCHEMA)
     if path_glob:

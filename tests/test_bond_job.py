@@ -6,6 +6,7 @@ import pytest
 
 from marketlake import queries as q
 from marketlake.config import DEFAULT_AS_OF
+from marketlake.operators import bonds as ops
 from tests import brute_bonds
 from tests.compare import assert_same_rows, spark_rows
 
@@ -44,3 +45,9 @@ def test_every_selected_notice_is_a_security_or_a_reject(spark, case):
     rej = [int(r.record_key) for r in q.bond_rejects(spark, tables_dir).collect()]
     assert len(secs) == len(set(secs)) and len(rej) == len(set(rej))
     assert set(secs) | set(rej) == selected and not set(secs) & set(rej)
+
+
+def test_grouped_pivot_equals_window_pivot(spark, case):
+    tables_dir, _ = case
+    fields = q.extract_notice_fields(spark, tables_dir)
+    assert_same_rows(spark_rows(ops.pivot_notice_fields(fields)), spark_rows(q.pivot_notice_fields(spark, tables_dir)))

@@ -16,6 +16,9 @@ AS_OF = dt.date(2024, 8, 1)
 HEADERS = ("Ödeme Tarihi", "Faiz Oranı - Dönemsel (%)", "Faiz Oranı - Yıllık Basit (%)")
 
 
+# Notices, ISINs, search results and pages below are made up for the tests.
+
+
 def notice_html(terms: dict, schedule: list[tuple] | None = None, headers=HEADERS, missing_value=()) -> str:
     rows = []
     for label, value in terms.items():

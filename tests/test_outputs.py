@@ -96,6 +96,15 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, request, folder)
     ipo_registry_stream(spark, landing, store, checkpoint, initial).awaitTermination()
     assert store_versions(spark, store) == versions
     assert_same_rows(spark_rows(read_registry_store(spark, store)), streamed)
+    # replaying the last batch (as after a failure before its commit) gives the same rows
+    last = max(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
+    os.remove(os.path.join(checkpoint, "commits", str(last)))
+    crc = os.path.join(checkpoint, "commits", f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    ipo_registry_stream(spark, landing, store, checkpoint, initial).awaitTermination()
+    assert len(store_versions(spark, store)) == len(versions) + 1
+    assert_same_rows(spark_rows(read_registry_store(spark, store)), streamed)
 
 
 def test_merge_and_refresh_are_idempotent(spark, sf001):
@@ -128,5 +137,6 @@ def test_uncommitted_version_is_ignored_and_replaced(spark):
         f.write('{"ZZZZZ": [{}, "https://ipo.example/z/"]}\n')
     assert store_versions(spark, store) == [1]
     assert [r.code for r in read_registry_store(spark, store).collect()] == ["ABCDE"]
-    assert write_ipo_registry(rows, store) == 2
-    assert [r.code for r in read_registry_store(spark, store).collect()] == ["ABCDE"]
+    assert write_ipo_registry(rows, store) == 3
+    assert store_versions(spark, store) == [1, 3]
+    assert os.path.exists(os.path.join(store, "version=2", "part-00000.txt"))

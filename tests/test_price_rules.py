@@ -7,6 +7,7 @@ import datetime as dt
 from marketlake.operators import prices as ops
 from marketlake.plans.prices import PricePlan
 
+# Tickers, bars and holidays below are made up for the tests.
 BAR_SCHEMA = (
     "symbol string, bar_date date, open double, high double, low double, close double, "
     "adj_close double, volume bigint, fetched_at timestamp"
