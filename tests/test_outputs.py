@@ -71,6 +71,19 @@ def test_export_replaces_only_its_run_date(spark):
     ]
 
 
+def test_csv_export_reads_back_typed_rows(spark):
+    bars = spark.createDataFrame(
+        [("ABC.IS", dt.date(2024, 7, 8), 1.5, 2.0, 1.0, 1.25, None, 3, T0)],
+        "symbol string, bar_date date, open double, high double, low double, close double, adj_close double, volume bigint, fetched_at timestamp",
+    )
+    req = spark.createDataFrame([(1, "abc", "01.07.2024", "01.08.2024")], "request_id bigint, ticker string, start_date string, end_date string")
+    plan = PricePlan(req, bars, spark.createDataFrame([], "holiday_date date"), dt.date(2024, 8, 1))
+    rows = export_eod_prices(plan, _fresh_dir(), dt.date(2024, 8, 1), fmt="csv").collect()
+    assert [(r.request_id, r.RECORD_DATE, r.PRICE_OPEN, r.PRICE_CLOSE, r.asset_class, r.run_date) for r in rows] == [
+        (1, dt.date(2024, 7, 8), 1.5, None, "COMMODITY", dt.date(2024, 8, 1))
+    ]
+
+
 def _land(landing: str, name: str, pages: pd.DataFrame) -> None:
     pages.astype({"status": "Int32"}).to_parquet(os.path.join(landing, name), index=False)
 
