@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +23,14 @@ BASIC_SCHEMA = T.StructType(
 FEED_JSON_SCHEMA = T.StructType([T.StructField("basic", BASIC_SCHEMA)])
 
 
-def read_feed_json(spark: SparkSession, path: str, landed_at: str | None = None) -> DataFrame:
-    """Landed feed responses (JSON arrays) as ``basic`` + ``landed_at`` rows."""
-    df = spark.read.schema(FEED_JSON_SCHEMA).option("multiLine", True).json(path)
-    stamp = F.lit(landed_at).cast("timestamp") if landed_at else F.current_timestamp()
-    return df.select("basic", stamp.alias("landed_at"))
+def read_feed_json(spark: SparkSession, path: str, landed_at: dt.datetime) -> DataFrame:
+    """Landed feed responses (JSON arrays of records) as ``basic`` + ``landed_at`` rows.
+
+    Only the ``basic`` part of each record is read; an unreadable file fails
+    the job.
+    """
+    df = spark.read.schema(FEED_JSON_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    return df.select("basic", F.lit(landed_at).cast("timestamp").alias("landed_at"))
 
 
 def read_disclosure_feed(feed: DataFrame) -> DataFrame:
