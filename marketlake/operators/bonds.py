@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import DEFAULT_NOTICE_BASE, SCHEDULE_TABLE_COUNT
-from marketlake.functions.dates import parse_dotted_date, present
+from marketlake.functions.dates import DOTTED_DATE, parse_dotted_date, present
 from marketlake.functions.numbers import PLAIN_INTEGER, parse_eu_number, rate_from_title
-from marketlake.functions.text import fold_text, fold_text_sql, sql_name, strip
+from marketlake.functions.text import fold_text, fold_text_sql, sql_name, sql_string, strip
 from marketlake.operators.page_parsing import ANNUAL_RATE_HEADER, PAYMENT_DATE_HEADER, PERIODIC_RATE_HEADER
 
 # Title of the interest-bearing debt-instrument notice.
@@ -130,20 +130,20 @@ def attach_notice_pages(requests: DataFrame, latest_pages: DataFrame) -> DataFra
 # ------------------------------------------------------------ terms
 
 
-def _term_aggregates() -> list[tuple[str, Column]]:
-    """(name, aggregate) pairs giving the ten raw terms of a notice.
+def _term_aggregates() -> list[tuple[str, str]]:
+    """(name, SQL aggregate) pairs giving the ten raw terms of a notice.
 
     Each term is the value of the first field row (smallest row_pos) whose
     label contains the term's label, case-sensitively; ``_{term}_pos`` keeps
     that row's position so that an absent label and a missing value cell
-    can be told apart.
+    can be told apart. Written as SQL text so that all of them reach Spark
+    in one call.
     """
-    is_field = F.col("part") == "field"
-    aggs = [("notice_table_count", F.max(F.when(is_field, F.col("table_count"))))]
+    aggs = [("notice_table_count", "max(CASE WHEN part = 'field' THEN table_count END)")]
     for column, label in NOTICE_LABELS:
-        pos = F.when(is_field & F.col("label").contains(label), F.col("row_pos"))
-        aggs.append((column, F.min_by("value", pos)))
-        aggs.append((f"_{column}_pos", F.min(pos)))
+        pos = f"CASE WHEN part = 'field' AND contains(label, {sql_string(label)}) THEN row_pos END"
+        aggs.append((column, f"min_by(value, {pos})"))
+        aggs.append((f"_{column}_pos", f"min({pos})"))
     return aggs
 
 
@@ -165,7 +165,7 @@ def pivot_notice_fields(fields: DataFrame) -> DataFrame:
     grouped = (
         fields.withColumn("part", F.lit("field"))
         .groupBy("disclosure_index")
-        .agg(*[agg.alias(name) for name, agg in _term_aggregates()])
+        .agg(*[F.expr(f"{agg} AS {name}") for name, agg in _term_aggregates()])
     )
     return grouped.select(
         "disclosure_index",
@@ -266,32 +266,27 @@ def first_rate_hint(results: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ cash flows
 
 
-def _kept_row() -> Column:
-    """A cash-flow row of a good table that is not the table's last row."""
-    return (
-        (F.col("part") == "cash")
-        & ~F.col("bad")
-        & F.col("row_pos").isNotNull()
-        & (F.col("row_pos") < F.col("row_count"))
-    )
+_KEPT_ROW_SQL = "(part = 'cash' AND NOT bad AND row_pos IS NOT NULL AND row_pos < row_count)"
 
 
-def _cash_aggregates() -> list[tuple[str, Column]]:
-    """(name, aggregate) pairs summarising a notice's cash-flow table: table
-    flags, whether rows survive the footer drop, the first row's raw annual
-    rate and whether some payment date is unreadable."""
-    is_cash = F.col("part") == "cash"
-    kept = _kept_row()
-    date_raw = F.try_element_at(F.col("cells"), F.lit(PAYMENT_DATE_HEADER))
-    bad_date = kept & present(date_raw) & parse_dotted_date(date_raw).isNull()
-    first = kept & (F.col("row_pos") == 1)
+def _cash_aggregates() -> list[tuple[str, str]]:
+    """(name, SQL aggregate) pairs summarising a notice's cash-flow table:
+    table flags, whether rows survive the footer drop, the first row's raw
+    annual rate and whether some payment date is unreadable."""
+    kept = _KEPT_ROW_SQL
+    date_raw = f"try_element_at(cells, {sql_string(PAYMENT_DATE_HEADER)})"
+    bad_date = (
+        f"{kept} AND {date_raw} IS NOT NULL AND {date_raw} != '' "
+        f"AND NOT ({date_raw} RLIKE {sql_string(DOTTED_DATE)} AND try_to_date({date_raw}, 'd.M.yyyy') IS NOT NULL)"
+    )
+    annual_raw = f"try_element_at(cells, {sql_string(ANNUAL_RATE_HEADER)})"
     return [
-        ("cash_bad", F.bool_or(F.when(is_cash, F.col("bad")))),
-        ("cash_has_periodic", F.bool_or(F.when(is_cash, F.col("has_periodic")))),
-        ("cash_has_annual", F.bool_or(F.when(is_cash, F.col("has_annual")))),
-        ("has_rows", F.bool_or(kept)),
-        ("first_annual_raw", F.max(F.when(first, F.try_element_at(F.col("cells"), F.lit(ANNUAL_RATE_HEADER))))),
-        ("bad_payment_date", F.bool_or(bad_date)),
+        ("cash_bad", "bool_or(CASE WHEN part = 'cash' THEN bad END)"),
+        ("cash_has_periodic", "bool_or(CASE WHEN part = 'cash' THEN has_periodic END)"),
+        ("cash_has_annual", "bool_or(CASE WHEN part = 'cash' THEN has_annual END)"),
+        ("has_rows", f"bool_or({kept})"),
+        ("first_annual_raw", f"max(CASE WHEN {kept} AND row_pos = 1 THEN {annual_raw} END)"),
+        ("bad_payment_date", f"bool_or({bad_date})"),
     ]
 
 
@@ -304,10 +299,11 @@ def notice_window(parsed: DataFrame) -> DataFrame:
     marks one row per notice and ``_kept`` the cash-flow rows that survive
     the footer drop.
     """
-    whole = Window.partitionBy("disclosure_index")
-    aggs = [agg.over(whole).alias(name) for name, agg in _term_aggregates() + _cash_aggregates()]
-    marker = (F.col("part") == "field") & (F.col("row_pos").isNull() | (F.col("row_pos") == 1))
-    return parsed.select("*", *aggs, marker.alias("_notice"), _kept_row().alias("_kept"))
+    aggs = [
+        f"{agg} OVER (PARTITION BY disclosure_index) AS {name}" for name, agg in _term_aggregates() + _cash_aggregates()
+    ]
+    marker = "part = 'field' AND (row_pos IS NULL OR row_pos = 1) AS _notice"
+    return parsed.selectExpr("*", *aggs, marker, f"coalesce({_KEPT_ROW_SQL}, false) AS _kept")
 
 
 def notice_terms(windowed: DataFrame) -> DataFrame:
