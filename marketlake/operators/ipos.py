@@ -56,7 +56,7 @@ def ipo_attribute_map(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy("url").agg(F.array_sort(F.collect_list(entry)).alias("_rows"))
     rows = F.col("_rows")
     last = F.filter(
-        rows, lambda x, i: (i + 1 == F.size(rows)) | (F.element_at(rows, i + 2)["label"] != x["label"])
+        rows, lambda x, i: (i + 1 == F.size(rows)) | (F.try_element_at(rows, i + 2)["label"] != x["label"])
     )
     pairs = F.transform(last, lambda x: F.struct(x["label"], x["value"]))
     return grouped.select("url", F.map_from_entries(pairs).alias("attributes"))
