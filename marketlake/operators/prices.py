@@ -168,9 +168,15 @@ def bar_keys(current_bars: DataFrame) -> DataFrame:
     )
 
 
-def symbol_spans(keyed_bars: DataFrame) -> DataFrame:
-    """First and last bar date per upper-case symbol (partially aggregated)."""
-    return keyed_bars.groupBy("sym_key").agg(
+def symbol_spans(bars: DataFrame) -> DataFrame:
+    """First and last bar date per upper-case symbol (partially aggregated).
+
+    Taken from the landed bars, not the current ones: keeping the latest
+    download of each (symbol, bar_date) never drops a pair, so the span is
+    the same, and this way it reads two columns and needs no second
+    shuffle of the whole table.
+    """
+    return bars.groupBy(F.upper("symbol").alias("sym_key")).agg(
         F.min("bar_date").alias("first_bar"), F.max("bar_date").alias("last_bar")
     )
 
@@ -182,7 +188,7 @@ def _window_months(lo: Column, hi: Column) -> Column:
     )
 
 
-def candidate_bars(candidates: DataFrame, keyed_bars: DataFrame) -> DataFrame:
+def candidate_bars(candidates: DataFrame, keyed_bars: DataFrame, spans: DataFrame) -> DataFrame:
     """Every current bar inside a candidate's window, for every candidate.
 
     Each candidate's window is first clamped to its symbol's bar span (an
@@ -191,8 +197,8 @@ def candidate_bars(candidates: DataFrame, keyed_bars: DataFrame) -> DataFrame:
     a heavily traded symbol spreads over many join keys, and each
     candidate-month meets at most a month of bars. Symbols match ignoring
     case. One join serves both the choice of symbol and its series.
+    ``spans`` is ``symbol_spans`` of the same bars.
     """
-    spans = symbol_spans(keyed_bars)
     clamped = (
         candidates.withColumn("sym_key", F.col("symbol"))
         .join(spans, "sym_key")

@@ -56,6 +56,10 @@ class PricePlan:
     def keyed_bars(self) -> DataFrame:
         return ops.bar_keys(self.current_bars)
 
+    @cached_property
+    def spans(self) -> DataFrame:
+        return ops.symbol_spans(self.bars)
+
     @cached_property
     def candidates(self) -> DataFrame:
         valid = self.prepared.filter(F.col("reason").isNull())
@@ -63,7 +67,7 @@ class PricePlan:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return ops.candidate_bars(self.candidates, self.keyed_bars)
+        return ops.candidate_bars(self.candidates, self.keyed_bars, self.spans)
 
     @cached_property
     def resolved(self) -> DataFrame:

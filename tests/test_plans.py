@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from marketlake import queries as q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -33,3 +35,10 @@ def test_bond_job_parses_each_page_kind_once_and_has_no_cross_join(spark, sf001)
 def test_registry_job_has_no_cross_join(spark, sf001):
     plan = _plan(q.refresh_listing_dates(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_price_job_shuffles_the_landed_bars_once(spark, sf001):
+    plan = _plan(q.eod_prices(spark, sf001))
+    bar_exchanges = re.findall(r"Exchange hashpartitioning\(symbol#\d+, bar_date#\d+", plan)
+    assert len(bar_exchanges) == 1
+    assert plan.count("price_bars.parquet") == 2
