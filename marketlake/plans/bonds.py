@@ -13,7 +13,7 @@ from marketlake.config import CASHFLOW_TABLE_POSITION, DEFAULT_NOTICE_BASE, SCHE
 from marketlake.operators import bonds as ops
 from marketlake.operators import extract
 from marketlake.plans.materialize import materialize
-from marketlake.sources.feed import read_disclosure_feed
+from marketlake.sources.feed import flatten_feed, read_disclosure_feed
 from marketlake.sources.pages import latest_page_snapshots
 
 
@@ -52,13 +52,27 @@ class BondPlan:
     def requests(self) -> DataFrame:
         return ops.notice_requests(self.selected, self.notice_base)
 
+    @cached_property
+    def candidate_urls(self) -> DataFrame:
+        """Notice URLs of every landed feed copy that passes the selection.
+
+        A superset of the requested URLs (the latest copy of a selected
+        disclosure is among them) that needs no shuffle of the feed, so the
+        feed is deduplicated only once, for the requests themselves.
+        """
+        copies = ops.filter_new_issues(ops.filter_debt_disclosures(flatten_feed(self.feed)), self.issue_only)
+        return ops.notice_requests(copies, self.notice_base).select("url")
+
     @cached_property
     def notice_pages(self) -> DataFrame:
-        """Latest snapshots of the requested notice URLs only.
+        """Latest snapshots of the candidate notice URLs only.
 
-        The semi join and the latest-fetch window share one shuffle on url.
+        Pages are cut to the candidate URLs before any shuffle of their
+        bodies (a broadcast semi join when the URL list is small); the
+        latest-fetch window is per URL, so the cut changes no snapshot of a
+        requested page.
         """
-        wanted = self.pages.join(self.requests.select("url"), "url", "left_semi")
+        wanted = self.pages.join(self.candidate_urls, "url", "left_semi")
         return latest_page_snapshots(wanted)
 
     @cached_property

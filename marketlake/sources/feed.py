@@ -33,15 +33,9 @@ def read_feed_json(spark: SparkSession, path: str, landed_at: dt.datetime) -> Da
     return df.select("basic", F.lit(landed_at).cast("timestamp").alias("landed_at"))
 
 
-def read_disclosure_feed(feed: DataFrame) -> DataFrame:
-    """One row per disclosure, from its most recently landed copy.
-
-    A disclosure lands up to several times; the copy with the greatest
-    ``landed_at`` wins (equal latest copies are interchangeable). Text is
-    kept exactly as landed.
-    """
-    latest = Window.partitionBy("disclosure_index").orderBy(F.col("landed_at").desc())
-    flat = feed.select(
+def flatten_feed(feed: DataFrame) -> DataFrame:
+    """Every landed copy of every disclosure as a flat row, text as landed."""
+    return feed.select(
         F.col("basic.disclosureIndex").alias("disclosure_index"),
         F.col("basic.publishDate").alias("publish_date"),
         F.col("basic.companyName").alias("company_name"),
@@ -50,8 +44,19 @@ def read_disclosure_feed(feed: DataFrame) -> DataFrame:
         F.col("basic.stockCodes").alias("stock_codes"),
         "landed_at",
     )
+
+
+def read_disclosure_feed(feed: DataFrame) -> DataFrame:
+    """One row per disclosure, from its most recently landed copy.
+
+    A disclosure lands up to several times; the copy with the greatest
+    ``landed_at`` wins (equal latest copies are interchangeable). Text is
+    kept exactly as landed.
+    """
+    latest = Window.partitionBy("disclosure_index").orderBy(F.col("landed_at").desc())
     return (
-        flat.withColumn("_rank", F.row_number().over(latest))
+        flatten_feed(feed)
+        .withColumn("_rank", F.row_number().over(latest))
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )

@@ -42,3 +42,9 @@ def test_price_job_shuffles_the_landed_bars_once(spark, sf001):
     bar_exchanges = re.findall(r"Exchange hashpartitioning\(symbol#\d+, bar_date#\d+", plan)
     assert len(bar_exchanges) == 1
     assert plan.count("price_bars.parquet") == 2
+
+
+def test_bond_job_deduplicates_the_feed_once(spark, sf001):
+    plan = _plan(q.bond_securities(spark, sf001))
+    feed_exchanges = re.findall(r"Exchange hashpartitioning\(disclosure_index#\d+", plan)
+    assert len(feed_exchanges) == 1
