@@ -46,5 +46,5 @@ def test_price_job_shuffles_the_landed_bars_once(spark, sf001):
 
 def test_bond_job_deduplicates_the_feed_once(spark, sf001):
     plan = _plan(q.bond_securities(spark, sf001))
-    feed_exchanges = re.findall(r"Exchange hashpartitioning\(disclosure_index#\d+", plan)
-    assert len(feed_exchanges) == 1
+    feed_limits = re.findall(r"WindowGroupLimit \[disclosure_index#\d+L?\], \[landed_at#\d+ DESC[^\n]*Partial", plan)
+    assert len(feed_limits) == 1
