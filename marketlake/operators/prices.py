@@ -326,21 +326,20 @@ def business_day_spine(current_bars: DataFrame) -> DataFrame:
     return days.filter(~F.dayofweek("spine_date").isin(1, 7))
 
 
-def price_rejects(prepared: DataFrame, resolved: DataFrame, flagged: DataFrame) -> DataFrame:
+def price_rejects(prepared: DataFrame, flagged: DataFrame) -> DataFrame:
     """Requests that give no series, with the first reason that applies.
 
     BAD_DATE and EMPTY_TICKER come from the request itself; TICKER_NOT_FOUND
     means no candidate has a bar in the window; DUPLICATE_BAR means the
-    resolved series repeats a date.
+    resolved series repeats a date. ``flagged`` is the chosen series of each
+    request: a request has rows there exactly when some candidate matched,
+    so both later reasons come from one partially aggregated pass over it.
     """
-    found = resolved.select("request_id", F.lit(True).alias("_found"))
-    repeated = flagged.filter("repeated").select("request_id").distinct().withColumn("_dup", F.lit(True))
-    joined = prepared.select("request_id", "reason").join(found, "request_id", "left").join(
-        repeated, "request_id", "left"
-    )
+    served = flagged.groupBy("request_id").agg(F.max("repeated").alias("_dup"))
+    joined = prepared.select("request_id", "reason").join(served, "request_id", "left")
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("_found").isNull(), F.lit("TICKER_NOT_FOUND"))
+        .when(F.col("_dup").isNull(), F.lit("TICKER_NOT_FOUND"))
         .when(F.col("_dup"), F.lit("DUPLICATE_BAR"))
     )
     out = joined.select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import parse_offer_price, parse_share_count
 from marketlake.operators import extract
 from marketlake.operators import ipos as ops
+from marketlake.plans.materialize import materialize
 from marketlake.sources.pages import latest_page_snapshots
 from marketlake.sources.registry import read_ipo_registry
 
@@ -21,11 +22,15 @@ class IpoPlan:
 
     ``pages`` are page snapshots; ``store_entries`` has an ``entry_json``
     column holding the stored registry. Company pages are parsed once and
-    serve both the new records and the refresh of pending dates.
+    serve both the new records and the refresh of pending dates. With
+    ``materialize=True`` the parsed listing entries and company-page fields
+    are checkpointed, so that writing the registry and then its rejects
+    parses each page once.
     """
 
     pages: DataFrame
     store_entries: DataFrame
+    materialize: bool = False
 
     @cached_property
     def listing_pages(self) -> DataFrame:
@@ -33,7 +38,8 @@ class IpoPlan:
 
     @cached_property
     def listing(self) -> DataFrame:
-        return extract.extract_ipo_listing(self.listing_pages.filter("usable"))
+        listing = extract.extract_ipo_listing(self.listing_pages.filter("usable"))
+        return materialize(listing) if self.materialize else listing
 
     @cached_property
     def new_entries(self) -> DataFrame:
@@ -45,7 +51,8 @@ class IpoPlan:
 
     @cached_property
     def fields(self) -> DataFrame:
-        return extract.extract_ipo_fields(self.company_pages)
+        fields = extract.extract_ipo_fields(self.company_pages)
+        return materialize(fields) if self.materialize else fields
 
     @cached_property
     def clean_fields(self) -> DataFrame:

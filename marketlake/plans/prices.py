@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.config import DEFAULT_DATA_SOURCE
 from marketlake.operators import prices as ops
+from marketlake.plans.materialize import materialize
 from marketlake.sources.prices import read_holiday_calendar, read_price_bars
 
 EOD_COLUMNS = (
@@ -36,6 +37,9 @@ class PricePlan:
     ``requests`` has request_id, ticker, start_date, end_date; ``bars`` the
     landed daily bars; ``holidays`` a holiday_date column. Each property is a
     DataFrame; stages share their inputs so one action plans them together.
+    With ``materialize=True`` the chosen series of every request is
+    checkpointed, so that the end-of-day rows and the rejects written after
+    it do not each repeat the bar deduplication and the symbol join.
     """
 
     requests: DataFrame
@@ -43,6 +47,7 @@ class PricePlan:
     holidays: DataFrame
     as_of: dt.date
     data_source: str = DEFAULT_DATA_SOURCE
+    materialize: bool = False
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -79,7 +84,8 @@ class PricePlan:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return ops.flag_repeated_dates(self.series)
+        flagged = ops.flag_repeated_dates(self.series)
+        return materialize(flagged) if self.materialize else flagged
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -99,7 +105,7 @@ class PricePlan:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return ops.price_rejects(self.prepared, self.resolved, self.flagged)
+        return ops.price_rejects(self.prepared, self.flagged)
 
 
 def eod_prices(
