@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from marketlake import queries as q
+from marketlake.plans.ipos import IpoPlan
+from marketlake.plans.prices import PricePlan
+from marketlake.sources.tables import load_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -48,3 +52,21 @@ def test_bond_job_deduplicates_the_feed_once(spark, sf001):
     plan = _plan(q.bond_securities(spark, sf001))
     feed_limits = re.findall(r"WindowGroupLimit \[disclosure_index#\d+L?\], \[landed_at#\d+ DESC[^\n]*Partial", plan)
     assert len(feed_limits) == 1
+
+
+def test_materialized_price_plan_reads_the_bars_once_for_both_outputs(spark, sf001):
+    plan = PricePlan(
+        load_table(spark, sf001, "price_requests"),
+        load_table(spark, sf001, "price_bars"),
+        load_table(spark, sf001, "holidays"),
+        dt.date(2026, 1, 1),
+        materialize=True,
+    )
+    assert "price_bars.parquet" not in _plan(plan.eod)
+    assert "price_bars.parquet" not in _plan(plan.rejects)
+
+
+def test_materialized_registry_plan_parses_each_page_once(spark, sf001):
+    plan = IpoPlan(load_table(spark, sf001, "page_snapshots"), load_table(spark, sf001, "ipo_store"), materialize=True)
+    assert "MapInPandas" not in _plan(plan.registry)
+    assert "MapInPandas" not in _plan(plan.rejects)
