@@ -89,3 +89,15 @@ def test_eod_rows_avoid_weekends_holidays_and_repeats(spark, odd_dir):
     assert all(d.weekday() < 5 and d not in holidays for _, d in keys)
     rejected = {int(r.record_key) for r in q.price_rejects(spark, odd_dir).collect()}
     assert not rejected & {k for k, _ in keys}
+
+
+def test_every_request_is_served_or_rejected_once(spark, odd_dir):
+    requests = {r.request_id for r in load_table(spark, odd_dir, "price_requests").select("request_id").collect()}
+    resolved = {r.request_id for r in q.resolve_symbol(spark, odd_dir).collect()}
+    reasons = {int(r.record_key): r.reason for r in q.price_rejects(spark, odd_dir).collect()}
+    not_found = {k for k, why in reasons.items() if why == "TICKER_NOT_FOUND"}
+    request_problems = {k for k, why in reasons.items() if why in ("BAD_DATE", "EMPTY_TICKER")}
+    assert not_found == requests - resolved - request_problems
+    assert {k for k, why in reasons.items() if why == "DUPLICATE_BAR"} <= resolved
+    served = {r.request_id for r in q.eod_prices(spark, odd_dir).select("request_id").distinct().collect()}
+    assert served <= resolved and not served & set(reasons)
