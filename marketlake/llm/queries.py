@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.config import output_root
+from marketlake.llm.block_dedup import remove_repeats
 from marketlake.llm.bpe import decode_documents, encode_documents
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
 from marketlake.llm.quality_rules import apply_rules
@@ -60,3 +61,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")
     )
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the word sequences that earlier documents hold."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
