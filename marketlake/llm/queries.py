@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.config import output_root
 from marketlake.llm.block_dedup import remove_repeats
 from marketlake.llm.bpe import decode_documents, encode_documents
+from marketlake.llm.passage_dedup import remove_passages
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
 from marketlake.llm.quality_rules import apply_rules
 from marketlake.llm.source_mix import mix_sources
@@ -67,3 +68,9 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the word sequences that earlier documents hold."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def texts_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the long passages that stand in several places."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
