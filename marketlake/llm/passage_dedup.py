@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from marketlake.llm.shared_keys import REPEATED, contains, document_slices, found_values, group_starts, shared_keys, stored
 from marketlake.llm.suffix_array import repeated_windows
@@ -163,43 +164,51 @@ def _sort_suffixes(width: int):
     return sort
 
 
-def _without(text: bytes, found) -> tuple[bytes, int]:
-    """The text without the given ranges, and the number of gaps this leaves."""
-    ranges = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
-    steps = np.bincount(ranges[:, 0], minlength=len(text) + 1)[: len(text) + 1] - np.bincount(ranges[:, 1], minlength=len(text) + 1)[: len(text) + 1]
-    gone = np.cumsum(steps)[:-1] > 0
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(np.count_nonzero(gone & ~np.r_[False, gone[:-1]]))
-
+_CUT_TYPE = StructType([*(StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
 
-def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES) -> DataFrame:
-    """``docs`` (doc_id, text) without every byte that a repeated string of ``width`` bytes covers.
 
-    A string is repeated if it also starts anywhere else, in the same document
-    or another; all its places are removed. Texts are taken as UTF-8 bytes and
-    repeats are judged on the input, not on what is left. ``width`` is 64 at
-    least. Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs)
-    and kept (binary), one row per input row; other columns are ignored. A
-    null text is empty, a row without doc_id is left whole and compared with
-    nothing, and rows that repeat a doc_id are expected to repeat its text.
+def _without(text: bytes, found, whole_characters: bool) -> tuple[int, int, int, bytes]:
+    """Size of a text, bytes and gaps that taking out the given ranges makes, and what is left."""
+    if found is None or not text:
+        return len(text), 0, 0, text
+    ranges, data = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2), np.frombuffer(text, np.uint8)
+    steps = np.bincount(ranges[:, 0], minlength=len(text) + 1) - np.bincount(ranges[:, 1], minlength=len(text) + 1)
+    gone = np.cumsum(steps)[:-1] > 0
+    if whole_characters:
+        first = np.flatnonzero((data & 0xC0) != 0x80)
+        gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.r_[first, len(text)]))
+    return len(text), int(gone.sum()), int(np.count_nonzero(gone & ~np.r_[False, gone[:-1]])), data[~gone].tobytes()
+
+
+def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
+    """``docs`` with n_bytes, n_removed, n_spans (maximal removed runs) and kept (binary).
+
+    Every byte of a text is removed that a repeated string of ``width`` bytes
+    covers. A string is repeated if it also starts anywhere else, in the same
+    document or another; all its places are removed. Texts are taken as UTF-8
+    bytes and repeats are judged on the input, not on what is left. ``width`` is
+    64 at least. With ``whole_characters`` a character goes if one of its bytes
+    does, so that the rest is valid text.
+
+    All rows and other columns are kept; columns of the result names are
+    replaced. A null text is empty, a row without doc_id is left whole and
+    compared with nothing, and rows that repeat a doc_id are expected to repeat
+    its text.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select("doc_id", text.alias("text"))
     anchors = stored(shared_keys(texts, _anchor_keys(width), REPEATED, exact=True))
     stretches = texts.join(anchors, "doc_id").mapInPandas(_stretches(width), "anchor long, stretch binary, places binary")
     found = (
         stretches.repartition(ranges, "anchor").sortWithinPartitions("anchor")
         .mapInPandas(_sort_suffixes(width), "doc_id long, ranges binary")
     )
-    repeats = stored(found.groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges")))
+    repeats = stored(found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("ranges").alias("_ranges")))
 
-    def cut(batches):
-        for rows in document_slices(batches):
-            kept = [(text, 0) if found is None else _without(text, found) for text, found in zip(rows["text"], rows["ranges"])]
-            sizes = np.array([len(text) for text in rows["text"]], np.int64)
-            left = np.array([len(text) for text, _ in kept], np.int64)
-            yield pd.DataFrame({
-                "doc_id": rows["doc_id"].astype("Int64"), "n_bytes": sizes, "n_removed": sizes - left,
-                "n_spans": [gaps for _, gaps in kept], "kept": [text for text, _ in kept],
-            })
-
-    return texts.join(repeats, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    @F.pandas_udf(_CUT_TYPE)
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_without(*row, whole_characters) for row in zip(texts, found)], columns=_CUT_TYPE.names)
+
+    joined = docs.drop(*_CUT_TYPE.names).join(repeats, F.col("doc_id") == F.col("_doc"), "left")
+    return joined.withColumn("_cut", cut(text, F.col("_ranges"))).select("*", "_cut.*").drop("_doc", "_ranges", "_cut")

@@ -13,6 +13,7 @@ from marketlake.llm.bpe import decode_documents, encode_documents
 from marketlake.llm.passage_dedup import remove_passages
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
 from marketlake.llm.quality_rules import apply_rules
+from marketlake.llm.shingle_join import join_similar
 from marketlake.llm.source_mix import mix_sources
 from marketlake.llm.warc_archive import archive_pages
 from marketlake.sources.tables import load_table
@@ -74,3 +75,9 @@ def texts_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the long passages that stand in several places."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar documents that every document belongs to."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return join_similar(docs).select("doc_id", "n_shingles", "component_id")
