@@ -15,9 +15,9 @@ from marketlake.llm.bpe import decode_documents, encode_documents
 from marketlake.llm.passage_dedup import remove_passages
 from marketlake.llm.quality_rules import apply_rules
 from marketlake.llm.queries import good_labels
-from marketlake.llm.shared_keys import stored
 from marketlake.llm.shingle_join import join_similar
 from marketlake.llm.source_mix import mix_sources, word_count
+from marketlake.llm.stages import stored
 from marketlake.sources.tables import load_table
 
 # Near copies share this percentage of their runs of five words.

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.shared_keys import FLAGGED, LATER, contains, document_slices, found_values, key_bits, shared_keys, stored
+from marketlake.llm.shared_keys import FLAGGED, LATER, contains, document_slices, found_values, key_bits, shared_keys
+from marketlake.llm.stages import stored
 from marketlake.llm.texts import window_hashes, windows_within, word_hashes, words_of
 
 # Words of a repeat that is removed.

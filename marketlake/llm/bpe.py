@@ -32,8 +32,8 @@ SPLIT_PATTERN = (
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 
-# Words whose encodings a worker keeps for later batches.
-KEPT_WORDS = 400_000
+# New words after which a worker forgets the encodings that it has not used since as many before.
+KEPT_WORDS = 100_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -72,6 +72,7 @@ class BytePairCodec:
         self._edges: tuple[dict, dict] = ({}, {})
         self._apart: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens at the left (1) or right (2) edge of ``token`` while it is being built, each with the order of the merge that ends it."""
@@ -148,15 +149,20 @@ class BytePairCodec:
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         cut = [self._cut(text) for text in texts]
-        new = set().union(*cut).difference(self._known)
-        if len(self._known) + len(new) > KEPT_WORDS:
-            self._known.clear()
-            new = set().union(*cut)
+        if len(self._known) > KEPT_WORDS:
+            self._older, self._known = self._known, {}
         if len(self._apart) > 4 * KEPT_WORDS:
             self._apart.clear()
-        special = {word: np.array([self.special[word]], "<u4").tobytes() for word in new if word in self.special}
-        self._known |= self.encode_words([word for word in new if word not in special]) | special
-        return [b"".join(map(self._known.__getitem__, words)) for words in cut]
+        known, older, new = self._known, self._older, []
+        for word in set().union(*cut).difference(known):
+            if word in older:
+                known[word] = older[word]
+            elif word in self.special:
+                known[word] = np.array([self.special[word]], "<u4").tobytes()
+            else:
+                new.append(word)
+        known |= self.encode_words(new)
+        return [b"".join(map(known.__getitem__, words)) for words in cut]
 
     def decode(self, ids: bytes) -> str:
         """Text of ids; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""

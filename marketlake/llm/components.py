@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.shared_keys import stored
+from marketlake.llm.stages import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from marketlake.llm.shared_keys import REPEATED, contains, document_slices, found_values, group_starts, shared_keys, stored
+from marketlake.llm.shared_keys import REPEATED, contains, document_slices, found_values, group_starts, shared_keys
+from marketlake.llm.stages import stored
 from marketlake.llm.suffix_array import repeated_windows
 from marketlake.llm.texts import scramble
 

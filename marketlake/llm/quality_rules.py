@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from marketlake.llm.stages import lookup, stored
 from marketlake.llm.texts import slices, window_hashes, windows_within, word_hashes, words_of
 
 # Share of the good documents of a stratum that one rule may reject.
@@ -153,7 +154,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang")
     ratios = _ratios()
     held_out = measured.filter(~base_failure()).join(good, "doc_id", "left_semi").select(F.col(stratum).alias("stratum"), *[ratio.alias(rule) for rule, ratio in ratios.items()])
     rejected = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{number}") for rule, cutoffs in RULES.items() for number, cutoff in enumerate(cutoffs)]
-    counts = held_out.groupBy("stratum").agg(F.count("*").alias("total"), *rejected)
+    counts = stored(held_out.groupBy("stratum").agg(F.count("*").alias("total"), *rejected))
     strata = counts.agg(F.count("*").alias("strata"))
 
     def accept(batches):
@@ -184,8 +185,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
     Columns of the same names are replaced.
     """
     measured = measure_documents(docs)
-    cutoffs = learn_cutoffs(measured, labels, stratum)
-    limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct(*RULES).alias("_limits"))
+    cutoffs = stored(learn_cutoffs(measured, labels, stratum))
+    limits = lookup(cutoffs).select(F.col("stratum").alias("_stratum"), F.struct(*RULES).alias("_limits"))
     within = [F.coalesce(ratio <= F.col("_limits")[rule], F.lit(True)) for rule, ratio in _ratios().items()]
     passes = within[0]
     for rule_passes in within[1:]:

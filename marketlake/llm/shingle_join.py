@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.shared_keys import COUNT_MARK, REPEATED, SHARED, found_values, shared_keys, stored
+from marketlake.llm.shared_keys import COUNT_MARK, REPEATED, SHARED, found_values, shared_keys
+from marketlake.llm.stages import stored
 from marketlake.llm.texts import scramble, window_hashes, windows_within, word_hashes, words_of
 
 # Words of a shingle, and the similarity in percent from which on documents are linked.

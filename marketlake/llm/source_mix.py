@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.stages import lookup, stored
 from marketlake.llm.texts import WORD_PATTERN
-from marketlake.plans.materialize import materialize
 
 # Weights of the sources in code-point order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -84,13 +84,13 @@ def mix_sources(
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "size"), 11) + 1) / float(1 << 53)
     sized = docs.withColumn("size", word_count(F.col("text")))
     keyed = sized.withColumn("_key", -F.log(uniform) / (text_weight(F.col("text")) if quality is None else quality))
-    slim = materialize(
+    slim = stored(
         keyed.select("source", "size", "_key", F.floor((1 - F.exp(-F.col("_key"))) * _KEY_RANGES).alias("_range"))
     )
-    ranges = materialize(slim.groupBy("source", "_range").agg(F.sum("size").alias("_size")))
+    ranges = stored(slim.groupBy("source", "_range").agg(F.sum("size").alias("_size")))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_epochs))).otherwise(0)
-    budgets = materialize(
+    budgets = stored(
         targets.withColumn("_epochs", epochs.cast("long"))
         .withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
         .withColumnRenamed("source", "_source")
@@ -111,12 +111,12 @@ def mix_sources(
         .groupBy(F.col("_source").alias("_of"))
         .agg(F.min(F.struct("_key", F.floor(F.col("_rest") - F.col("_end") + F.col("size")).alias("words"))).alias("_cut"))
     )
-    plan = materialize(budgets.join(last_keys, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of"))
+    plan = stored(budgets.join(last_keys, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of"))
     once_more = F.when(F.col("_key") < F.col("_cut._key"), F.col("size")).when(F.col("_key") == F.col("_cut._key"), F.col("_cut.words")).otherwise(0)
     added = ("source_size", "target", "taken")
     return (
         keyed.drop(*added)
-        .join(plan, same_source, "left")
+        .join(lookup(plan), same_source, "left")
         .withColumn("taken", F.col("size") * F.col("_epochs") + once_more)
         .select(*[c for c in docs.columns if c not in (*added, "size")], "size", *added)
     )
