@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 from os.path import commonprefix
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.stages import bound_batches
+
 # Split pattern of the byte-level vocabulary. White space is spelled out, as
 # regular-expression libraries differ on the control characters 1C to 1F.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
@@ -57,7 +60,8 @@ class BytePairCodec:
         ids = spec["model"]["vocab"]
         self.token_id = {spell(token): number for token, number in ids.items()}
         self.spelling = {number: token for token, number in self.token_id.items()}
-        self.longest = max(map(len, self.token_id))
+        self._beginnings = {token[:end] for token in self.token_id for end in range(len(token) + 1)}
+        self._grown: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
         # merge of two ids -> order; token -> (order, left, right) of the merge that makes it
         self.merge_order: dict[tuple[int, int], int] = {}
         self.made_by: dict[int, tuple[int, int, int]] = {}
@@ -106,34 +110,48 @@ class BytePairCodec:
             self._apart[pair] = apart
         return self._apart[pair]
 
+    def _grow(self, tail: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+        """What matters of a prefix that ends in ``tail`` for longer ones, and the tokens that it ends in, longest first.
+
+        A token that ends further on starts in the longest end of the prefix with which any token begins.
+        """
+        kept = tail
+        while kept not in self._beginnings:
+            kept = kept[1:]
+        ends = [(len(kept) - start, token) for start in range(len(kept)) if (token := self.token_id.get(kept[start:])) is not None]
+        self._grown[tail] = kept, ends
+        return kept, ends
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each distinct word as little-endian 32-bit integers."""
-        token_id, apart, longest = self.token_id, self._apart, self.longest
+        grown, apart = self._grown, self._apart
         spelled = sorted((word.encode(), word) for word in words)
         out: dict[str, bytes] = {}
         before = b""
-        last = [-1]  # last token of each prefix of the current word; the empty prefix has none
-        size = [0]  # and its length
+        # For each prefix of the current word: its last token, that token's length, and the end that later tokens can start in.
+        last, size, tails = [-1], [0], [b""]
         for text, word in spelled:
             shared = len(commonprefix((before, text)))
-            del last[shared + 1 :], size[shared + 1 :]
+            del last[shared + 1 :], size[shared + 1 :], tails[shared + 1 :]
+            tail = tails[-1]
             for end in range(shared + 1, len(text) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = token_id.get(text[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        fits = apart.get((last[start], token))
-                        if not (self.stay_apart(last[start], token) if fits is None else fits):
+                tail += text[end - 1 : end]
+                tail, ends = grown.get(tail) or self._grow(tail)
+                for length, token in ends:
+                    if length < end:
+                        pair = last[end - length], token
+                        fits = apart.get(pair)
+                        if not (self.stay_apart(*pair) if fits is None else fits):
                             continue
                     last.append(token)
-                    size.append(end - start)
+                    size.append(length)
+                    tails.append(tail)
                     break
             ids, end = [], len(text)
             while end:
                 ids.append(last[end])
                 end -= size[end]
-            out[word] = np.array(ids[::-1], "<u4").tobytes()
+            out[word] = pack(f"<{len(ids)}I", *ids[::-1])
             before = text
         return out
 
@@ -153,6 +171,8 @@ class BytePairCodec:
             self._older, self._known = self._known, {}
         if len(self._apart) > 4 * KEPT_WORDS:
             self._apart.clear()
+        if len(self._grown) > 4 * KEPT_WORDS:
+            self._grown.clear()
         known, older, new = self._known, self._older, []
         for word in set().union(*cut).difference(known):
             if word in older:
@@ -227,7 +247,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
             out += codec.encode_batch([text or "" for text in held])
         return pd.Series(out, dtype=object)
 
-    encoded = docs.withColumn("token_ids", encode(F.col("text")))
+    encoded = bound_batches(docs).withColumn("token_ids", encode(F.col("text")))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
@@ -240,4 +260,4 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
         codec = _codec(shared)
         return pd.Series([codec.decode(one or b"") for one in ids], dtype=object)
 
-    return encoded.withColumn("decoded_text", decode(F.col("token_ids")))
+    return bound_batches(encoded).withColumn("decoded_text", decode(F.col("token_ids")))

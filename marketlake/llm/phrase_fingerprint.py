@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from marketlake.llm.stages import bound_batches
 from marketlake.llm.texts import scramble, slices, word_hashes
 
 # Slots of a fingerprint; the estimate's standard error is about 0.5 / sqrt(SLOTS).
@@ -58,7 +59,7 @@ def fingerprint(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     Equal texts have equal fingerprints. Every row is kept; columns of the
     result names are replaced.
     """
-    return docs.withColumns({name: fingerprint_text(F.col(text).cast("binary")) for name, text in columns.items()})
+    return bound_batches(docs).withColumns({name: fingerprint_text(F.col(text).cast("binary")) for name, text in columns.items()})
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from marketlake.llm.stages import bound_batches
 from marketlake.llm.texts import word_hashes
 
 # Score from which on a document is predicted to be good.
@@ -112,7 +113,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_
         .groupBy("doc_id").agg(F.min("good").alias("good"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     )
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = bound_batches(docs).select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def measure(batches):
         for batch in batches:
@@ -138,5 +139,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             return pd.Series([], dtype="float64")
         return pd.Series(model.scores(np.array([text_features(text) for text in texts])))
 
-    scored = docs.withColumn("score", score(F.col("text").cast("binary")))
+    scored = bound_batches(docs).withColumn("score", score(F.col("text").cast("binary")))
     return scored.withColumn("predicted", F.when(F.col("score") >= THRESHOLD, 1).otherwise(0))

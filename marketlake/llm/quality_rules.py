@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketlake.llm.stages import lookup, stored
+from marketlake.llm.stages import bound_batches, lookup, stored
 from marketlake.llm.texts import slices, window_hashes, windows_within, word_hashes, words_of
 
 # Share of the good documents of a stratum that one rule may reject.
@@ -99,7 +99,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
     Columns of the same names are replaced.
     """
-    measured = docs.drop(*_MEASURES).withColumn("_measured", measure_text(F.col("text").cast("binary")))
+    measured = bound_batches(docs).drop(*_MEASURES).withColumn("_measured", measure_text(F.col("text").cast("binary")))
     return measured.select("*", "_measured.*").drop("_measured")
 
 

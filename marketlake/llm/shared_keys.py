@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.stages import bound_batches
+
 # Bytes of text per slice, and documents (their places are 15-bit numbers).
 SLICE_BYTES = 4 << 20
 SLICE_DOCS = 30_000
@@ -202,7 +204,7 @@ def shared_keys(
                 yield pd.DataFrame({"doc_id": docs[starts[part]], "found": [np.unique(values[a:b]).tobytes() for a, b in zip(starts[part], ends[part])]})
 
     schema = "place int, docs binary, keys binary, members binary"
-    dealt = docs.filter(F.col("doc_id").isNotNull()).mapInPandas(deal, schema)
+    dealt = bound_batches(docs).filter(F.col("doc_id").isNotNull()).mapInPandas(deal, schema)
     gathered = dealt.repartitionById(ranges, "place").mapInPandas(gather, schema)
     return gathered.repartitionById(ranges, "place").mapInPandas(collect, "doc_id long, found binary")
 

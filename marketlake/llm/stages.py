@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,25 @@ from marketlake.config import output_root
 BROADCAST_ROWS = 10_000
 
 
+# Bytes of rows that a Python worker is handed at a time.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(df: DataFrame) -> DataFrame:
+    """``df``, after lowering the session's limit for a batch of rows to ``BATCH_BYTES``.
+
+    Texts are long rows; Spark's own limits allow batches that take several
+    times the memory of all else in a worker.
+    """
+    conf = df.sparkSession.conf
+    held = re.fullmatch(r"(\d+)b?", conf.get(_BATCH_SETTING))
+    if not held or not 0 < int(held[1]) <= BATCH_BYTES:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return df
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a table in the shared output folder and read back.
 
