@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from os.path import commonprefix
 from struct import pack
 
@@ -50,16 +51,19 @@ def _byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(0x100 + place): byte for place, byte in enumerate(rest)}
 
 
+def token_spellings(spec: dict) -> dict[int, bytes]:
+    """The bytes of every token id of a parsed tokenizer file, without its special tokens."""
+    to_byte = _byte_characters()
+    return {number: bytes(to_byte[c] for c in token) for token, number in spec["model"]["vocab"].items()}
+
+
 class BytePairCodec:
-    """Encodes and decodes texts with the vocabulary and merges of a tokenizer file (JSON)."""
+    """Encodes texts with the vocabulary and merges of a tokenizer file (JSON)."""
 
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
-        to_byte = _byte_characters()
-        spell = lambda token: bytes(to_byte[c] for c in token)
         ids = spec["model"]["vocab"]
-        self.token_id = {spell(token): number for token, number in ids.items()}
-        self.spelling = {number: token for token, number in self.token_id.items()}
+        self.token_id = {token: number for number, token in token_spellings(spec).items()}
         self._beginnings = {token[:end] for token in self.token_id for end in range(len(token) + 1)}
         self._grown: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
         # merge of two ids -> order; token -> (order, left, right) of the merge that makes it
@@ -70,7 +74,6 @@ class BytePairCodec:
             self.merge_order[ids[left], ids[right]] = order
             self.made_by.setdefault(ids[left + right], (order, ids[left], ids[right]))
         self.special = {token["content"]: token["id"] for token in spec.get("added_tokens", ())}
-        self.spelling |= {number: content.encode() for content, number in self.special.items()}
         self._special_cut = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
         self._words = regex.compile(SPLIT_PATTERN)
         self._edges: tuple[dict, dict] = ({}, {})
@@ -184,39 +187,25 @@ class BytePairCodec:
         known |= self.encode_words(new)
         return [b"".join(map(known.__getitem__, words)) for words in cut]
 
+
+class TokenDecoder:
+    """Turns ids back into text with the vocabulary of a tokenizer file (JSON)."""
+
+    def __init__(self, definition: bytes):
+        spec = json.loads(definition)
+        self.spelling = token_spellings(spec) | {token["id"]: token["content"].encode() for token in spec.get("added_tokens", ())}
+
     def decode(self, ids: bytes) -> str:
         """Text of ids; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""
         spelling = self.spelling
         return b"".join([spelling.get(number, b"") for number in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-_codecs: dict[int, BytePairCodec] = {}
-
-
-def _codec(definition) -> BytePairCodec:
-    """The worker's codec for a broadcast tokenizer file, built once per worker."""
-    if definition.id not in _codecs:
-        _codecs.clear()
-        _codecs[definition.id] = BytePairCodec(definition.data)
-    return _codecs[definition.id]
-
-
-class _Shared:
-    """A broadcast value with an id that stays the same in every task."""
-
-    def __init__(self, broadcast, id_: int):
-        self.broadcast, self.id = broadcast, id_
-
-    @property
-    def data(self) -> bytes:
-        return self.broadcast.value
-
-
-def _share(docs: DataFrame, tokenizer_file: str | None) -> _Shared:
+def _share(docs: DataFrame, tokenizer_file: str | None):
+    """The tokenizer file as a broadcast value. Tasks build what they need of it and drop it when they end."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, "rb") as file:
-        definition = file.read()
-    return _Shared(docs.sparkSession.sparkContext.broadcast(definition), hash((path, len(definition))))
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
 def _by_size(values: pd.Series, limit: int = 1 << 20):
@@ -241,11 +230,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     shared = _share(docs, tokenizer_file)
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        codec, out = _codec(shared), []
-        for held in _by_size(texts):
-            out += codec.encode_batch([text or "" for text in held])
-        return pd.Series(out, dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = BytePairCodec(shared.value)
+        for texts in batches:
+            out = []
+            for held in _by_size(texts):
+                out += codec.encode_batch([text or "" for text in held])
+            yield pd.Series(out, dtype=object)
 
     encoded = bound_batches(docs).withColumn("token_ids", encode(F.col("text")))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
@@ -256,8 +247,9 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     shared = _share(encoded, tokenizer_file)
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        codec = _codec(shared)
-        return pd.Series([codec.decode(one or b"") for one in ids], dtype=object)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = TokenDecoder(shared.value)
+        for ids in batches:
+            yield pd.Series([decoder.decode(one or b"") for one in ids], dtype=object)
 
     return bound_batches(encoded).withColumn("decoded_text", decode(F.col("token_ids")))
