@@ -76,7 +76,7 @@ def remove_repeats(docs: DataFrame, width: int = REPEAT_WORDS) -> DataFrame:
     compared with nothing, and null texts are empty.
     """
     block = width // 2 + 1
-    bits = key_bits(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bits = key_bits(docs)
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     hits = stored(shared_keys(texts, _block_keys(block), FLAGGED))
     repeats = stored(shared_keys(texts.join(hits, "doc_id"), _repeat_keys(width, block, bits), LATER, exact=True))

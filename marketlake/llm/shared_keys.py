@@ -23,6 +23,9 @@ from marketlake.llm.stages import bound_batches
 SLICE_BYTES = 4 << 20
 SLICE_DOCS = 30_000
 
+# Key ranges for each of Spark's shuffle partitions. All keys of a range are sorted in memory.
+RANGES_PER_PARTITION = 4
+
 # What is reported of a key that several documents hold:
 SHARED = "shared"  # all of them
 FLAGGED = "flagged"  # all of them, if one has flagged the key
@@ -47,9 +50,12 @@ def document_slices(batches: Iterator[pd.DataFrame], column: str = "text", limit
             yield rows.reset_index(drop=True)
 
 
-def key_bits(ranges: int) -> int:
-    """Bits that tell the keys of a corpus apart up to one chance match in some thousand; grows with the input."""
-    return 32 + ranges.bit_length()
+def key_bits(docs: DataFrame) -> int:
+    """Bits that tell the keys of a corpus apart up to one chance match in some thousand.
+
+    Like the number of shuffle partitions, the number of keys they tell apart grows with the input.
+    """
+    return 32 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
 
 
 def _pack(values: np.ndarray, ascending: bool) -> bytes:
@@ -75,8 +81,9 @@ class _Groups:
     def __init__(self, keys: np.ndarray, docs: np.ndarray, flags: np.ndarray, few: int):
         order = np.lexsort((docs, keys)) if few > 1 else np.argsort(keys, kind="stable")
         self.keys, self.docs, self.flags = keys[order], docs[order], flags[order]
+        del keys, docs, flags, order
         if few > 1:  # a document counts once
-            new = np.r_[True, (self.keys[1:] != self.keys[:-1]) | (self.docs[1:] != self.docs[:-1])][: len(keys)]
+            new = np.r_[True, (self.keys[1:] != self.keys[:-1]) | (self.docs[1:] != self.docs[:-1])][: len(self.keys)]
             self.keys, self.docs, self.flags = self.keys[new], self.docs[new], self.flags[new]
         self.starts = group_starts(self.keys)
         self.sizes = np.diff(np.r_[self.starts, len(self.keys)])
@@ -122,13 +129,14 @@ def shared_keys(
     documents hold it, and a document's number of distinct keys is reported
     with ``COUNT_MARK``, also if it shares none.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = 64 if exact else key_bits(ranges)
+    groups_of_docs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PARTITION * groups_of_docs
+    bits = 64 if exact else key_bits(docs)
     bounds = np.array([-(-(number << bits) // ranges) for number in range(ranges)], np.uint64)
 
     def replies(docs: np.ndarray, values: np.ndarray) -> pd.DataFrame:
         """One row per group of documents."""
-        target = docs % ranges
+        target = docs % groups_of_docs
         order = np.lexsort((values, docs, target))
         docs, values, target = docs[order], values[order], target[order]
         starts = group_starts(target)
@@ -206,7 +214,7 @@ def shared_keys(
     schema = "place int, docs binary, keys binary, members binary"
     dealt = bound_batches(docs).filter(F.col("doc_id").isNotNull()).mapInPandas(deal, schema)
     gathered = dealt.repartitionById(ranges, "place").mapInPandas(gather, schema)
-    return gathered.repartitionById(ranges, "place").mapInPandas(collect, "doc_id long, found binary")
+    return gathered.repartitionById(groups_of_docs, "place").mapInPandas(collect, "doc_id long, found binary")
 
 
 def found_values(found: bytes | None) -> np.ndarray:
