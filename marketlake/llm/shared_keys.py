@@ -24,7 +24,7 @@ SLICE_BYTES = 4 << 20
 SLICE_DOCS = 30_000
 
 # Key ranges for each of Spark's shuffle partitions. All keys of a range are sorted in memory.
-RANGES_PER_PARTITION = 4
+RANGES_PER_PARTITION = 2
 
 # What is reported of a key that several documents hold:
 SHARED = "shared"  # all of them
