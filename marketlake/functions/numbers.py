@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -48,16 +48,17 @@ def parse_share_count(c: str | Column) -> Column:
 
 
 def parse_json_integer(c: str | Column) -> Column:
-    """A stored JSON integer (``26300000`` or ``26300000.0``) as bigint; else NULL."""
+    """A stored JSON number without a fraction (``26300000``, ``26300000.0``, ``2.63E7``) as bigint; else NULL."""
     c = _col(c)
-    whole = F.regexp_extract(c, r"^([+-]?[0-9]+)(\.0+)?$", 1)
-    return F.when(whole != "", whole.try_cast("bigint"))
+    exact = F.when(c.rlike(PLAIN_INTEGER), c.try_cast("bigint"))
+    number = parse_json_number(c).try_cast("decimal(38,6)")
+    return F.coalesce(exact, F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def parse_json_number(c: str | Column) -> Column:
     """A stored JSON number as double; ``NaN`` and non-numbers give NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), c.try_cast("double"))
 
 
 def rate_from_title(c: str | Column) -> Column:

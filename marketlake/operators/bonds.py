@@ -22,6 +22,9 @@ from marketlake.operators.page_parsing import ANNUAL_RATE_HEADER, PAYMENT_DATE_H
 # Title of the interest-bearing debt-instrument notice.
 TITLE_DEBT = "Pay Dışında Sermaye Piyasası Aracı İşlemlerine İlişkin Bildirim (Faiz İçeren)"
 
+# Title of the interest-free one (sukuk).
+TITLE_SUKUK = "Pay Dışında Sermaye Piyasası Aracı İşlemlerine İlişkin Bildirim (Faizsiz)"
+
 # Term columns and the notice label each is read from.
 NOTICE_LABELS = (
     ("isin", "ISIN Kodu"),
@@ -82,9 +85,9 @@ COUPON_COLUMNS = ("disclosure_index", "ISIN_CODE", "COUPON_DATE", "COUPON_RATE")
 # ------------------------------------------------------------ selection
 
 
-def filter_debt_disclosures(disclosures: DataFrame) -> DataFrame:
-    """Disclosures whose title is exactly the debt-notice title."""
-    return disclosures.filter(F.col("title") == TITLE_DEBT)
+def filter_debt_disclosures(disclosures: DataFrame, is_sukuk: bool = False) -> DataFrame:
+    """Disclosures titled exactly as notices of interest-bearing debt, or of interest-free debt (sukuk)."""
+    return disclosures.filter(F.col("title") == (TITLE_SUKUK if is_sukuk else TITLE_DEBT))
 
 
 def fold_disclosure_text(disclosures: DataFrame) -> DataFrame:
@@ -111,12 +114,12 @@ def filter_new_issues(debt: DataFrame, issue_only: bool = True) -> DataFrame:
     return debt.filter(announces_issue("summary"))
 
 
-def notice_requests(selected: DataFrame, notice_base: str = DEFAULT_NOTICE_BASE) -> DataFrame:
-    """Page URL, sukuk flag (false) and issuer (first stock code, stripped)."""
+def notice_requests(selected: DataFrame, notice_base: str = DEFAULT_NOTICE_BASE, is_sukuk: bool = False) -> DataFrame:
+    """Page URL, sukuk flag and issuer (first stock code, stripped)."""
     return selected.select(
         "disclosure_index",
         F.concat(F.lit(notice_base), F.col("disclosure_index").cast("string")).alias("url"),
-        F.lit(False).alias("is_sukuk"),
+        F.lit(is_sukuk).alias("is_sukuk"),
         strip(F.split_part(F.col("stock_codes"), F.lit(","), F.lit(1))).alias("issuer"),
     )
 

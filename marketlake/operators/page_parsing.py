@@ -143,6 +143,11 @@ def notice_fields(doc: Node) -> list[tuple[int, str, str | None]]:
     return out
 
 
+def cell_texts(part: Node) -> list[tuple[str, ...]]:
+    """The stripped cell texts of every table row below an element."""
+    return [tuple(cell.text.strip() for cell in row.find_all("td")) for row in part.find_all("tr")]
+
+
 def cashflow_table(doc: Node, position: int) -> dict:
     """Rows of the ``position``-th table (1-based), keyed by its header cells.
 
@@ -154,22 +159,18 @@ def cashflow_table(doc: Node, position: int) -> dict:
     result = {"bad": True, "rows": [], "has_date": False, "has_periodic": False, "has_annual": False}
     if len(tables) < position:
         return result
-    rows = tables[position - 1].find_all("tr")
-    if not rows:
+    grid = cell_texts(tables[position - 1])
+    if not grid:
         return result
-    headers = [td.text.strip() for td in rows[0].find_all("td")]
-    data = [[td.text.strip() for td in row.find_all("td")] for row in rows[1:]]
+    headers, *data = grid
     result["has_date"] = PAYMENT_DATE_HEADER in headers
     result["has_periodic"] = PERIODIC_RATE_HEADER in headers
     result["has_annual"] = ANNUAL_RATE_HEADER in headers
     if not result["has_date"] or (data and max(len(r) for r in data) != len(headers)):
         return result
     result["bad"] = False
-    for cells in data:
-        mapping: dict[str, str] = {}
-        for header, cell in zip(headers, cells):
-            mapping.setdefault(header, cell)
-        result["rows"].append(mapping)
+    # Of equal headers the first one's cell counts: it is written last.
+    result["rows"] = [dict(reversed([*zip(headers, cells)])) for cells in data]
     return result
 
 
@@ -210,12 +211,8 @@ def ipo_fields(doc: Node) -> list[tuple[int | None, str | None, str | None]] | N
     article = doc.find("article", "single-page")
     if article is None:
         return None
-    out = []
-    for row in article.iter("tr"):
-        cells = row.find_all("td")
-        if len(cells) == 2:
-            out.append((len(out) + 1, cells[0].text.strip(), cells[1].text.strip()))
-    return out or [(None, None, None)]
+    pairs = [cells for cells in cell_texts(article) if len(cells) == 2]
+    return [(number, *pair) for number, pair in enumerate(pairs, start=1)] or [(None, None, None)]
 
 
 # ------------------------------------------------ mapInPandas batch functions

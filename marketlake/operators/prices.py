@@ -188,16 +188,11 @@ def _window_months(lo: Column, hi: Column) -> Column:
     )
 
 
-def candidate_bars(candidates: DataFrame, keyed_bars: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every current bar inside a candidate's window, for every candidate.
+def candidate_months(candidates: DataFrame, spans: DataFrame) -> DataFrame:
+    """The months (month) of every candidate's window, which is first clamped to its symbol's bar span.
 
-    Each candidate's window is first clamped to its symbol's bar span (an
-    equi-join with one row per symbol), then split by month, so that the
-    bars are matched by an equi-join on (symbol, month) plus a date range:
-    a heavily traded symbol spreads over many join keys, and each
-    candidate-month meets at most a month of bars. Symbols match ignoring
-    case. One join serves both the choice of symbol and its series.
-    ``spans`` is ``symbol_spans`` of the same bars.
+    The clamp is an equi-join with one row per symbol; ``spans`` is
+    ``symbol_spans`` of the landed bars. Symbols match ignoring case (sym_key).
     """
     clamped = (
         candidates.withColumn("sym_key", F.col("symbol"))
@@ -206,9 +201,29 @@ def candidate_bars(candidates: DataFrame, keyed_bars: DataFrame, spans: DataFram
         .withColumn("hi", F.least("end_date", F.date_add("last_bar", 1)))
         .filter(F.col("lo") < F.col("hi"))
     )
-    by_month = clamped.select(
+    return clamped.select(
         "request_id", *CANDIDATE_FIELDS, "sym_key", "lo", "hi", _window_months(F.col("lo"), F.col("hi")).alias("month")
     )
+
+
+def requested_bars(bars: DataFrame, months: DataFrame) -> DataFrame:
+    """Landed bars of the symbols and months that some candidate asks for.
+
+    A (symbol, date) pair is kept or dropped as a whole, so the latest download
+    of a pair can be chosen afterwards, among far fewer bars.
+    """
+    wanted = months.select("sym_key", "month").distinct()
+    return bar_keys(bars).join(wanted, ["sym_key", "month"], "left_semi").drop("sym_key", "month")
+
+
+def candidate_bars(by_month: DataFrame, keyed_bars: DataFrame) -> DataFrame:
+    """Every current bar inside a candidate's window, for every candidate.
+
+    ``by_month`` is ``candidate_months``: bars are matched by an equi-join on
+    (symbol, month) plus a date range, so a heavily traded symbol spreads over
+    many join keys, and each candidate-month meets at most a month of bars.
+    One join serves both the choice of symbol and its series.
+    """
     bars = keyed_bars.select(
         F.col("sym_key").alias("_bar_sym"),
         F.col("month").alias("_bar_month"),
@@ -317,9 +332,12 @@ def asset_class(market: Column) -> Column:
     )
 
 
-def business_day_spine(current_bars: DataFrame) -> DataFrame:
-    """Every Monday to Friday between each symbol's first and last bar."""
-    spans = current_bars.groupBy("symbol").agg(
+def business_day_spine(bars: DataFrame) -> DataFrame:
+    """Every Monday to Friday between each symbol's first and last bar.
+
+    Landed bars give the same spans as current ones, see :func:`symbol_spans`.
+    """
+    spans = bars.groupBy("symbol").agg(
         F.min("bar_date").alias("_lo"), F.max("bar_date").alias("_hi")
     )
     days = spans.select("symbol", F.explode(F.sequence("_lo", "_hi")).alias("spine_date"))

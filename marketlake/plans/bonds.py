@@ -35,6 +35,7 @@ class BondPlan:
     schedule_tables: int = SCHEDULE_TABLE_COUNT
     cash_position: int = CASHFLOW_TABLE_POSITION
     materialize: bool = False
+    is_sukuk: bool = False
 
     @cached_property
     def disclosures(self) -> DataFrame:
@@ -42,7 +43,7 @@ class BondPlan:
 
     @cached_property
     def debt(self) -> DataFrame:
-        return ops.filter_debt_disclosures(self.disclosures)
+        return ops.filter_debt_disclosures(self.disclosures, self.is_sukuk)
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -50,7 +51,7 @@ class BondPlan:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return ops.notice_requests(self.selected, self.notice_base)
+        return ops.notice_requests(self.selected, self.notice_base, self.is_sukuk)
 
     @cached_property
     def candidate_urls(self) -> DataFrame:
@@ -60,7 +61,7 @@ class BondPlan:
         disclosure is among them) that needs no shuffle of the feed, so the
         feed is deduplicated only once, for the requests themselves.
         """
-        copies = ops.filter_new_issues(ops.filter_debt_disclosures(flatten_feed(self.feed)), self.issue_only)
+        copies = ops.filter_new_issues(ops.filter_debt_disclosures(flatten_feed(self.feed), self.is_sukuk), self.issue_only)
         return ops.notice_requests(copies, self.notice_base).select("url")
 
     @cached_property

@@ -13,7 +13,7 @@ from marketlake.plans.exports import export_bond_tables, export_eod_prices, read
 from marketlake.plans.ipos import IpoPlan
 from marketlake.plans.prices import PricePlan
 from marketlake.sources.registry import registry_entries, read_registry_store, store_versions
-from marketlake.sources.sinks import read_run
+from marketlake.sources.sinks import read_rejects
 from marketlake.sources.tables import load_table
 
 
@@ -57,7 +57,7 @@ def market_data_run(
         "security_coupon": read_bond_coupons(spark, root, as_of),
         "eod_prices": eod,
         "registry": registry,
-        "rejects": read_run(spark, f"{root}/rejects", as_of, ("pipeline", "record_key", "reason")),
+        "rejects": read_rejects(spark, f"{root}/rejects", as_of),
     }
     counts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), F.lit(as_of).alias("run_date"), "rows")

@@ -55,7 +55,8 @@ class PricePlan:
 
     @cached_property
     def current_bars(self) -> DataFrame:
-        return read_price_bars(self.bars)
+        """Latest downloads of the bars that requests can reach."""
+        return read_price_bars(ops.requested_bars(self.bars, self.months))
 
     @cached_property
     def keyed_bars(self) -> DataFrame:
@@ -70,9 +71,13 @@ class PricePlan:
         valid = self.prepared.filter(F.col("reason").isNull())
         return ops.symbol_candidates(valid, keep=("start_date", "end_date"))
 
+    @cached_property
+    def months(self) -> DataFrame:
+        return ops.candidate_months(self.candidates, self.spans)
+
     @cached_property
     def matched(self) -> DataFrame:
-        return ops.candidate_bars(self.candidates, self.keyed_bars, self.spans)
+        return ops.candidate_bars(self.months, self.keyed_bars)
 
     @cached_property
     def resolved(self) -> DataFrame:

@@ -9,6 +9,8 @@ call the steps directly for other parameters.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from marketlake.sources.feed import read_disclosure_feed as _read_feed
 from marketlake.sources.pages import latest_page_snapshots as _latest_pages
 from marketlake.sources.registry import read_registry_store
 from marketlake.sources.registry import write_ipo_registry as _write_store
-from marketlake.sources.sinks import read_run, write_rejects
+from marketlake.sources.sinks import read_rejects, write_rejects
 from marketlake.sources.tables import load_table
 from marketlake.streaming import registry_stream
 
@@ -49,8 +51,15 @@ def _price_plan(spark: SparkSession, tables_dir: str) -> PricePlan:
 
 
 def eod_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End-of-day prices for every request on the Turkish business calendar."""
-    return _price_plan(spark, tables_dir).eod
+    """End-of-day prices for every request on the Turkish business calendar.
+
+    The requests that give no series are written to a rejects table, from the
+    same chosen series as the rows.
+    """
+    plan = _price_plan(spark, tables_dir)
+    plan.materialize = True
+    write_rejects(plan.rejects, f"{output_root(spark)}/eod_prices_rejects", DEFAULT_AS_OF, "prices")
+    return plan.eod
 
 
 def eod_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +132,7 @@ def drop_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_day_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every weekday between each symbol's first and last current bar."""
-    return price_ops.business_day_spine(_current_bars(load_table(spark, tables_dir, "price_bars")))
+    return price_ops.business_day_spine(load_table(spark, tables_dir, "price_bars"))
 
 
 def price_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,6 +162,28 @@ def bond_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _bond_plan(spark, tables_dir).coupons
 
 
+def _all_notice_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches of both crawlers; the latest fetch of a URL in either counts."""
+    return load_table(spark, tables_dir, "page_snapshots").unionByName(load_table(spark, tables_dir, "page_recrawls"))
+
+
+def _export_debt(spark: SparkSession, tables_dir: str, name: str, is_sukuk: bool) -> DataFrame:
+    plan = BondPlan(
+        load_table(spark, tables_dir, "disclosure_feed"), _all_notice_pages(spark, tables_dir), DEFAULT_AS_OF, issue_only=False, is_sukuk=is_sukuk
+    )
+    return export_bond_tables(plan, f"{output_root(spark)}/{name}", DEFAULT_AS_OF).drop("run_date")
+
+
+def sukuk_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security master of interest-free debt notices; their coupons and rejects are written beside it."""
+    return _export_debt(spark, tables_dir, "sukuk", is_sukuk=True)
+
+
+def all_debt_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security master of all interest-bearing debt notices, payments and redemptions included; coupons and rejects are written beside it."""
+    return _export_debt(spark, tables_dir, "all_debt", is_sukuk=False)
+
+
 def bond_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected notices that give no records, with one reason each."""
     return _bond_plan(spark, tables_dir).rejects
@@ -428,16 +459,22 @@ def ipo_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ipo_plan(spark, tables_dir).rejects
 
 
+def _folder_key(tables_dir: str) -> str:
+    """Name for what is kept between runs over one folder of tables."""
+    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def ipo_registry_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the registry stream over the landed snapshots; return the latest version."""
-    root = f"{output_root(spark)}/ipo_registry_stream"
+    root = f"{output_root(spark)}/ipo_registry_stream/{_folder_key(tables_dir)}"
+    landing, only = registry_stream.landing_of(spark, f"{tables_dir.rstrip('/')}/page_snapshots.parquet")
     query = registry_stream.ipo_registry_stream(
         spark,
-        tables_dir,
+        landing,
         f"{root}/store",
         f"{root}/checkpoint",
         initial_entries=load_table(spark, tables_dir, "ipo_store"),
-        path_glob="page_snapshots.parquet",
+        path_glob=only,
     )
     query.awaitTermination()
     return read_registry_store(spark, f"{root}/store")
@@ -459,19 +496,12 @@ def eod_price_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rejects table across the three jobs, written and read back."""
     path = f"{output_root(spark)}/rejected_records"
-    write_rejects(all_rejects(spark, tables_dir), path, DEFAULT_AS_OF)
-    return read_run(spark, path, DEFAULT_AS_OF, ("pipeline", "record_key", "reason"))
-
-
-def all_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejects of the bond, price and offering jobs together."""
-    return (
-        _bond_plan(spark, tables_dir)
-        .rejects.unionByName(_price_plan(spark, tables_dir).rejects)
-        .unionByName(_ipo_plan(spark, tables_dir).rejects)
-    )
+    plans = {"bonds": _bond_plan(spark, tables_dir), "prices": _price_plan(spark, tables_dir), "ipos": _ipo_plan(spark, tables_dir)}
+    for pipeline, plan in plans.items():
+        write_rejects(plan.rejects, path, DEFAULT_AS_OF, pipeline)
+    return read_rejects(spark, path, DEFAULT_AS_OF)
 
 
 def market_data_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily run of all three jobs; one row per written output with its row count."""
-    return daily.market_data_run(spark, tables_dir, f"{output_root(spark)}/market_data_run", DEFAULT_AS_OF)
+    return daily.market_data_run(spark, tables_dir, f"{output_root(spark)}/market_data_run/{_folder_key(tables_dir)}", DEFAULT_AS_OF)

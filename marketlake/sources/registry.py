@@ -69,9 +69,14 @@ def read_ipo_registry(entries: DataFrame) -> DataFrame:
     )
 
 
+def _inside(json):
+    """A JSON array or object without its brackets."""
+    return F.substring(json, F.lit(2), F.length(json) - 2)
+
+
 def _json_scalar(c):
     """A JSON literal for one string value (``null`` for NULL)."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    return _inside(F.to_json(F.array(c)))
 
 
 def registry_entries(registry: DataFrame) -> DataFrame:
@@ -83,8 +88,8 @@ def registry_entries(registry: DataFrame) -> DataFrame:
     """
     known = F.to_json(F.struct(*[F.col(c).alias(label) for c, label in REGISTRY_LABELS]))
     extra = F.to_json(F.coalesce(F.col("extra"), F.create_map().cast("map<string,string>")))
-    known_body = F.regexp_extract(known, r"^\{(.*)\}$", 1)
-    extra_body = F.regexp_extract(extra, r"^\{(.*)\}$", 1)
+    known_body = _inside(known)
+    extra_body = _inside(extra)
     body = F.concat_ws(",", F.when(known_body != "", known_body), F.when(extra_body != "", extra_body))
     entry = F.concat(
         F.lit("{"), _json_scalar(F.col("code")), F.lit(": [{"), body, F.lit("}, "), _json_scalar(F.col("url")), F.lit("]}")

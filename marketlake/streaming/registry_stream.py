@@ -29,6 +29,19 @@ PAGE_SNAPSHOT_SCHEMA = T.StructType(
 )
 
 
+def landing_of(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """(folder, file name filter) to stream a table from.
+
+    A table stored as a folder of part files is streamed itself. Spark streams
+    folders only, so a table of one file is read through the folder it is in.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table, None
+    return path.getParent().toString(), path.getName()
+
+
 def ipo_registry_stream(
     spark: SparkSession,
     pages_path: str,

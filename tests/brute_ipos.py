@@ -88,11 +88,9 @@ def run(tables_dir: str):
             rejects.setdefault(link, "MISSING_TITLE")
         if link not in company:
             continue
-        info = {}
-        for pos, label, value in company[link]:
-            if pos is None or "arac" in label.lower():
-                continue
-            info[label[:-2]] = value
+        table = pd.DataFrame(company[link], columns=["pos", "label", "value"]).dropna(subset=["pos"])
+        table = table[~table["label"].astype(str).str.contains("arac", case=False)]
+        info = table.set_index(table["label"].astype(str).str.slice(stop=-2))["value"].groupby(level=0).last().to_dict()
         row = as_row(info.get("Bist Kodu", "Unknown"), info, link)
         row["issuer"] = issuer
         price = info.get("Halka Arz Fiyatı/Aralığı")

@@ -9,12 +9,16 @@ import tempfile
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marketlake.operators.ipos import REGISTRY_COLUMNS
 from marketlake.plans.exports import export_eod_prices
 from marketlake.plans.ipos import IpoPlan
 from marketlake.plans.prices import PricePlan
-from marketlake.sources.registry import read_ipo_registry, read_registry_store, store_versions, write_ipo_registry
+from marketlake.queries import ipo_registry_stream as ipo_registry_stream_job
+from marketlake.sources.registry import REGISTRY_SCHEMA, read_ipo_registry, read_registry_store, store_versions, write_ipo_registry
+from marketlake.sources.sinks import read_rejects
 from marketlake.sources.tables import load_table
 from marketlake.streaming.registry_stream import ipo_registry_stream
 from tests.compare import assert_same_rows, spark_rows
@@ -30,17 +34,17 @@ def test_registry_round_trip_keeps_awkward_values(spark):
     entries = [
         # made-up registry entries for the test: a newline inside a value, Turkish letters,
         # no first-trading date, a bare NaN price and a label without a column of its own
-        '{"ABCDE": [{"Halka Arz Tarihi": "25-26 Temmuz 2024\\n 10:30-13:00", "Halka Arz Fiyatı/Aralığı": 14.0, '
-        '"Pay": 37500000, "Bist Kodu": "ABCDE", "İhraççı": "Dış Ticaret A.Ş.", "Ek Pay": "Yok"}, "https://ipo.example/a/"]}',
+        '{"ABCDE": [{"Halka Arz Tarihi": "3 Mart 2021\\n(tek gün)", "Halka Arz Fiyatı/Aralığı": 8.25, '
+        '"Pay": 1234567, "Bist Kodu": "ABCDE", "İhraççı": "Örnek Çiçekçilik", "Ek Pay": "Yok"}, "https://ipo.example/a/"]}',
         '{"FGHIJ": [{"Halka Arz Fiyatı/Aralığı": NaN, "Pay": 1.0E7, "Bist İlk İşlem Tarihi": "Hazırlanıyor...", '
         '"Pazar": "Ana \\"Pazar\\""}, "https://ipo.example/f/"]}',
     ]
     rows = read_ipo_registry(spark.createDataFrame([(e,) for e in entries], "entry_json string"))
     got = {r.code: r for r in rows.collect()}
-    assert got["ABCDE"].offer_dates == "25-26 Temmuz 2024\n 10:30-13:00"
-    assert got["ABCDE"].issuer == "Dış Ticaret A.Ş." and got["ABCDE"].listing_date is None
-    assert got["ABCDE"].extra == {"Ek Pay": "Yok"} and got["ABCDE"].shares == 37500000
-    assert got["FGHIJ"].offer_price is None and got["FGHIJ"].shares is None and got["FGHIJ"].market == 'Ana "Pazar"'
+    assert got["ABCDE"].offer_dates == "3 Mart 2021\n(tek gün)"
+    assert got["ABCDE"].issuer == "Örnek Çiçekçilik" and got["ABCDE"].listing_date is None
+    assert got["ABCDE"].extra == {"Ek Pay": "Yok"} and got["ABCDE"].shares == 1234567
+    assert got["FGHIJ"].offer_price is None and got["FGHIJ"].shares == 10_000_000 and got["FGHIJ"].market == 'Ana "Pazar"'
     store = os.path.join(_fresh_dir(), "store")
     assert write_ipo_registry(rows, store) == 1
     assert write_ipo_registry(rows, store) == 2
@@ -84,6 +88,46 @@ def test_csv_export_reads_back_typed_rows(spark):
     ]
 
 
+def test_rerun_without_rows_leaves_nothing_and_first_empty_day_is_readable(spark):
+    day = dt.date(2024, 8, 1)
+    bars = spark.createDataFrame(
+        [("ABC.IS", dt.date(2024, 7, 8), 1.5, 2.0, 1.0, 1.25, 1.0, 3, T0)],
+        "symbol string, bar_date date, open double, high double, low double, close double, adj_close double, volume bigint, fetched_at timestamp",
+    )
+    schema = "request_id bigint, ticker string, start_date string, end_date string"
+    hol = spark.createDataFrame([], "holiday_date date")
+    found = spark.createDataFrame([(1, "abc", "01.07.2024", "01.08.2024"), (2, "zzz", "01.07.2024", "01.08.2024")], schema)
+    none = spark.createDataFrame([], schema)
+    out = _fresh_dir()
+    assert export_eod_prices(PricePlan(none, bars, hol, day), out, day).count() == 0
+    assert export_eod_prices(PricePlan(found, bars, hol, day), out, day).count() == 1
+    assert [r.record_key for r in read_rejects(spark, f"{out}/rejects", day).collect()] == ["2"]
+    again = export_eod_prices(PricePlan(none, bars, hol, day), out, day)
+    assert again.count() == 0 and again.columns[-2:] == ["asset_class", "run_date"]
+    assert read_rejects(spark, f"{out}/rejects", day).count() == 0
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]), min_size=1), min_size=1, max_size=20))
+def test_registry_keeps_any_text(spark, texts):
+    # made-up registry rows: whatever text stands in a value comes back
+    rows = [(f"C{n}", None, 1.5, None, 7, text + "\u2028\u0085", None, text, {text: text}, "u") for n, text in enumerate(texts)]
+    store = os.path.join(_fresh_dir(), "store")
+    write_ipo_registry(spark.createDataFrame(rows, REGISTRY_SCHEMA), store)
+    found = {row.code: row for row in read_registry_store(spark, store).collect()}
+    assert [tuple(found[row[0]]) for row in rows] == rows
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf001):
+    pages = load_table(spark, sf001, "page_snapshots")
+    folder = _fresh_dir()
+    pages.repartition(3).write.parquet(f"{folder}/page_snapshots.parquet")
+    load_table(spark, sf001, "ipo_store").write.parquet(f"{folder}/ipo_store.parquet")
+    streamed = ipo_registry_stream_job(spark, folder)
+    assert streamed.count() > 0
+    assert_same_rows(spark_rows(streamed), spark_rows(ipo_registry_stream_job(spark, sf001)))
+
+
 def _land(landing: str, name: str, pages: pd.DataFrame) -> None:
     pages.astype({"status": "Int32"}).to_parquet(os.path.join(landing, name), index=False)
 

@@ -18,13 +18,13 @@ def _plan(df) -> str:
 
 
 def test_price_job_stays_in_the_jvm(spark, sf001):
-    plan = _plan(q.eod_prices(spark, sf001))
+    plan = _plan(q.eod_projection(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_unused_columns_are_pruned_at_the_scan(spark, sf001):
-    plan = _plan(q.eod_prices(spark, sf001))
+    plan = _plan(q.eod_projection(spark, sf001))
     assert "ReadSchema: struct<holiday_date:date>" in plan
     feed_plan = _plan(q.filter_new_issues(spark, sf001))
     assert "publishDate" not in feed_plan.split("ReadSchema:")[1].split("\n")[0]
@@ -41,11 +41,15 @@ def test_registry_job_has_no_cross_join(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_price_job_shuffles_the_landed_bars_once(spark, sf001):
-    plan = _plan(q.eod_prices(spark, sf001))
-    bar_exchanges = re.findall(r"Exchange hashpartitioning\(symbol#\d+, bar_date#\d+", plan)
+def test_price_job_cuts_the_landed_bars_before_their_one_shuffle(spark, sf001):
+    rows = q.eod_projection(spark, sf001)
+    rows.collect()
+    final = _plan(rows).split("== Initial Plan ==")[0]
+    bar_exchanges = re.findall(r"Exchange hashpartitioning\(symbol#\d+, bar_date#\d+", final)
     assert len(bar_exchanges) == 1
-    assert plan.count("price_bars.parquet") == 2
+    # The tree lists inputs below what reads them.
+    assert "LeftSemi" in final[final.index(bar_exchanges[0]) :]
+    assert final.count("price_bars.parquet") == 2
 
 
 def test_bond_job_deduplicates_the_feed_once(spark, sf001):
