@@ -7,6 +7,10 @@ suffixes of the stretches around its own anchors (:mod:`suffix_array`). A first
 pass over the anchors alone leaves out those that occur once, and with them
 almost all text that is not repeated. Equal stretches are sorted once and count
 with the number of their places.
+
+A phrase that many documents hold, each with other text around it, is an anchor
+with more stretches than one task can sort. Their windows are dealt by hashes of
+all their bytes instead, which spreads them whatever they have in common.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from marketlake.llm.shared_keys import REPEATED, contains, document_slices, found_values, group_starts, shared_keys
-from marketlake.llm.stages import stored
+from marketlake.llm.stages import lookup, stored
 from marketlake.llm.suffix_array import repeated_windows
 from marketlake.llm.texts import scramble
 
@@ -35,6 +39,9 @@ _MIX = [np.uint64(odd) for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165
 _STEP = 1 << 19
 _SORT_BYTES = 2 << 20
 
+# Windows of crowded anchors are equal if both of their hashes are, one for each of these numbers.
+_HASH_SEEDS = (np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93))
+
 
 def _words_at(data: bytes) -> np.ndarray:
     """The eight bytes from every position on as one number."""
@@ -121,7 +128,12 @@ def _stretches(width: int):
 def _repeats_among(texts: list[bytes], places: list[np.ndarray], width: int) -> pd.DataFrame:
     """Repeated byte ranges of each document, from distinct stretches and their places."""
     counts = np.array([len(at) for at in places], np.int64)
-    marked = np.flatnonzero(repeated_windows(texts, counts, width))
+    return _ranges_of(np.flatnonzero(repeated_windows(texts, counts, width)), texts, places, width)
+
+
+def _ranges_of(marked: np.ndarray, texts: list[bytes], places: list[np.ndarray], width: int) -> pd.DataFrame:
+    """Byte ranges of each document that the windows at the marked starts in the joined stretches cover."""
+    counts = np.array([len(at) for at in places], np.int64)
     first = np.flatnonzero(np.r_[True, np.diff(marked) != 1]) if len(marked) else marked
     last = np.r_[first[1:], len(marked)] - 1 if len(marked) else marked
     lengths = np.array([len(text) for text in texts], np.int64)
@@ -165,6 +177,62 @@ def _sort_suffixes(width: int):
     return sort
 
 
+def _open_windows(rows: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """(start, next hash) of the windows whose hashes are repeated as far as ``rows`` tells, in the joined stretches.
+
+    ``rows`` has text and, for every hash that was compared, its repeated values
+    as found_0 and so on. After the last hash there is no next one.
+    """
+    texts = list(rows["text"])
+    joined = b"".join(texts)
+    lengths = np.array([len(text) for text in texts], np.int64)
+    end_of = np.repeat(np.cumsum(lengths), lengths)
+    compared = [np.unique(np.concatenate([found_values(found) for found in rows[name]])) for name in rows if name.startswith("found_")]
+    for first in range(0, max(0, len(joined) - width + 1), _STEP):
+        words = _words_at(joined[first : first + _STEP + width - 1])
+        count = len(words) - width + 8
+        starts = first + np.arange(count)
+        open_, hashes = starts + width <= end_of[starts], None
+        for number, seed in enumerate(_HASH_SEEDS[: len(compared) + 1]):
+            mixed, hashes = scramble(words ^ seed), np.zeros(count, np.uint64)
+            for offset in (*range(0, width - 8, 8), width - 8):
+                hashes = hashes * _MIX[0] + mixed[offset : offset + count]
+            hashes = scramble(hashes)
+            if number < len(compared):
+                open_ &= contains(compared[number], hashes)
+        yield starts[open_], hashes[open_] if len(compared) < len(_HASH_SEEDS) else None
+
+
+def _next_hashes(width: int):
+    def keys_of(rows: pd.DataFrame):
+        ends = np.cumsum([len(text) for text in rows["text"]])
+        # A stretch with several places holds each of its windows more than once.
+        times = np.where(rows["places"].map(len) > 16, 2, 1)
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for starts, hashes in _open_windows(rows, width):
+            owner = np.searchsorted(ends, starts, side="right")
+            keys.append(np.repeat(hashes, times[owner]))
+            owners.append(np.repeat(owner, times[owner]))
+        return np.concatenate(keys), np.concatenate(owners), None
+
+    return keys_of
+
+
+def _compare_by_hash(stretches: DataFrame, width: int) -> DataFrame:
+    """Repeated byte ranges of each document, from stored stretches with any number of them around one anchor."""
+    rows = stretches.select(F.col("number").alias("doc_id"), F.col("stretch").alias("text"), "places")
+    for number in range(len(_HASH_SEEDS)):
+        repeated = stored(shared_keys(rows, _next_hashes(width), REPEATED, exact=True))
+        rows = rows.join(repeated.withColumnRenamed("found", f"found_{number}"), "doc_id")
+
+    def find(batches):
+        for part in document_slices(batches):
+            marked = np.concatenate([np.zeros(0, np.int64), *(starts for starts, _ in _open_windows(part, width))])
+            yield _ranges_of(marked, list(part["text"]), [np.frombuffer(at, np.int64).reshape(-1, 2) for at in part["places"]], width)
+
+    return rows.mapInPandas(find, "doc_id long, ranges binary")
+
+
 _CUT_TYPE = StructType([*(StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
 
 
@@ -181,7 +249,13 @@ def _without(text: bytes, found, whole_characters: bool) -> tuple[int, int, int,
     return len(text), int(gone.sum()), int(np.count_nonzero(gone & ~np.r_[False, gone[:-1]])), data[~gone].tobytes()
 
 
-def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
+def crowded_anchors(stretches: DataFrame, limit: int) -> DataFrame:
+    """Anchors whose distinct stretches have more than ``limit`` bytes together."""
+    distinct = stretches.select("anchor", F.octet_length("stretch").alias("size"), F.xxhash64("stretch").alias("hash")).distinct()
+    return distinct.groupBy("anchor").agg(F.sum("size").alias("size")).filter(F.col("size") > limit).select("anchor")
+
+
+def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_characters: bool = False, sort_bytes: int = _SORT_BYTES) -> DataFrame:
     """``docs`` with n_bytes, n_removed, n_spans (maximal removed runs) and kept (binary).
 
     Every byte of a text is removed that a repeated string of ``width`` bytes
@@ -189,7 +263,8 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
     document or another; all its places are removed. Texts are taken as UTF-8
     bytes and repeats are judged on the input, not on what is left. ``width`` is
     64 at least. With ``whole_characters`` a character goes if one of its bytes
-    does, so that the rest is valid text.
+    does, so that the rest is valid text. Stretches around one anchor are sorted
+    together up to ``sort_bytes``, which does not change the result.
 
     All rows and other columns are kept; columns of the result names are
     replaced. A null text is empty, a row without doc_id is left whole and
@@ -200,11 +275,18 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", text.alias("text"))
     anchors = stored(shared_keys(texts, _anchor_keys(width), REPEATED, exact=True))
-    stretches = texts.join(anchors, "doc_id").mapInPandas(_stretches(width), "anchor long, stretch binary, places binary")
+    cut_out = texts.join(anchors, "doc_id").mapInPandas(_stretches(width), "anchor long, stretch binary, places binary")
+    stretches = stored(cut_out.withColumn("number", F.monotonically_increasing_id()))
+    crowded = stored(crowded_anchors(stretches, sort_bytes))
+    sorted_, compared = stretches, None
+    if not crowded.isEmpty():
+        sorted_ = stretches.join(lookup(crowded), "anchor", "left_anti")
+        compared = _compare_by_hash(stretches.join(lookup(crowded), "anchor", "left_semi"), width)
     found = (
-        stretches.repartition(ranges, "anchor").sortWithinPartitions("anchor")
+        sorted_.select("anchor", "stretch", "places").repartition(ranges, "anchor").sortWithinPartitions("anchor")
         .mapInPandas(_sort_suffixes(width), "doc_id long, ranges binary")
     )
+    found = found if compared is None else found.union(compared)
     repeats = stored(found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("ranges").alias("_ranges")))
 
     @F.pandas_udf(_CUT_TYPE)

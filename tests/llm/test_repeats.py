@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.block_dedup import remove_repeats
 from marketlake.llm.components import connected_components
-from marketlake.llm.passage_dedup import remove_passages
+from marketlake.llm.passage_dedup import crowded_anchors, remove_passages
 from marketlake.llm.shingle_join import join_similar
 from marketlake.llm.suffix_array import repeated_windows, sorted_windows
 
@@ -54,9 +54,14 @@ def test_words_of_earlier_documents_are_removed(spark, width):
     assert any(removed for _, removed, _ in expected.values())
 
 
-def test_repeated_passages_are_removed_everywhere(spark):
+@pytest.mark.parametrize("sort_bytes", [1000, 2 << 20])
+def test_repeated_passages_are_removed_everywhere(spark, sort_bytes):
     width, rows = 64, made_up_texts(5)
     rows.append((999, "z" * 200, "kept", None))  # repeats itself
+    # One phrase with other text around it in every document.
+    draw = random.Random(8)
+    other = lambda: "".join(draw.choice("abcdefgh") for _ in range(90))
+    rows += [(2000 + number, other() + " a phrase of some forty bytes that all hold " + other(), "kept", None) for number in range(40)]
     data = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     count = Counter(text[start : start + width] for text in data.values() for start in range(len(text) - width + 1))
     expected = {}
@@ -66,7 +71,7 @@ def test_repeated_passages_are_removed_everywhere(spark):
             if count[text[start : start + width]] > 1:
                 gone[start : start + width] = True
         expected[doc_id] = (len(text), int(gone.sum()), int((gone[1:] < gone[:-1]).sum()), bytes(b for b, g in zip(text, gone) if not g))
-    found = remove_passages(spark.createDataFrame(rows, SCHEMA), width)
+    found = remove_passages(spark.createDataFrame(rows, SCHEMA), width, sort_bytes=sort_bytes)
     assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in found.collect()} == expected
     assert found.filter("size = 'kept'").count() == len(rows)
     assert any(removed for _, removed, _, _ in expected.values())
@@ -74,6 +79,11 @@ def test_repeated_passages_are_removed_everywhere(spark):
     assert all(bytes(row.kept).decode() is not None for row in whole.collect())
 
 
+def test_anchors_with_many_stretches_are_crowded(spark):
+    rows = [(1, b"a" * 80), (1, b"b" * 80), (2, b"c" * 100), (2, b"c" * 100), (3, b"d" * 100)]
+    assert [row.anchor for row in crowded_anchors(spark.createDataFrame(rows, "anchor long, stretch binary"), 120).collect()] == [1]
+
+
 @pytest.mark.parametrize("entries", [40, 500_000])
 def test_linked_documents_form_components(spark, entries):
     rows = made_up_texts(9) + [(1000 + number, "copy of a text with some more words", None, None) for number in range(20)]
