@@ -74,14 +74,17 @@ def mix_sources(
     ``quality`` is a positive weight per document, by default from its text.
     In the last, fractional epoch documents are taken whole up to the one in
     which the budget ends; of that one only the words that still fit are taken.
-    Keys depend on doc_id, source and size only, so reruns agree and repeated
-    rows share one fate. A null source is a source of its own, last in order; a null text has
+    Keys depend on doc_id, source and size only, and on the text of rows without
+    doc_id, so reruns agree and repeated rows share one fate: if the budget ends
+    among them, each gets the same number of words, and less than one word per
+    row is left over. A null source is a source of its own, last in order; a null text has
     size 0. Columns of the same names are replaced.
 
     No source is gathered in one task: its keys are counted in ranges, and only
     the range in which the budget ends is sorted.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "size"), 11) + 1) / float(1 << 53)
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))  # null, and without effect on the hash, for all others
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "size", unnamed), 11) + 1) / float(1 << 53)
     sized = docs.withColumn("size", word_count(F.col("text")))
     keyed = sized.withColumn("_key", -F.log(uniform) / (text_weight(F.col("text")) if quality is None else quality))
     slim = stored(
@@ -103,16 +106,18 @@ def mix_sources(
         .filter((F.col("_end") > F.col("_rest")) & (F.col("_end") - F.col("_size") <= F.col("_rest")) & (F.col("_size") > 0))
         .select("_source", F.col("_range").alias("_last"), (F.col("_end") - F.col("_size")).alias("_begin"), "_rest")
     )
-    in_order = Window.partitionBy("source").orderBy("_key", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("source").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_keys = (
         slim.join(last_range, same_source & (F.col("_range") == F.col("_last")))
-        .withColumn("_end", F.col("_begin") + F.sum("size").over(in_order))
+        .groupBy("source", "_source", "_key", "_begin", "_rest")
+        .agg(F.sum("size").alias("_size"), F.count("*").alias("_rows"))
+        .withColumn("_end", F.col("_begin") + F.sum("_size").over(in_order))
         .filter(F.col("_end") > F.col("_rest"))
         .groupBy(F.col("_source").alias("_of"))
-        .agg(F.min(F.struct("_key", F.floor(F.col("_rest") - F.col("_end") + F.col("size")).alias("words"))).alias("_cut"))
+        .agg(F.min(F.struct("_key", F.floor((F.col("_rest") - F.col("_end") + F.col("_size")) / F.col("_rows")).alias("words"))).alias("_cut"))
     )
     plan = stored(budgets.join(last_keys, F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of"))
-    once_more = F.when(F.col("_key") < F.col("_cut._key"), F.col("size")).when(F.col("_key") == F.col("_cut._key"), F.col("_cut.words")).otherwise(0)
+    once_more = F.when(F.col("_key") < F.col("_cut._key"), F.col("size")).when(F.col("_key") == F.col("_cut._key"), F.least("size", F.col("_cut.words"))).otherwise(0)
     added = ("source_size", "target", "taken")
     return (
         keyed.drop(*added)

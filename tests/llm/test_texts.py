@@ -76,6 +76,15 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, source string, text string")).count() == 0
 
 
+def test_mix_shares_the_last_words_among_repeated_rows(spark):
+    # Two sources of equal size and weights 5 and 2: the second is taken for 4/7 of its words.
+    docs = [(n, "a", "w " * 10) for n in range(12)] + [(7, "b", "w " * 10)] * 6 + [(None, "b", "w " * 10)] * 6
+    rows = mix_sources(spark.createDataFrame(docs, "doc_id long, source string, text string")).filter("source = 'b'").collect()
+    assert all(0 <= row.taken <= 10 for row in rows)
+    assert len({(row.doc_id, row.taken) for row in rows}) == 2
+    assert 0 <= rows[0].target - sum(row.taken for row in rows) < 6
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     draw = random.Random(4)
     clean = lambda: " ".join(draw.choice(["river", "stone", "walks", "under", "the"]) for _ in range(80)) + "."
