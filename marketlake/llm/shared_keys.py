@@ -32,6 +32,9 @@ FLAGGED = "flagged"  # all of them, if one has flagged the key
 LATER = "later"  # all but the one with the smallest id
 REPEATED = "repeated"  # all of them, and also a document that holds the key twice
 
+# Bits of the keys that ``SHARED`` compares: a reported key is doubled and stays below the mark.
+_SHARED_BITS = 62
+
 # Marks, among the reported values, the number of distinct keys of a document.
 COUNT_MARK = np.uint64(1 << 63)
 
@@ -122,7 +125,7 @@ def shared_keys(
     are one document), ``column`` (binary, not null), by whose length slices are
     cut, and what else ``keys_of`` reads. Unless ``exact``, only the first
     :func:`key_bits` bits of the keys are compared and reported, which suits a
-    filter. With ``firsts`` the smallest ids that share a key with the document
+    filter; ``SHARED``, whose keys are counted, always takes 62 bits. With ``firsts`` the smallest ids that share a key with the document
     are reported instead of the keys.
 
     For ``SHARED``, a reported key is doubled, plus 1 if more than ``few``
@@ -131,7 +134,7 @@ def shared_keys(
     """
     groups_of_docs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = RANGES_PER_PARTITION * groups_of_docs
-    bits = 64 if exact else key_bits(docs)
+    bits = _SHARED_BITS if rule == SHARED else 64 if exact else key_bits(docs)
     bounds = np.array([-(-(number << bits) // ranges) for number in range(ranges)], np.uint64)
 
     def replies(docs: np.ndarray, values: np.ndarray) -> pd.DataFrame:
@@ -152,8 +155,7 @@ def shared_keys(
         for rows in document_slices(batches, column):
             ids, place = np.unique(rows["doc_id"].to_numpy(np.int64), return_inverse=True)
             keys, owners, flags = keys_of(rows)
-            if exact is False:
-                keys = keys >> np.uint64(64 - bits)
+            keys = keys >> np.uint64(64 - bits)
             flags = np.zeros(len(keys), bool) if flags is None else flags
             groups = _Groups(keys, place[owners], flags, few)
             if rule == SHARED:

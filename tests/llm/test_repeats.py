@@ -103,6 +103,12 @@ def test_linked_documents_form_components(spark, entries):
     assert len(set(component.values())) < len(component) - 20
 
 
+def test_shingles_of_a_very_long_text_are_all_counted(spark):
+    words = 1_000_000
+    docs = spark.createDataFrame([(1,)], "doc_id long").withColumn("text", F.expr(f"array_join(sequence(1, {words}), ' ')"))
+    assert join_similar(docs).first().n_shingles == words - 3
+
+
 def test_rows_without_id_and_empty_tables(spark):
     rows = [(None, "word " * 200, None, None), (None, "word " * 200, None, None), (1, "word " * 200, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
