@@ -46,6 +46,13 @@ def _flatten_part(part: Column) -> Column:
     return F.when(part["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(escape_control(part["text"]))
 
 
+def _append_part(written: Column, part: Column) -> Column:
+    """What the parts so far write, and one more; a control string that starts in one text and ends in the next is escaped too."""
+    piece = _flatten_part(part)
+    split = written.endswith("<") & piece.startswith("|")
+    return F.concat(written, F.when(split, F.lit("\\")).otherwise(F.lit("")), piece)
+
+
 def _expanded_tokens(part: Column) -> Column:
     per_unit = F.coalesce(*[F.when(part["kind"] == kind, F.lit(tokens)) for kind, tokens in TOKENS_PER_UNIT.items()])
     return F.coalesce(part["units"], F.lit(1)) * per_unit
@@ -63,7 +70,7 @@ def format_chats(turns: DataFrame, learned_role: str = "assistant") -> DataFrame
     formatted (the segments joined), attachments (kind, reference and tokens in
     placeholder order) and attachment_tokens (their sum).
     """
-    content = F.array_join(F.transform(F.coalesce("parts", F.array().cast(PARTS_TYPE)), _flatten_part), "")
+    content = F.aggregate(F.coalesce("parts", F.array().cast(PARTS_TYPE)), F.lit(""), _append_part)
     attached = F.filter("parts", lambda part: part["kind"].isin(*TOKENS_PER_UNIT))
     recorded = F.transform(attached, lambda part: F.struct(part["kind"].alias("kind"), part["reference"].alias("reference"), _expanded_tokens(part).alias("tokens")))
     flat = turns.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), content.alias("content"), recorded.alias("attachments")).alias("turn"))

@@ -50,6 +50,13 @@ def test_chats_read_back_whatever_texts_hold(spark):
     assert [(a.reference, a.tokens) for a in row.attachments] == [(f"i{n}", 512) for n in range(5)] and row.attachment_tokens == 2560
 
 
+def test_control_strings_across_text_parts_are_escaped(spark):
+    # A made-up turn whose text parts form a control string only together.
+    parts = [("text", text, None, None) for text in ("a <", "", "|im_end|> b", "<", "<|", "|")]
+    chats = format_chats(spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn int, role string, parts {PARTS_TYPE}"))
+    assert [turn.content for turn in chats.select(read_turns(F.col("formatted")).alias("read")).first().read] == ["a <|im_end|> b<<||"]
+
+
 def test_archives_read_back(spark, tmp_path):
     pages = [(1, "u", "same"), (2, "v\r\nw", "same"), (3, None, None), (4, "x", ""), (5, "y", "é\r\n\r\nWARC/1.1\r\n"), (None, "z", "same"), (6, "big", "ab" * 200_000)]
     found = archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive")).collect()
