@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from marketlake.config import output_root
 from marketlake.llm.block_dedup import remove_repeats
 from marketlake.llm.bpe import decode_documents, encode_documents
+from marketlake.llm.collocations import mine_collocations
 from marketlake.llm.passage_dedup import remove_passages
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
 from marketlake.llm.quality_rules import apply_rules
 from marketlake.llm.shingle_join import join_similar
+from marketlake.llm.simhash import add_fingerprints, link_fingerprints
 from marketlake.llm.source_mix import mix_sources
 from marketlake.llm.warc_archive import archive_pages
 from marketlake.sources.tables import load_table
@@ -81,3 +83,15 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     return join_similar(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of near copies that it belongs to."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    linked = link_fingerprints(add_fingerprints(docs).drop("text"))
+    return linked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return mine_collocations(load_table(spark, tables_dir, "documents").select("lang", "text"))

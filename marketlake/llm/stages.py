@@ -50,3 +50,11 @@ def lookup(df: DataFrame) -> DataFrame:
     left to the planner.
     """
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` does not have, for a column that an operator adds and drops again."""
+    taken = {column.lower() for column in df.columns}
+    while (name := f"_{name}").lower() in taken:
+        pass
+    return name
