@@ -37,6 +37,9 @@ _TURN_BYTES = 16
 # Ids of equal conversations that are joined to one piece of text.
 PIECE_IDS = 50_000
 
+# Bytes of turns and number of ids that a table of pieces holds, about.
+_TABLE_SIZE = 1 << 20
+
 # Free places at which siblings are tried before they go to the end of the arrays, and places that are looked at for them.
 _TRIES = 16
 _WINDOW = 1024
@@ -61,20 +64,28 @@ def _join_ids(most: int):
     """Pieces of the ids of equal conversations, which come sorted by path and id."""
 
     def join(batches):
-        path, sizes, ids = None, None, []
+        path, sizes, ids, pieces, size = None, None, [], [], 0
+
+        def table() -> pd.DataFrame:
+            return pd.DataFrame(pieces, columns=["path", "sizes", "first", "members", "ids"])
 
-        def piece() -> pd.DataFrame:
-            return pd.DataFrame({"path": [path], "sizes": [sizes], "first": [ids[0]], "members": [len(ids)], "ids": [",".join(map(str, ids)).encode()]})
+        def piece() -> tuple:
+            return path, sizes, ids[0], len(ids), ",".join(map(str, ids)).encode()
 
         for batch in batches:
             for conv_id, next_path, next_sizes in zip(batch["conv_id"], batch["path"], batch["sizes"]):
                 if ids and (next_path != path or len(ids) == most):
-                    yield piece()
+                    pieces.append(piece())
+                    size += len(path) + len(ids)
                     ids = []
+                    if size >= _TABLE_SIZE:
+                        yield table()
+                        pieces, size = [], 0
                 path, sizes = next_path, next_sizes
                 ids.append(conv_id)
         if ids:
-            yield piece()
+            pieces.append(piece())
+        yield table()
 
     return join
 
