@@ -111,9 +111,14 @@ def runs_of_words(lang: str, text: bytes, longest: int) -> tuple[np.ndarray, np.
     return np.concatenate(begin + none), np.concatenate(end + none), np.concatenate(prints + [np.zeros(0, np.uint64)]), len(starts)
 
 
+def _range_limits(bits: int, ranges: int) -> np.ndarray:
+    """The smallest fingerprint of each range."""
+    return np.array([-(-(number << bits) // ranges) for number in range(ranges)], np.uint64)
+
+
 def _counted(longest: int, bits: int, ranges: int):
     """For each slice and range of fingerprints the distinct ones, as distances, and their counts."""
-    limits = np.array([-(-(number << bits) // ranges) for number in range(ranges)], np.uint64)
+    limits = _range_limits(bits, ranges)
 
     def count(batches):
         for batch in batches:
@@ -161,8 +166,12 @@ def _frequent(least: int, cells: int):
     return answer
 
 
-def _phrases(longest: int, bits: int):
-    """Counts of the phrases of each slice whose fingerprints are frequent, and of all its words (phrase null)."""
+def _phrases(longest: int, bits: int, ranges: int):
+    """For each slice and range the phrases with frequent fingerprints, a line each, and their counts.
+
+    In range 0 an empty phrase counts all words of the slice.
+    """
+    limits = _range_limits(bits, ranges)
 
     def cut_out(batches):
         for batch in batches:
@@ -172,12 +181,34 @@ def _phrases(longest: int, bits: int):
                 in_order = sorted(answers if answers is not None else [], key=lambda row: row["place"])
                 often = np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(row["often"], np.uint8), count=row["size"]).astype(bool) for row in in_order)])
                 open_ = np.flatnonzero(often[key])
-                found = Counter(text[a:b] for a, b in zip(starts[open_].tolist(), ends[open_].tolist()))
-                yield pd.DataFrame({"lang": lang, "phrase": [None, *found], "times": [words, *found.values()]})
+                place = (np.searchsorted(limits, keys, side="right") - 1)[key[open_]]
+                order = np.argsort(place, kind="stable")
+                open_, place = open_[order], place[order]
+                rows = [(0, lang, b"", np.array([words], "<u4").tobytes())]
+                for part in np.split(np.arange(len(open_)), np.flatnonzero(np.diff(place)) + 1):
+                    found = Counter(text[a:b] for a, b in zip(starts[open_[part]].tolist(), ends[open_[part]].tolist()))
+                    if found:
+                        rows.append((place[part[0]], lang, b"\n".join(found), np.fromiter(found.values(), "<u4").tobytes()))
+                yield pd.DataFrame(rows, columns=["place", "lang", "phrases", "times"]).astype({"place": np.int32})
 
     return cut_out
 
 
+def _summed(least: int):
+    """Phrases that all slices together hold often enough, and the words of each language (phrase null)."""
+
+    def total(batches):
+        totals: Counter[tuple[str, bytes]] = Counter()
+        for batch in batches:
+            for lang, phrases, times in zip(batch["lang"], batch["phrases"], batch["times"]):
+                for phrase, count in zip(phrases.split(b"\n"), np.frombuffer(times, "<u4").tolist()):
+                    totals[lang, phrase] += count
+        rows = [(lang, phrase.decode() or None, count) for (lang, phrase), count in totals.items() if count >= least or not phrase]
+        yield pd.DataFrame(rows, columns=["lang", "phrase", "times"])
+
+    return total
+
+
 def count_phrases(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = LEAST_COUNT) -> DataFrame:
     """Phrases of up to ``longest`` words with at least ``least`` occurrences in their language: lang, phrase, words, times.
 
@@ -197,10 +228,9 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST_PHRASE, least: int = L
     counted = slices.mapInPandas(_counted(longest, bits, ranges), "place int, slice long, steps binary, counts binary")
     answers = counted.repartitionById(ranges, "place").mapInPandas(_frequent(least, -(-(1 << bits) // ranges) + 1), "slice long, place int, size long, often binary")
     of_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("place", "size", "often")).alias("answers"))
-    found = slices.join(of_slice, "slice", "left").select("lang", "text", "answers").mapInPandas(_phrases(longest, bits), "lang string, phrase binary, times long")
-    totals = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("times").alias("times"))
-    words = F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1
-    return totals.filter((F.col("times") >= least) | F.col("phrase").isNull()).select("lang", "phrase", words.alias("words"), "times")
+    found = slices.join(of_slice, "slice", "left").select("lang", "text", "answers").mapInPandas(_phrases(longest, bits, ranges), "place int, lang string, phrases binary, times binary")
+    totals = found.repartitionById(ranges, "place").mapInPandas(_summed(least), "lang string, phrase string, times long")
+    return totals.select("lang", "phrase", (F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1).alias("words"), "times")
 
 
 def score_cuts(counts: DataFrame) -> DataFrame:
