@@ -309,10 +309,17 @@ def notice_window(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", *aggs, marker, f"coalesce({_KEPT_ROW_SQL}, false) AS _kept")
 
 
-def notice_terms(windowed: DataFrame) -> DataFrame:
-    """The notice-level columns of ``notice_window``: one row per notice."""
-    return windowed.filter("_notice").select(
+def notice_rows(windowed: DataFrame) -> DataFrame:
+    """The rows of ``notice_window`` that outputs are made of, with their notice's values.
+
+    One row per notice (``_notice``), and its cash-flow rows without the footer (``_kept``).
+    """
+    return windowed.filter("_notice OR _kept").select(
         "disclosure_index",
+        "_notice",
+        "_kept",
+        "row_pos",
+        "cells",
         "issuer",
         "is_sukuk",
         F.col("notice_table_count").alias("table_count"),
@@ -339,25 +346,28 @@ def drop_footer_row(windowed: DataFrame) -> DataFrame:
 
 
 def evaluate_notices(
-    terms: DataFrame,
+    rows: DataFrame,
     hints: DataFrame,
     as_of: dt.date,
     schedule_tables: int = SCHEDULE_TABLE_COUNT,
 ) -> DataFrame:
-    """Every rule result and the reject reason of each attached notice.
+    """``notice_rows`` with every rule result and the reject reason of their notice.
 
-    ``terms`` is ``notice_terms`` (one row per notice); ``hints`` has
-    ``_hint_isin`` and ``hint``. One row per notice with: layout, frequency,
+    ``hints`` has ``_hint_isin`` and ``hint``. Added are layout, frequency,
     coupon, spread, basis, issue terms, instrument type, fallback rates and
-    ``reason`` (NULL when the notice gives records).
+    ``reason`` (NULL when the notice gives records). As cash-flow rows carry the
+    verdict of their notice, all outputs are filters on this one frame.
     """
-    base = terms.join(hints, F.col("isin") == F.col("_hint_isin"), "left")
     lay = layout(F.col("table_count"), schedule_tables)
     is_simple = lay == "simple"
     freq_simple = simple_frequency(F.col("frequency"))
     frequency = F.when(is_simple, freq_simple).otherwise(schedule_frequency(F.col("frequency")))
     count_int = _integer(F.col("coupon_count"))
     fallback = ~is_simple & ~F.coalesce(F.col("cash_bad"), F.lit(True)) & ~F.col("has_periodic")
+    # Only a notice that needs a hint looks for one. The others get keys of their own, so that they do not all
+    # meet in the task of one key, such as that of a missing ISIN.
+    key = F.when(fallback & F.col("isin").isNotNull(), F.col("isin")).otherwise(F.concat(F.lit("\0"), F.col("disclosure_index").cast("string")))
+    base = rows.withColumn("_hint_key", key).join(hints, F.col("_hint_key") == F.col("_hint_isin"), "left")
     hint = F.when(fallback, F.col("hint"))
     first_annual = F.when(fallback, hint).otherwise(parse_eu_number(F.col("first_annual_raw")))
     annual_present = F.col("annual_rate").isNotNull()
@@ -453,47 +463,44 @@ def security_master(notices: DataFrame) -> DataFrame:
     )
 
 
-def single_coupon_rows(notices: DataFrame) -> DataFrame:
-    """Single-coupon layout: ISIN, maturity and the annual coupon.
+def _is_single_coupon() -> Column:
+    """The notice row of a single-coupon layout, unless its coupon count is absent or 0."""
+    return F.col("_notice") & (F.col("layout") == "simple") & F.coalesce(F.col("coupon_count_n") != 0, F.lit(False))
 
-    No row when the coupon count is absent or 0.
-    """
-    rows = notices.filter(
-        (F.col("layout") == "simple") & F.col("coupon_count_n").isNotNull() & (F.col("coupon_count_n") != 0)
-    )
-    return rows.select(
-        "disclosure_index",
-        F.col("isin").alias("ISIN_CODE"),
-        F.col("maturity_date").alias("COUPON_DATE"),
-        F.col("coupon").alias("COUPON_RATE"),
-    )
+
+def _is_scheduled_coupon() -> Column:
+    """A cash-flow row of a schedule layout whose notice has a coupon count ('0' too)."""
+    return F.col("_kept") & (F.col("layout") == "schedule") & F.col("coupon_count").isNotNull()
 
 
-def scheduled_coupon_rows(notices: DataFrame, kept_rows: DataFrame) -> DataFrame:
-    """Schedule layout: one row per cash-flow row after the footer is dropped.
+def union_bond_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Coupon rows of both layouts from evaluated notice rows, repeats kept.
 
-    COUPON_RATE is the periodic rate of the row, or the search fallback's
-    periodic rate when the table has no periodic column. Notices without a
-    coupon-count label give no rows ('0' still gives rows).
+    COUPON_RATE is the annual rate in the single-coupon layout, paid at maturity.
+    In the schedule layout it is the row's periodic rate, or the search
+    fallback's when the table has no periodic column. Both come from one pass
+    over ``rows``; ``keep`` names columns that are carried along.
     """
-    chosen = notices.filter((F.col("layout") == "schedule") & F.col("coupon_count").isNotNull()).select(
-        "disclosure_index", "isin", "fallback", "fallback_periodic"
-    )
-    rate = F.when(F.col("fallback"), F.col("fallback_periodic")).otherwise(
-        parse_eu_number(F.try_element_at(F.col("cells"), F.lit(PERIODIC_RATE_HEADER)))
-    )
-    return chosen.join(kept_rows.select("disclosure_index", "row_pos", "cells"), "disclosure_index").select(
+    single = _is_single_coupon()
+    cell = lambda header: F.try_element_at(F.col("cells"), F.lit(header))
+    periodic = F.when(F.col("fallback"), F.col("fallback_periodic")).otherwise(parse_eu_number(cell(PERIODIC_RATE_HEADER)))
+    return rows.filter(single | _is_scheduled_coupon()).select(
         "disclosure_index",
         F.col("isin").alias("ISIN_CODE"),
-        parse_dotted_date(F.try_element_at(F.col("cells"), F.lit(PAYMENT_DATE_HEADER))).alias("COUPON_DATE"),
-        rate.alias("COUPON_RATE"),
-        "row_pos",
+        F.when(single, F.col("maturity_date")).otherwise(parse_dotted_date(cell(PAYMENT_DATE_HEADER))).alias("COUPON_DATE"),
+        F.when(single, F.col("coupon")).otherwise(periodic).alias("COUPON_RATE"),
+        *keep,
     )
 
 
-def union_bond_rows(single: DataFrame, scheduled: DataFrame) -> DataFrame:
-    """Coupon rows of both layouts together (UNION ALL by name), repeats kept."""
-    return single.select(*COUPON_COLUMNS).unionByName(scheduled.select(*COUPON_COLUMNS))
+def single_coupon_rows(rows: DataFrame) -> DataFrame:
+    """The coupon row of each single-coupon-layout notice."""
+    return union_bond_rows(rows.filter(_is_single_coupon()))
+
+
+def scheduled_coupon_rows(rows: DataFrame) -> DataFrame:
+    """Coupon rows of each schedule-layout notice, with their position in its table."""
+    return union_bond_rows(rows.filter(_is_scheduled_coupon()), keep=("row_pos",))
 
 
 def bond_rejects(requests: DataFrame, notices: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ PENDING_LISTING = "Hazırlanıyor..."
 # Code of a record whose page names none.
 UNKNOWN_CODE = "Unknown"
 
+# Places in which a repeated code is looked up.
+CODE_PARTS = 32
+
 IPO_REASONS = ("PAGE_UNAVAILABLE", "MISSING_TITLE", "BAD_SHARE_COUNT", "DUPLICATE_CODE")
 
 
@@ -78,9 +81,7 @@ def ipo_records(new_entries: DataFrame, attribute_maps: DataFrame) -> DataFrame:
     The issuer is the listing title; the code is the page's ``Bist Kodu`` or
     ``Unknown``; the price and share count are parsed from their text.
     """
-    joined = new_entries.join(attribute_maps, new_entries["link"] == attribute_maps["url"]).drop(
-        attribute_maps["url"]
-    )
+    joined = new_entries.join(attribute_maps.withColumnRenamed("url", "_page"), F.col("link") == F.col("_page"))
     return joined.select(
         F.coalesce(_attr(LABEL_OF["code"]), F.lit(UNKNOWN_CODE)).alias("code"),
         _attr(LABEL_OF["offer_dates"]).alias("offer_dates"),
@@ -103,26 +104,38 @@ def share_count_problem() -> Column:
     return F.col("_shares_raw").isNotNull() & F.col("shares").isNull()
 
 
-def ipo_rejects(listing_pages: DataFrame, new_entries: DataFrame, records: DataFrame) -> DataFrame:
+def repeated_codes(records: DataFrame) -> DataFrame:
+    """``records`` with ``repeated``: whether another record has the same code.
+
+    Codes are counted before they are shuffled, and only those that repeat meet
+    the records again. Each of them does so in ``CODE_PARTS`` places, as many
+    records can share one code, above all ``Unknown``.
+    """
+    counts = records.groupBy("code").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CODE_PARTS - 1)))
+    places = counts.select("code", parts.alias("_part"), F.lit(True).alias("_again"))
+    placed = records.withColumn("_part", F.pmod(F.xxhash64("url", "_listing_url", "entry_pos"), F.lit(CODE_PARTS)).cast("int"))
+    joined = placed.join(places, ["code", "_part"], "left")
+    return joined.withColumn("repeated", F.coalesce("_again", F.lit(False))).drop("_part", "_again")
+
+
+def ipo_rejects(listing_pages: DataFrame, records: DataFrame) -> DataFrame:
     """Listing pages and new entries the registry cannot accept, one reason each.
 
     PAGE_UNAVAILABLE for a listing page whose latest fetch is unusable (key:
-    its url). For new entries (key: the link), the first of MISSING_TITLE,
-    BAD_SHARE_COUNT and DUPLICATE_CODE; all records sharing a code are
-    rejected. A link listed several times reports its first reason.
+    its url). For new entries whose company page was read (key: the link), the
+    first of MISSING_TITLE, BAD_SHARE_COUNT and DUPLICATE_CODE; all records
+    sharing a code are rejected. A link listed several times reports its first
+    reason.
     """
     failed_pages = listing_pages.filter(~F.col("usable")).select(
         F.col("url").alias("record_key"), F.lit(0).alias("_rank")
     )
-    code_counts = records.groupBy("code").agg(F.count(F.lit(1)).alias("_n"))
-    per_record = records.join(code_counts, "code").select(
+    per_record = repeated_codes(records).select(
         F.col("url").alias("record_key"),
-        F.when(share_count_problem(), F.lit(2)).when(F.col("_n") > 1, F.lit(3)).alias("_rank"),
-    )
-    untitled = new_entries.filter(F.col("issuer").isNull()).select(
-        F.col("link").alias("record_key"), F.lit(1).alias("_rank")
+        F.when(F.col("issuer").isNull(), F.lit(1)).when(share_count_problem(), F.lit(2)).when(F.col("repeated"), F.lit(3)).alias("_rank"),
     )
-    ranks = failed_pages.unionByName(untitled).unionByName(per_record).filter(F.col("_rank").isNotNull())
+    ranks = failed_pages.unionByName(per_record).filter(F.col("_rank").isNotNull())
     first = ranks.groupBy("record_key").agg(F.min("_rank").alias("_rank"))
     reason = F.element_at(F.array(*[F.lit(r) for r in IPO_REASONS]), F.col("_rank") + 1)
     return first.select(F.lit("ipos").alias("pipeline"), "record_key", reason.alias("reason"))

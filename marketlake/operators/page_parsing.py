@@ -289,4 +289,20 @@ def ipo_field_batches(batches):
         yield pd.DataFrame(rows, columns=["url", "row_pos", "label", "value"], dtype=object)
 
 
+def ipo_page_batches(batches):
+    """Batch function: latest offering pages to one row each, with their listing entries or offer table."""
+    for batch in batches:
+        rows = []
+        for url, kind, fetched_at, usable, html, checksum in batch.itertuples(index=False):
+            doc = parse_html(html) if usable else None
+            entries = [dict(zip(_ENTRY, row)) for row in ipo_listing(doc)] if doc and kind == "ipo_list" else None
+            found = ipo_fields(doc) if doc and kind == "ipo_detail" else None
+            fields = [dict(zip(_FIELD, row)) for row in found] if found is not None else None
+            rows.append((url, kind, fetched_at, usable, checksum, entries, fields))
+        yield pd.DataFrame(rows, columns=["url", "kind", "fetched_at", "usable", "checksum", "entries", "fields"])
+
+
+_ENTRY = ("entry_pos", "is_new", "link", "issuer")
+_FIELD = ("row_pos", "label", "value")
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

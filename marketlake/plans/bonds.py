@@ -21,10 +21,10 @@ from marketlake.sources.pages import latest_page_snapshots
 class BondPlan:
     """The stages of the bond job over one feed and one set of page snapshots.
 
-    Both output tables derive from a single parse of the notice pages. With
-    ``materialize=True`` that parse is checkpointed to the session's
-    checkpoint folder (or persisted when none is set) before both tables are
-    computed from it.
+    Securities, coupons and rejects are filters on ``rows``, which reads every
+    notice page and every search page once. With ``materialize=True`` these rows
+    are checkpointed to the session's checkpoint folder (or persisted when none
+    is set), so that all three outputs share one reading.
     """
 
     feed: DataFrame
@@ -82,8 +82,7 @@ class BondPlan:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        parsed = extract.parse_notice_pages(self.attached, self.schedule_tables, self.cash_position)
-        return materialize(parsed) if self.materialize else parsed
+        return extract.parse_notice_pages(self.attached, self.schedule_tables, self.cash_position)
 
     @cached_property
     def fields(self) -> DataFrame:
@@ -97,13 +96,9 @@ class BondPlan:
     def windowed(self) -> DataFrame:
         return ops.notice_window(self.parsed)
 
-    @cached_property
-    def notice_level(self) -> DataFrame:
-        return ops.notice_terms(self.windowed)
-
     @cached_property
     def terms(self) -> DataFrame:
-        return self.notice_level.select("disclosure_index", "table_count", *ops.TERM_COLUMNS, "missing_value")
+        return ops.notice_rows(self.windowed).filter("_notice").select("disclosure_index", "table_count", *ops.TERM_COLUMNS, "missing_value")
 
     @cached_property
     def search_results(self) -> DataFrame:
@@ -119,35 +114,31 @@ class BondPlan:
         return ops.drop_footer_row(self.windowed)
 
     @cached_property
-    def notices(self) -> DataFrame:
+    def rows(self) -> DataFrame:
+        """Notice and cash-flow rows with the rule results of their notice."""
         hints = self.hints.select(F.col("isin").alias("_hint_isin"), "hint")
-        return ops.evaluate_notices(self.notice_level, hints, self.as_of, self.schedule_tables)
-
-    @cached_property
-    def master(self) -> DataFrame:
-        return ops.security_master(self.notices)
+        rows = ops.evaluate_notices(ops.notice_rows(self.windowed), hints, self.as_of, self.schedule_tables)
+        return materialize(rows) if self.materialize else rows
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.notices.filter(F.col("reason").isNull())
+        return self.rows.filter(F.col("reason").isNull())
 
     @cached_property
-    def securities(self) -> DataFrame:
-        return ops.security_master(self.accepted)
+    def notices(self) -> DataFrame:
+        return self.rows.filter("_notice")
 
     @cached_property
-    def single_coupons(self) -> DataFrame:
-        return ops.single_coupon_rows(self.notices)
+    def master(self) -> DataFrame:
+        return ops.security_master(self.notices)
 
     @cached_property
-    def scheduled_coupons(self) -> DataFrame:
-        return ops.scheduled_coupon_rows(self.notices, self.kept_rows)
+    def securities(self) -> DataFrame:
+        return ops.security_master(self.accepted.filter("_notice"))
 
     @cached_property
     def coupons(self) -> DataFrame:
-        return ops.union_bond_rows(
-            ops.single_coupon_rows(self.accepted), ops.scheduled_coupon_rows(self.accepted, self.kept_rows)
-        )
+        return ops.union_bond_rows(self.accepted)
 
     @cached_property
     def rejects(self) -> DataFrame:

@@ -18,6 +18,7 @@ from marketlake.config import DEFAULT_AS_OF, DEFAULT_DATA_SOURCE, output_root
 from marketlake.functions.dates import parse_dotted_date, present
 from marketlake.functions.numbers import parse_eu_number
 from marketlake.operators import bonds as bond_ops
+from marketlake.operators import debt as debt_ops
 from marketlake.operators import extract as _extract
 from marketlake.operators import ipos as ipo_ops
 from marketlake.operators import prices as price_ops
@@ -58,7 +59,7 @@ def eod_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     plan = _price_plan(spark, tables_dir)
     plan.materialize = True
-    write_rejects(plan.rejects, f"{output_root(spark)}/eod_prices_rejects", DEFAULT_AS_OF, "prices")
+    write_rejects(plan.rejects, f"{output_root(spark)}/eod_prices_rejects/{_folder_key(tables_dir)}", DEFAULT_AS_OF, "prices")
     return plan.eod
 
 
@@ -143,18 +144,13 @@ def price_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- bonds
 
 
-def _bond_plan(spark: SparkSession, tables_dir: str, materialize: bool = False) -> BondPlan:
-    return BondPlan(
-        load_table(spark, tables_dir, "disclosure_feed"),
-        load_table(spark, tables_dir, "page_snapshots"),
-        DEFAULT_AS_OF,
-        materialize=materialize,
-    )
+def _bond_plan(spark: SparkSession, tables_dir: str) -> BondPlan:
+    return BondPlan(load_table(spark, tables_dir, "disclosure_feed"), load_table(spark, tables_dir, "page_snapshots"), DEFAULT_AS_OF)
 
 
 def bond_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Security master of the selected debt-issue notices that are not rejected."""
-    return _bond_plan(spark, tables_dir).securities
+    """Security master of the selected debt-issue notices; their coupons and rejects are written beside it."""
+    return _export_debt(spark, tables_dir, "bond_securities", _bond_plan(spark, tables_dir))
 
 
 def bond_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,21 +163,41 @@ def _all_notice_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "page_snapshots").unionByName(load_table(spark, tables_dir, "page_recrawls"))
 
 
-def _export_debt(spark: SparkSession, tables_dir: str, name: str, is_sukuk: bool) -> DataFrame:
-    plan = BondPlan(
-        load_table(spark, tables_dir, "disclosure_feed"), _all_notice_pages(spark, tables_dir), DEFAULT_AS_OF, issue_only=False, is_sukuk=is_sukuk
-    )
-    return export_bond_tables(plan, f"{output_root(spark)}/{name}", DEFAULT_AS_OF).drop("run_date")
+def _export_debt(spark: SparkSession, tables_dir: str, name: str, plan: BondPlan) -> DataFrame:
+    return export_bond_tables(plan, f"{output_root(spark)}/{name}/{_folder_key(tables_dir)}", DEFAULT_AS_OF).drop("run_date")
+
+
+def _every_notice_plan(spark: SparkSession, tables_dir: str, is_sukuk: bool) -> BondPlan:
+    """All notices of one kind, whatever they announce, from the pages of both crawlers."""
+    pages = _all_notice_pages(spark, tables_dir)
+    return BondPlan(load_table(spark, tables_dir, "disclosure_feed"), pages, DEFAULT_AS_OF, issue_only=False, is_sukuk=is_sukuk)
 
 
 def sukuk_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Security master of interest-free debt notices; their coupons and rejects are written beside it."""
-    return _export_debt(spark, tables_dir, "sukuk", is_sukuk=True)
+    return _export_debt(spark, tables_dir, "sukuk", _every_notice_plan(spark, tables_dir, is_sukuk=True))
 
 
 def all_debt_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Security master of all interest-bearing debt notices, payments and redemptions included; coupons and rejects are written beside it."""
-    return _export_debt(spark, tables_dir, "all_debt", is_sukuk=False)
+    return _export_debt(spark, tables_dir, "all_debt", _every_notice_plan(spark, tables_dir, is_sukuk=False))
+
+
+def coupon_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupon payments due from the run date on, with their amounts."""
+    return debt_ops.coupon_calendar(_bond_plan(spark, tables_dir).accepted, DEFAULT_AS_OF)
+
+
+def debt_outstanding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debt outstanding at the run date by issuer, currency and maturity year."""
+    return debt_ops.debt_outstanding(_bond_plan(spark, tables_dir).securities, DEFAULT_AS_OF)
+
+
+def issue_yields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yield to maturity at which every new debt issue was sold."""
+    plan = _bond_plan(spark, tables_dir)
+    plan.materialize = True  # the notices meet their own coupons
+    return debt_ops.issue_yields(plan.accepted)
 
 
 def bond_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,18 +303,17 @@ def security_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def single_coupon_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coupon row of each single-coupon-layout notice."""
-    return _bond_plan(spark, tables_dir).single_coupons
+    return bond_ops.single_coupon_rows(_bond_plan(spark, tables_dir).rows)
 
 
 def scheduled_coupon_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coupon rows of each schedule-layout notice."""
-    return _bond_plan(spark, tables_dir).scheduled_coupons
+    return bond_ops.scheduled_coupon_rows(_bond_plan(spark, tables_dir).rows)
 
 
 def union_bond_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coupon rows of both layouts together."""
-    plan = _bond_plan(spark, tables_dir)
-    return bond_ops.union_bond_rows(plan.single_coupons, plan.scheduled_coupons)
+    return bond_ops.union_bond_rows(_bond_plan(spark, tables_dir).rows)
 
 
 def extract_cashflow_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,9 +343,7 @@ def first_rate_hint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fallback_coupon_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search-hint rates of schedule notices whose table lacks a periodic column."""
-    plan = _bond_plan(spark, tables_dir)
-    affected = plan.notices.filter("fallback").select("disclosure_index", "fallback_periodic", "fallback_annual")
-    return affected.join(plan.kept_rows.select("disclosure_index", "row_pos"), "disclosure_index").select(
+    return _bond_plan(spark, tables_dir).rows.filter("_kept AND fallback").select(
         "disclosure_index",
         "row_pos",
         F.col("fallback_periodic").alias("periodic"),
@@ -340,11 +353,8 @@ def fallback_coupon_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_annual_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual rate of the first cash-flow row of each schedule notice."""
-    plan = _bond_plan(spark, tables_dir)
-    firsts = plan.kept_rows.filter(F.col("row_pos") == 1).select("disclosure_index")
-    return plan.notices.join(firsts, "disclosure_index", "left_semi").select(
-        "disclosure_index", F.col("first_annual").alias("annual")
-    )
+    firsts = _bond_plan(spark, tables_dir).rows.filter("_kept AND row_pos = 1")
+    return firsts.select("disclosure_index", F.col("first_annual").alias("annual"))
 
 
 def parse_eu_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A plain-Python registry job, entry by entry, used to check the Spark job."""
+"""The registry job in plain Python and DuckDB, used to check the Spark job."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 import os
 import re
 
+import duckdb
 import pandas as pd
 
 from marketlake.operators.page_parsing import ipo_fields, ipo_listing, parse_html
@@ -24,6 +25,14 @@ COLUMNS = {
 }
 PENDING = "Hazırlanıyor..."
 
+# The value of every label of each company page: brokers are left out, a label ends two characters early, the last row counts.
+ATTRIBUTES_SQL = """
+    SELECT url, left(label, greatest(length(label) - 2, 0)) AS name, arg_max(value, row_pos) AS value
+    FROM offer_rows
+    WHERE NOT contains(lower(label), 'arac')
+    GROUP BY ALL
+"""
+
 
 def eu(text):
     t = text.replace(".", "").replace(",", ".")
@@ -82,15 +91,17 @@ def run(tables_dir: str):
             found = ipo_fields(parse_html(html))
             if found is not None:
                 company[url] = found
+    offer_rows = pd.DataFrame([(url, *row) for url, rows in company.items() for row in rows if row[0] is not None], columns=["url", "row_pos", "label", "value"])
+    attributes = {url: {} for url in company}
+    for url, name, value in duckdb.query(ATTRIBUTES_SQL).fetchall():
+        attributes[url][name] = value
     records = []
     for _, _, link, issuer in entries:
-        if issuer is None:
-            rejects.setdefault(link, "MISSING_TITLE")
         if link not in company:
             continue
-        table = pd.DataFrame(company[link], columns=["pos", "label", "value"]).dropna(subset=["pos"])
-        table = table[~table["label"].astype(str).str.contains("arac", case=False)]
-        info = table.set_index(table["label"].astype(str).str.slice(stop=-2))["value"].groupby(level=0).last().to_dict()
+        if issuer is None:
+            rejects.setdefault(link, "MISSING_TITLE")
+        info = attributes[link]
         row = as_row(info.get("Bist Kodu", "Unknown"), info, link)
         row["issuer"] = issuer
         price = info.get("Halka Arz Fiyatı/Aralığı")
