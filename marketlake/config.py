@@ -16,6 +16,9 @@ DEFAULT_DATA_SOURCE = "BLOOMBERG"
 # Base of the disclosure notice URLs; the decimal disclosure index follows it.
 DEFAULT_NOTICE_BASE = "https://notices.example/tr/Bildirim/"
 
+# Address of the search page for an ISIN.
+DEFAULT_SEARCH_URL = 'https://search.example/search?q="{}"+kupon'
+
 # A notice page with fewer tables than this has the single-coupon layout.
 SCHEDULE_TABLE_COUNT = 10
 

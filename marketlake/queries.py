@@ -14,14 +14,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.config import DEFAULT_AS_OF, DEFAULT_DATA_SOURCE, output_root
+from marketlake.config import DEFAULT_AS_OF, DEFAULT_DATA_SOURCE, DEFAULT_SEARCH_URL, output_root
 from marketlake.functions.dates import parse_dotted_date, present
 from marketlake.functions.numbers import parse_eu_number
 from marketlake.operators import bonds as bond_ops
+from marketlake.operators import crawl
 from marketlake.operators import debt as debt_ops
 from marketlake.operators import extract as _extract
 from marketlake.operators import ipos as ipo_ops
 from marketlake.operators import prices as price_ops
+from marketlake.operators import returns
 from marketlake.plans import daily
 from marketlake.plans.bonds import BondPlan
 from marketlake.plans.exports import export_bond_tables, export_eod_prices, update_registry
@@ -141,6 +143,18 @@ def price_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _price_plan(spark, tables_dir).rejects
 
 
+def restated_eod_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day prices that a later download has restated since the first one."""
+    plan = _price_plan(spark, tables_dir)
+    wanted = price_ops.requested_bars(plan.bars, plan.months)
+    return returns.restated_prices(plan.without_holidays, returns.restated_bars(wanted))
+
+
+def price_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, value at risk and worst drawdown of every requested price series."""
+    return returns.price_risk(_price_plan(spark, tables_dir).eod)
+
+
 # ---------------------------------------------------------------- bonds
 
 
@@ -469,6 +483,23 @@ def ipo_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ipo_plan(spark, tables_dir).rejects
 
 
+def ipo_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every listed offering has earned on its first trading day and up to the run date."""
+    bars = _current_bars(load_table(spark, tables_dir, "listing_bars"))
+    return returns.ipo_returns(_ipo_plan(spark, tables_dir).registry, bars, DEFAULT_AS_OF)
+
+
+def pages_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that the bond and offering jobs need and that are missing, failed or due again."""
+    pages = _all_notice_pages(spark, tables_dir)
+    offers = IpoPlan(pages, load_table(spark, tables_dir, "ipo_store"), materialize=True)
+    needs = crawl.ipo_page_needs(pages, offers.new_entries, offers.registry)
+    for is_sukuk in (False, True):
+        plan = _every_notice_plan(spark, tables_dir, is_sukuk)
+        needs = needs.unionByName(crawl.bond_page_needs(plan.requests, plan.rows, DEFAULT_SEARCH_URL))
+    return crawl.pages_to_fetch(needs, _latest_pages(pages))
+
+
 def _folder_key(tables_dir: str) -> str:
     """Name for what is kept between runs over one folder of tables."""
     return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]

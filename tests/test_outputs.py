@@ -164,6 +164,23 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, request, folder)
     assert_same_rows(spark_rows(read_registry_store(spark, store)), streamed)
 
 
+def test_stream_parses_only_the_pages_of_its_batch(spark, sf001):
+    pages = pd.read_parquet(os.path.join(sf001, "page_snapshots.parquet"))
+    pages = pages[pages.kind.isin(["ipo_list", "ipo_detail"])]
+    work = _fresh_dir()
+    landing, store, parsed = (os.path.join(work, name) for name in ("landing", "store", "parsed"))
+    os.makedirs(landing)
+    seen = 0
+    for number, kind in enumerate(["ipo_detail", "ipo_list"]):
+        landed = pages[pages.kind == kind]
+        _land(landing, f"{number}.parquet", landed)
+        ipo_registry_stream(spark, landing, store, os.path.join(work, "checkpoint"), load_table(spark, sf001, "ipo_store"), parsed_path=parsed).awaitTermination()
+        seen += landed.url.nunique()
+        assert spark.read.parquet(parsed).count() == seen
+    batch = IpoPlan(load_table(spark, sf001, "page_snapshots"), load_table(spark, sf001, "ipo_store")).registry.select(*REGISTRY_COLUMNS)
+    assert_same_rows(spark_rows(read_registry_store(spark, store)), spark_rows(batch))
+
+
 def test_merge_and_refresh_are_idempotent(spark, sf001):
     pages = load_table(spark, sf001, "page_snapshots")
     once = IpoPlan(pages, load_table(spark, sf001, "ipo_store")).registry

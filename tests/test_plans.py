@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
+
 from marketlake import queries as q
 from marketlake.plans.ipos import IpoPlan
 from marketlake.plans.prices import PricePlan
@@ -30,10 +32,16 @@ def test_unused_columns_are_pruned_at_the_scan(spark, sf001):
     assert "publishDate" not in feed_plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_bond_job_parses_each_page_kind_once_and_has_no_cross_join(spark, sf001):
-    plan = _plan(q.bond_securities(spark, sf001))
-    assert plan.count("MapInPandas") == 2
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+BOND_QUERIES = ("bond_coupons", "union_bond_rows", "single_coupon_rows", "scheduled_coupon_rows", "fallback_coupon_rates", "first_annual_rate", "coupon_calendar", "debt_outstanding", "security_master")
+
+
+@pytest.mark.parametrize("name", BOND_QUERIES)
+def test_bond_jobs_read_each_page_kind_once_and_have_no_cross_join(spark, sf001, name):
+    rows = getattr(q, name)(spark, sf001)
+    rows.collect()
+    final = _plan(rows).split("== Initial Plan ==")[0]
+    assert final.count("MapInPandas") == 2  # notices and searches
+    assert "CartesianProduct" not in final and "BroadcastNestedLoopJoin" not in final
 
 
 def test_registry_job_has_no_cross_join(spark, sf001):
@@ -53,7 +61,7 @@ def test_price_job_cuts_the_landed_bars_before_their_one_shuffle(spark, sf001):
 
 
 def test_bond_job_deduplicates_the_feed_once(spark, sf001):
-    plan = _plan(q.bond_securities(spark, sf001))
+    plan = _plan(q.security_master(spark, sf001))
     feed_limits = re.findall(r"WindowGroupLimit \[disclosure_index#\d+L?\], \[landed_at#\d+ DESC[^\n]*Partial", plan)
     assert len(feed_limits) == 1
 
