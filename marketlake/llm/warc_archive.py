@@ -1,9 +1,13 @@
 """Web archives (WARC): writing, normalising whole-file gzip streams, and reading by offset.
 
 Archives are often one gzip stream per file, which can only be read from its
-start. The normaliser inflates each such file once, writes every record as a
-gzip member of its own and returns an index of the members' offsets, so that
-single records can be read.
+start. The normaliser inflates each such file once and writes every record as a
+gzip member of its own. A member's header tells its length and its record, in
+an extra field that other readers skip. So the sidecar index of all offsets is
+made without inflating anything, and single records can be read by it.
+
+Pages are exchanged once, to form files of even size. Which of them only repeat
+another page is found before, from ids and digests.
 
 All files go through Spark's own readers and writers, which reach any store
 the cluster uses. Spark's text writer ends every row with a fixed separator.
@@ -18,15 +22,15 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import struct
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.materialize import materialize
+from marketlake.llm.stages import stored
 
 RECORD_END = "\r\n\r\n"
 
@@ -36,7 +40,11 @@ FILE_BYTES = 16 << 20
 _READ_BYTES = 1 << 20
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
-INDEX_SCHEMA = "file_number int, offset long, length long, record_id string"
+# Start of a member with an extra field, whose parts are the length of the member and the id of its record.
+_HEAD = struct.Struct("<4s6xH2sHQ2sH")
+_MAGIC = b"\x1f\x8b\x08\x04"
+
+INDEX_SCHEMA = "file string, offset long, length long, record_id string"
 RECORD_SCHEMA = "record_id string, record_type string, refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary"
 _RECORD_COLUMNS = ["record_id", "record_type", "refers_to", "target_uri", "payload_digest", "payload_bytes", "payload"]
 
@@ -51,27 +59,35 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
+def find_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """(page_id, payload_digest, refers_to) of the pages whose payload a page with a larger id repeats.
+
+    Payloads of fewer than ``min_bytes`` bytes are left alone. Only ids and digests are exchanged.
+    """
+    payload = F.coalesce("html", F.lit(""))
+    slim = pages.filter(F.octet_length(payload) >= min_bytes).select("page_id", base32_sha1(payload.cast("binary")).alias("payload_digest"))
+    slim = stored(slim.filter("page_id IS NOT NULL"))
+    newest = slim.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("oldest")).filter("oldest < refers_to")
+    return slim.join(newest.drop("oldest"), "payload_digest").filter("page_id < refers_to").distinct()
+
+
+def mark_revisits(pages: DataFrame, min_bytes: int = 0, files: int | None = None) -> DataFrame:
     """``pages`` (page_id, url, html) as records: payload_digest, payload_bytes, record_type and refers_to.
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the largest page_id is the response and the others revisit it. Repeated
     rows of that page are responses too, and so is a page without an id. A null
-    html is an empty payload.
+    html is an empty payload. With ``files`` the records are dealt to that many
+    partitions.
     """
     html = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), base32_sha1(html.cast("binary")).alias("payload_digest"), F.octet_length(html).cast("long").alias("payload_bytes"))
-    newest = (
-        sized.filter(F.col("payload_bytes") >= min_bytes)
-        .groupBy(F.col("payload_digest").alias("_digest")).agg(F.max("page_id").alias("_newest"), F.count("*").alias("_copies"))
-        .filter("_copies > 1")
-    )
-    revisits = F.col("page_id") < F.col("_newest")
-    joined = sized.join(newest, (F.col("payload_digest") == F.col("_digest")) & (F.col("payload_bytes") >= min_bytes), "left")
-    return joined.select(
-        "page_id", "url", "html", "payload_digest", "payload_bytes",
-        F.when(revisits, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisits, F.col("_newest")).alias("refers_to"),
+    revisits = find_revisits(pages, min_bytes)
+    if files:
+        sized, revisits = (rows.repartition(files, "page_id", "payload_digest") for rows in (sized, revisits))
+    revisit = F.col("refers_to").isNotNull()
+    return sized.join(revisits, ["page_id", "payload_digest"], "left").select(
+        "page_id", "url", "html", "payload_digest", "payload_bytes", F.when(revisit, "revisit").otherwise("response").alias("record_type"), "refers_to"
     )
 
 
@@ -95,12 +111,12 @@ def record_text(kind: Column, record_id: Column, uri: Column, digest: Column, si
     return F.concat(F.concat_ws("\r\n", *fields), F.lit(RECORD_END), body)
 
 
-def write_archives(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write the records of :func:`mark_revisits` to a new ``folder``, each file one gzip stream."""
-    total = records.agg(F.sum("payload_bytes")).first()[0] or 0
+def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
+    """Write ``pages`` as the records of :func:`mark_revisits` to a new ``folder``, each file one gzip stream."""
+    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    records = mark_revisits(pages, min_bytes, max(1, -(-total // file_bytes)))
     text = record_text(F.col("record_type"), F.col("page_id").cast("string"), F.col("url"), F.col("payload_digest"), F.col("payload_bytes"), F.col("refers_to").cast("string"), F.col("html"))
-    spread = records.repartition(max(1, -(-total // file_bytes)))
-    spread.select(text.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
+    records.select(text.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
 
 
 def parse_head(head: bytes) -> dict[bytes, bytes]:
@@ -140,82 +156,114 @@ def inflate_records(stream: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]
         raise ValueError("the archive ends inside a record")
 
 
+def record_member(record: bytes, record_id: bytes) -> bytes:
+    """A record as a gzip member that names its length and its record, and ends in a zero byte."""
+    packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+    body = packer.compress(record) + packer.flush() + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+    if body[-1]:
+        body += _EMPTY_MEMBER
+    length = _HEAD.size + len(record_id) + len(body)
+    return _HEAD.pack(_MAGIC, _HEAD.size - 12 + len(record_id), b"WL", 8, length, b"WI", len(record_id)) + record_id + body
+
+
+def members_of(content: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """(offset, length, record id) of every member of a normalised archive, read from the headers alone."""
+    offset = 0
+    while offset < len(content):
+        magic, _, _, _, length, _, id_bytes = _HEAD.unpack_from(content, offset)
+        if magic != _MAGIC:
+            raise ValueError("the archive has no lengths of its members")
+        yield offset, length, content[offset + _HEAD.size : offset + _HEAD.size + id_bytes]
+        offset += length
+
+
 def normalise_archives(spark: SparkSession, raw_folder: str, folder: str, index_folder: str) -> DataFrame:
-    """Rewrite every archive of ``raw_folder`` with one gzip member per record, and index the members.
+    """Rewrite the archives of ``raw_folder`` with one gzip member per record, and index the members.
 
-    Writes one archive per ``file_number=N`` folder below ``folder``, and the
-    index to ``index_folder``; both must be new. Returns the index: file_number,
-    offset and length of the member, and record_id.
+    Both other folders must be new. Returns the index: file (name), offset and
+    length of the member, and record_id.
     """
-    columns = ["file_number", "offset", "length", "record_id", "member"]
 
     def members(batches):
-        number, offset, rows = TaskContext.get().partitionId(), 0, []
         for batch in batches:
             for content in batch["content"]:
+                held, size = [], 0
                 for fields, record in inflate_records(content):
-                    member = gzip.compress(record, 6, mtime=0)
-                    if member[-1]:
-                        member += _EMPTY_MEMBER
-                    rows.append((number, offset, len(member), fields[b"warc-record-id"].decode(), member[:-1]))
-                    offset += len(member)
-                    if len(rows) == 1000:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
-        yield pd.DataFrame(rows, columns=columns)
-
-    # A checkpoint of the members lets archive and index come from one inflation.
+                    # The text writer puts the last byte of every member.
+                    held.append(record_member(record, fields[b"warc-record-id"])[:-1])
+                    size += len(held[-1])
+                    if size >= _READ_BYTES:
+                        yield pd.DataFrame({"member": held})
+                        held, size = [], 0
+                yield pd.DataFrame({"member": held}, dtype=object)
+
+    def offsets(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = [(path.rsplit("/", 1)[-1], offset, length, record_id.decode()) for offset, length, record_id in members_of(content)]
+                yield pd.DataFrame(rows, columns=["file", "offset", "length", "record_id"])
+
     files = spark.read.format("binaryFile").load(raw_folder).select("content")
-    table = materialize(files.mapInPandas(members, INDEX_SCHEMA + ", member binary"))
-    in_order = table.repartition("file_number").sortWithinPartitions("file_number", "offset")
-    in_order.select("file_number", F.col("member").cast("string").alias("value")).write.option("lineSep", "\0").partitionBy("file_number").text(folder)
-    table.drop("member").write.parquet(index_folder)
+    files.mapInPandas(members, "member binary").select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0").text(folder)
+    archives = spark.read.format("binaryFile").load(folder).select("path", "content")
+    archives.mapInPandas(offsets, INDEX_SCHEMA).write.parquet(index_folder)
     return spark.read.schema(INDEX_SCHEMA).parquet(index_folder)
 
 
-def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:
-    """The indexed records of the archives in ``folder``, each inflated on its own.
+def _read_record(member: bytes) -> tuple:
+    record = gzip.decompress(member)
+    head, _, rest = record.partition(RECORD_END.encode())
+    fields, payload = parse_head(head), rest[: -len(RECORD_END)]
+    revisit = fields[b"warc-type"] == b"revisit"
+    digest = fields[b"warc-payload-digest"].removeprefix(b"sha1:") if revisit else base64.b32encode(hashlib.sha1(payload).digest())
+    return (
+        fields[b"warc-record-id"].decode(), fields[b"warc-type"].decode(), fields.get(b"warc-refers-to", b"").decode() or None,
+        fields[b"warc-target-uri"].decode(), digest.decode(), int(fields[b"payload-length"]) if revisit else len(payload), payload,
+    )
+
+
+def read_records(spark: SparkSession, folder: str, index: DataFrame | None = None) -> DataFrame:
+    """The records of the archives in ``folder``, each inflated on its own; with an ``index``, only those that it lists.
 
     Returns record_id, record_type, refers_to, target_uri, payload_digest
     (recomputed where the record has a payload), payload_bytes (of the full
     payload, also for revisits) and payload.
     """
-    places = index.groupBy("file_number").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
-    files = spark.read.format("binaryFile").load(folder).select(F.col("file_number").cast("int").alias("file_number"), "content")
+    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+    if index is not None:
+        places = index.groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+        files = files.withColumn("file", F.element_at(F.split("path", "/"), -1)).join(places, "file").select("content", "places")
 
     def read(batches):
         for batch in batches:
-            for content, spots in zip(batch["content"], batch["places"]):
-                rows = []
-                for spot in spots:
-                    record = gzip.decompress(content[spot["offset"] : spot["offset"] + spot["length"]])
-                    head, _, rest = record.partition(RECORD_END.encode())
-                    fields, payload = parse_head(head), rest[: -len(RECORD_END)]
-                    revisit = fields[b"warc-type"] == b"revisit"
-                    digest = fields[b"warc-payload-digest"].removeprefix(b"sha1:") if revisit else base64.b32encode(hashlib.sha1(payload).digest())
-                    rows.append((
-                        fields[b"warc-record-id"].decode(), fields[b"warc-type"].decode(), fields.get(b"warc-refers-to", b"").decode() or None,
-                        fields[b"warc-target-uri"].decode(), digest.decode(), int(fields[b"payload-length"]) if revisit else len(payload), payload,
-                    ))
-                    if len(rows) == 1000:
+            wanted = batch["places"] if index_given else [None] * len(batch)
+            for content, places in zip(batch["content"], wanted):
+                spots = members_of(content) if places is None else ((place["offset"], place["length"], None) for place in places)
+                rows, size = [], 0
+                for offset, length, _ in spots:
+                    rows.append(_read_record(content[offset : offset + length]))
+                    size += len(rows[-1][-1])
+                    if size >= _READ_BYTES or len(rows) == 1000:
                         yield pd.DataFrame(rows, columns=_RECORD_COLUMNS)
-                        rows = []
+                        rows, size = [], 0
                 yield pd.DataFrame(rows, columns=_RECORD_COLUMNS)
 
-    return files.join(places, "file_number").select("content", "places").mapInPandas(read, RECORD_SCHEMA)
+    index_given = index is not None
+    return files.mapInPandas(read, RECORD_SCHEMA)
 
 
 def archive_pages(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
     """Write ``pages`` as archives below the new ``folder``, normalise them and read them back.
 
     Returns per row of ``pages``: page_id, payload_bytes, payload_digest,
-    record_type and refers_to (see :func:`mark_revisits`). The folder then holds
-    ``raw`` (one stream per file), ``archives`` (a member per record) and ``index``.
+    record_type and refers_to (see :func:`mark_revisits`); without pages there
+    are none. The folder then holds ``raw`` (one stream per file), ``archives``
+    (a member per record) and ``index``.
     """
     spark, folder = pages.sparkSession, folder.rstrip("/")
-    write_archives(mark_revisits(pages, min_bytes), f"{folder}/raw")
-    index = normalise_archives(spark, f"{folder}/raw", f"{folder}/archives", f"{folder}/index")
+    write_archives(pages.select("page_id", "url", "html"), f"{folder}/raw", min_bytes)
+    normalise_archives(spark, f"{folder}/raw", f"{folder}/archives", f"{folder}/index")
     number = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
-    return read_records(spark, f"{folder}/archives", index).select(
+    return read_records(spark, f"{folder}/archives").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -18,7 +19,7 @@ from marketlake.llm.phrase_fingerprint import fingerprint, likeness
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
 from marketlake.llm.quality_rules import apply_rules, binomial_tail
 from marketlake.llm.source_mix import mix_sources
-from marketlake.llm.warc_archive import archive_pages
+from marketlake.llm.warc_archive import archive_pages, read_records
 
 ODD_TEXTS = [None, "", " ", "\x1c  \u0085x", "It's  naïve 漢字 🙂🙂", "<|endoftext|>a<|endoftext|>", "a" * 3000, "\n\n  don't\tSTOP!!  \r\n", "x" * 50 + " 12345"]
 
@@ -67,6 +68,25 @@ def test_archives_read_back(spark, tmp_path):
         revisit = page_id is not None and newest.get(html or "", page_id) > page_id
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "revisit" if revisit else "response", newest[html or ""] if revisit else None))
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+    folder = str(tmp_path / "archive")
+    index = spark.read.parquet(f"{folder}/index")
+    assert index.count() == len(pages)
+    (big,) = read_records(spark, f"{folder}/archives", index.filter("record_id = '<urn:page:6>'")).collect()
+    assert bytes(big.payload) == b"ab" * 200_000 and big.target_uri == "big"
+    # Any gzip reader takes the archives.
+    whole = b"".join(gzip.decompress(path.read_bytes()) for path in sorted((tmp_path / "archive" / "archives").glob("part-*")))
+    assert whole.count(b"WARC/1.1\r\nWARC-Type") == len(pages)
+
+
+def test_no_pages_make_an_empty_archive(spark, tmp_path):
+    found = archive_pages(spark.createDataFrame([], "page_id long, url string, html string, digest string"), str(tmp_path / "archive"))
+    assert found.collect() == [] and found.columns[0] == "page_id"
+
+
+def test_records_above_16_mib_read_back(spark, tmp_path):
+    html = "0123456789abcdef" * (17 << 16)
+    found = archive_pages(spark.createDataFrame([(1, "u", html), (2, "u", "x")], "page_id long, url string, html string"), str(tmp_path / "archive"))
+    assert {row.page_id: row.payload_bytes for row in found.collect()} == {1: 17 << 20, 2: 1}
 
 
 def test_mix_meets_its_targets(spark):
