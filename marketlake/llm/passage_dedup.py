@@ -6,16 +6,18 @@ the smallest hash: equal windows have equal anchors, so each task sorts the
 suffixes of the stretches around its own anchors (:mod:`suffix_array`). A first
 pass over the anchors alone leaves out those that occur once, and with them
 almost all text that is not repeated. Equal stretches are sorted once and count
-with the number of their places.
+with the number of their places, which stay behind until it is known what repeats.
 
 A phrase that many documents hold, each with other text around it, is an anchor
-with more stretches than one task can sort. Their windows are dealt by hashes of
-all their bytes instead, which spreads them whatever they have in common.
+with more stretches than one task should sort. Their windows get an anchor for
+each half, then for each quarter and so on, until the stretches around one
+choice of anchors are few. Again those that occur once are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from marketlake.llm.shared_keys import REPEATED, contains, document_slices, found_values, group_starts, shared_keys
-from marketlake.llm.stages import lookup, stored
+from marketlake.llm.stages import lookup, stored, unused_name
 from marketlake.llm.suffix_array import repeated_windows
 from marketlake.llm.texts import scramble
 
@@ -39,10 +41,6 @@ _MIX = [np.uint64(odd) for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165
 _STEP = 1 << 19
 _SORT_BYTES = 2 << 20
 
-# Windows of crowded anchors are equal if both of their hashes are, one for each of these numbers.
-_HASH_SEEDS = (np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93))
-
-
 def _words_at(data: bytes) -> np.ndarray:
     """The eight bytes from every position on as one number."""
     out = np.zeros(max(0, len(data) - 7), np.uint64)
@@ -64,21 +62,32 @@ def _smallest_within(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[span - 1 : span - 1 + count])
 
 
-def window_anchors(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(start, anchor position, anchor hash) of every window inside a text, in the joined texts, step by step."""
+def window_anchors(texts: list[bytes], width: int, parts: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(start, anchor position, anchor hash) of every window inside a text, in the joined texts, step by step.
+
+    With several ``parts`` each of them has an anchor; the positions are added
+    up, and as none of them ever moves back, the sum changes whenever one does.
+    """
     joined = b"".join(texts)
     lengths = np.array([len(text) for text in texts], np.int64)
     end_of = np.repeat(np.cumsum(lengths), lengths)
+    span = width // parts
     for first in range(0, max(0, len(joined) - width + 1), _STEP):
         words = _words_at(joined[first : first + _STEP + width - 1])
         count = len(words) - _ANCHOR_BYTES + 8
         hashes = scramble(sum(words[8 * part : 8 * part + count] * mix for part, mix in enumerate(_MIX)))
         # Of equal hashes the first counts, so that a window's anchor depends on its bytes alone.
         keyed = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(count, dtype=np.uint64)
-        anchors = (_smallest_within(keyed, width - _ANCHOR_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        starts = first + np.arange(len(anchors))
+        anchors = (_smallest_within(keyed, span - _ANCHOR_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        windows = count - width + _ANCHOR_BYTES
+        positions, keys = np.zeros(windows, np.int64), np.zeros(windows, np.uint64)
+        for part in range(parts):
+            own = anchors[part * span : part * span + windows]
+            positions += first + own
+            keys = hashes[own] if parts == 1 else scramble(keys * _MIX[0] + hashes[own])
+        starts = first + np.arange(windows)
         inside = starts + width <= end_of[starts]
-        yield starts[inside], first + anchors[inside], hashes[anchors[inside]]
+        yield starts[inside], positions[inside], keys[inside]
 
 
 def _anchor_keys(width: int):
@@ -96,143 +105,120 @@ def _anchor_keys(width: int):
     return keys_of
 
 
-def _stretches(width: int):
-    """Rows of anchor, stretch (bytes) and its places (documents and offsets) for all windows with a repeated anchor."""
+def _runs(texts: list[bytes], width: int, parts: int, repeated: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(first start, last start, anchor hash) of each run of windows with the same anchors, of the ``repeated`` ones if given."""
+    for starts, anchors, hashes in window_anchors(texts, width, parts):
+        if repeated is not None:
+            open_ = contains(repeated, hashes)
+            starts, anchors, hashes = starts[open_], anchors[open_], hashes[open_]
+        if len(starts):
+            # A run ends where an anchor changes or a window is left out.
+            first = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (np.diff(starts) != 1)])
+            yield starts[first], starts[np.r_[first[1:], len(starts)] - 1], hashes[first]
+
+
+def _stretches(width: int, parts: int = 1):
+    """Rows of anchor, stretch (bytes) and its places (documents and offsets) for all windows with a repeated anchor.
+
+    The texts are documents, or stretches that already have places.
+    """
 
     def cut(batches):
         for rows in document_slices(batches):
             texts = list(rows["text"])
             lengths = np.array([len(text) for text in texts], np.int64)
-            begins = np.cumsum(lengths) - lengths
-            ids, joined = rows["doc_id"].to_numpy(np.int64), b"".join(texts)
+            begins, joined = np.cumsum(lengths) - lengths, b"".join(texts)
+            own = [np.frombuffer(held, np.int64).reshape(-1, 2) for held in rows["places"]] if "places" in rows else np.column_stack([rows["doc_id"].to_numpy(np.int64), np.zeros_like(begins)])[:, None]
             repeated = np.unique(np.concatenate([found_values(found) for found in rows["found"]]))
-            held: dict[tuple[int, bytes], list[int]] = {}
-            for starts, anchors, hashes in window_anchors(texts, width):
-                open_ = contains(repeated, hashes)
-                starts, anchors, hashes = starts[open_], anchors[open_], hashes[open_]
-                # A stretch ends where the anchor changes or a window is left out.
-                first = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (np.diff(starts) != 1)]) if len(starts) else starts
-                last = np.r_[first[1:], len(starts)] - 1 if len(starts) else starts
-                for a, b, key in zip(starts[first].tolist(), starts[last].tolist(), hashes[first].astype(np.int64).tolist()):
-                    held.setdefault((key, joined[a : b + width]), []).append(a)
-            places = []
-            for positions in held.values():
-                at = np.array(positions, np.int64)
-                owner = np.searchsorted(begins, at, side="right") - 1
-                places.append(np.column_stack([ids[owner], at - begins[owner]]).tobytes())
+            held: dict[tuple[int, bytes], list[np.ndarray]] = {}
+            for first, last, hashes in _runs(texts, width, parts, repeated):
+                owners = np.searchsorted(begins, first, side="right") - 1
+                for a, b, key, owner in zip(first.tolist(), last.tolist(), hashes.astype(np.int64).tolist(), owners.tolist()):
+                    held.setdefault((key, joined[a : b + width]), []).append(own[owner] + (0, a - int(begins[owner])))
+            places = [np.concatenate(at).tobytes() for at in held.values()]
             yield pd.DataFrame({"anchor": np.array([key for key, _ in held], np.int64), "stretch": [text for _, text in held], "places": places})
 
     return cut
 
 
-def _repeats_among(texts: list[bytes], places: list[np.ndarray], width: int) -> pd.DataFrame:
-    """Repeated byte ranges of each document, from distinct stretches and their places."""
-    counts = np.array([len(at) for at in places], np.int64)
-    return _ranges_of(np.flatnonzero(repeated_windows(texts, counts, width)), texts, places, width)
+def _split_keys(width: int, parts: int):
+    def keys_of(rows: pd.DataFrame):
+        texts = list(rows["text"])
+        ends = np.cumsum([len(text) for text in texts])
+        # A stretch with several places holds each of its windows more than once.
+        times = np.where(rows["places"].map(len) > 16, 2, 1)
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for first, _, hashes in _runs(texts, width, parts):
+            owner = np.searchsorted(ends, first, side="right")
+            keys.append(np.repeat(hashes, times[owner]))
+            owners.append(np.repeat(owner, times[owner]))
+        return np.concatenate(keys), np.concatenate(owners), None
+
+    return keys_of
+
+
+def _split_stretches(stretches: DataFrame, width: int, parts: int) -> DataFrame:
+    """``stretches`` dealt again by an anchor for each part of a window, without those that then occur once."""
+    rows = stored(stretches.select(F.monotonically_increasing_id().alias("doc_id"), F.col("stretch").alias("text"), "places"))
+    repeated = shared_keys(rows, _split_keys(width, parts), REPEATED, exact=True)
+    return rows.join(repeated, "doc_id").mapInPandas(_stretches(width, parts), _STRETCHES)
 
 
-def _ranges_of(marked: np.ndarray, texts: list[bytes], places: list[np.ndarray], width: int) -> pd.DataFrame:
-    """Byte ranges of each document that the windows at the marked starts in the joined stretches cover."""
-    counts = np.array([len(at) for at in places], np.int64)
+def _repeated_ranges(texts: list[bytes], counts: np.ndarray, width: int) -> list[bytes | None]:
+    """For each distinct stretch, with the number of its places, the byte ranges that repeated windows cover."""
+    marked = np.flatnonzero(repeated_windows(texts, counts, width))
     first = np.flatnonzero(np.r_[True, np.diff(marked) != 1]) if len(marked) else marked
     last = np.r_[first[1:], len(marked)] - 1 if len(marked) else marked
     lengths = np.array([len(text) for text in texts], np.int64)
     begins = np.cumsum(lengths) - lengths
     owner = np.searchsorted(begins, marked[first], side="right") - 1
-    # Every range of a stretch holds at each of its places.
-    times = counts[owner]
-    row = (np.cumsum(counts) - counts)[owner].repeat(times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    where = np.concatenate([*places, np.zeros((0, 2), np.int64)])[row]
-    begin = where[:, 1] + np.repeat(marked[first] - begins[owner], times)
-    end = where[:, 1] + np.repeat(marked[last] - begins[owner] + width, times)
-    order = np.argsort(where[:, 0], kind="stable")
-    docs, ranges = where[order, 0], np.column_stack([begin, end])[order]
-    starts = group_starts(docs)
-    return pd.DataFrame({"doc_id": docs[starts], "ranges": [ranges[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(docs)])]})
+    ranges = np.column_stack([marked[first] - begins[owner], marked[last] - begins[owner] + width])
+    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+    return [ranges[a:b].tobytes() if b > a else None for a, b in zip(cuts, cuts[1:])]
 
 
 def _sort_suffixes(width: int):
-    """Sort the suffixes of stretches, which come in anchor order, in groups of whole anchors."""
+    """Sort the suffixes of distinct stretches, which come in anchor order, in groups of whole anchors."""
 
     def sort(batches):
-        held: dict[bytes, list[bytes]] = {}
-        size, current = 0, None
+        texts, counts, names, size, current = [], [], [], 0, None
 
         def settled():
-            return _repeats_among(list(held), [np.frombuffer(b"".join(at), np.int64).reshape(-1, 2) for at in held.values()], width)
+            found = pd.DataFrame({"name": names, "ranges": _repeated_ranges(texts, np.array(counts, np.int64), width)})
+            return found[found["ranges"].notna()]
 
         for batch in batches:
-            for anchor, stretch, places in zip(batch["anchor"], batch["stretch"], batch["places"]):
+            for anchor, stretch, name, times in zip(batch["anchor"], batch["stretch"], batch["name"], batch["times"]):
                 if anchor != current and size >= _SORT_BYTES:
                     yield settled()
-                    held, size = {}, 0
+                    texts, counts, names, size = [], [], [], 0
                 current = anchor
-                if stretch not in held:
-                    held[stretch] = []
-                    size += len(stretch)
-                held[stretch].append(places)
-        if held:
+                texts.append(stretch)
+                counts.append(times)
+                names.append(name)
+                size += len(stretch)
+        if texts:
             yield settled()
 
     return sort
 
 
-def _open_windows(rows: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
-    """(start, next hash) of the windows whose hashes are repeated as far as ``rows`` tells, in the joined stretches.
-
-    ``rows`` has text and, for every hash that was compared, its repeated values
-    as found_0 and so on. After the last hash there is no next one.
-    """
-    texts = list(rows["text"])
-    joined = b"".join(texts)
-    lengths = np.array([len(text) for text in texts], np.int64)
-    end_of = np.repeat(np.cumsum(lengths), lengths)
-    compared = [np.unique(np.concatenate([found_values(found) for found in rows[name]])) for name in rows if name.startswith("found_")]
-    for first in range(0, max(0, len(joined) - width + 1), _STEP):
-        words = _words_at(joined[first : first + _STEP + width - 1])
-        count = len(words) - width + 8
-        starts = first + np.arange(count)
-        open_, hashes = starts + width <= end_of[starts], None
-        for number, seed in enumerate(_HASH_SEEDS[: len(compared) + 1]):
-            mixed, hashes = scramble(words ^ seed), np.zeros(count, np.uint64)
-            for offset in (*range(0, width - 8, 8), width - 8):
-                hashes = hashes * _MIX[0] + mixed[offset : offset + count]
-            hashes = scramble(hashes)
-            if number < len(compared):
-                open_ &= contains(compared[number], hashes)
-        yield starts[open_], hashes[open_] if len(compared) < len(_HASH_SEEDS) else None
-
-
-def _next_hashes(width: int):
-    def keys_of(rows: pd.DataFrame):
-        ends = np.cumsum([len(text) for text in rows["text"]])
-        # A stretch with several places holds each of its windows more than once.
-        times = np.where(rows["places"].map(len) > 16, 2, 1)
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for starts, hashes in _open_windows(rows, width):
-            owner = np.searchsorted(ends, starts, side="right")
-            keys.append(np.repeat(hashes, times[owner]))
-            owners.append(np.repeat(owner, times[owner]))
-        return np.concatenate(keys), np.concatenate(owners), None
-
-    return keys_of
-
-
-def _compare_by_hash(stretches: DataFrame, width: int) -> DataFrame:
-    """Repeated byte ranges of each document, from stored stretches with any number of them around one anchor."""
-    rows = stretches.select(F.col("number").alias("doc_id"), F.col("stretch").alias("text"), "places")
-    for number in range(len(_HASH_SEEDS)):
-        repeated = stored(shared_keys(rows, _next_hashes(width), REPEATED, exact=True))
-        rows = rows.join(repeated.withColumnRenamed("found", f"found_{number}"), "doc_id")
-
-    def find(batches):
-        for part in document_slices(batches):
-            marked = np.concatenate([np.zeros(0, np.int64), *(starts for starts, _ in _open_windows(part, width))])
-            yield _ranges_of(marked, list(part["text"]), [np.frombuffer(at, np.int64).reshape(-1, 2) for at in part["places"]], width)
-
-    return rows.mapInPandas(find, "doc_id long, ranges binary")
+def _place_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ranges of stretches at each of their places, gathered by document."""
+    for batch in batches:
+        docs, ranges = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+        for places, found in zip(batch["places"], batch["ranges"]):
+            at, inside = np.frombuffer(places, np.int64).reshape(-1, 2), np.frombuffer(found, np.int64).reshape(-1, 2)
+            docs.append(np.repeat(at[:, 0], len(inside)))
+            ranges.append((at[:, None, 1:] + inside).reshape(-1, 2))
+        docs, ranges = np.concatenate(docs), np.concatenate(ranges)
+        order = np.argsort(docs, kind="stable")
+        docs, ranges = docs[order], ranges[order]
+        starts = group_starts(docs)
+        yield pd.DataFrame({"doc_id": docs[starts], "ranges": [ranges[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(docs)])]})
 
 
+_STRETCHES = "anchor long, stretch binary, places binary"
 _CUT_TYPE = StructType([*(StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
 
 
@@ -275,23 +261,23 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", text.alias("text"))
     anchors = stored(shared_keys(texts, _anchor_keys(width), REPEATED, exact=True))
-    cut_out = texts.join(anchors, "doc_id").mapInPandas(_stretches(width), "anchor long, stretch binary, places binary")
-    stretches = stored(cut_out.withColumn("number", F.monotonically_increasing_id()))
-    crowded = stored(crowded_anchors(stretches, sort_bytes))
-    sorted_, compared = stretches, None
-    if not crowded.isEmpty():
-        sorted_ = stretches.join(lookup(crowded), "anchor", "left_anti")
-        compared = _compare_by_hash(stretches.join(lookup(crowded), "anchor", "left_semi"), width)
-    found = (
-        sorted_.select("anchor", "stretch", "places").repartition(ranges, "anchor").sortWithinPartitions("anchor")
-        .mapInPandas(_sort_suffixes(width), "doc_id long, ranges binary")
-    )
-    found = found if compared is None else found.union(compared)
-    repeats = stored(found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("ranges").alias("_ranges")))
+    stretches = stored(texts.join(anchors, "doc_id").mapInPandas(_stretches(width), _STRETCHES))
+    parts, ready = 1, []
+    while 2 * parts * _ANCHOR_BYTES <= width and not (crowded := stored(crowded_anchors(stretches, sort_bytes))).isEmpty():
+        ready.append(stretches.join(lookup(crowded), "anchor", "left_anti"))
+        parts *= 2
+        stretches = stored(_split_stretches(stretches.join(lookup(crowded), "anchor", "left_semi"), width, parts))
+    every, name = reduce(DataFrame.unionByName, [*ready, stretches]), F.unhex(F.sha2("stretch", 256)).alias("name")
+    distinct = every.groupBy("anchor", "stretch").agg(F.sum(F.floor(F.octet_length("places") / 16)).alias("times")).select("anchor", "stretch", name, "times")
+    repeated = distinct.repartition(ranges, "anchor").sortWithinPartitions("anchor").mapInPandas(_sort_suffixes(width), "name binary, ranges binary")
+    found = every.select(name, "places").join(repeated, "name").select("places", "ranges").mapInPandas(_place_ranges, "doc_id long, ranges binary")
+    doc, held = unused_name(docs, "doc"), unused_name(docs, "held")
+    repeats = stored(found.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_list("ranges").alias(held)))
 
     @F.pandas_udf(_CUT_TYPE)
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_without(*row, whole_characters) for row in zip(texts, found)], columns=_CUT_TYPE.names)
 
-    joined = docs.drop(*_CUT_TYPE.names).join(repeats, F.col("doc_id") == F.col("_doc"), "left")
-    return joined.withColumn("_cut", cut(text, F.col("_ranges"))).select("*", "_cut.*").drop("_doc", "_ranges", "_cut")
+    joined = docs.drop(*_CUT_TYPE.names).join(repeats, F.col("doc_id") == F.col(doc), "left")
+    done = unused_name(joined, "cut")
+    return joined.withColumn(done, cut(text, F.col(held))).select("*", f"{done}.*").drop(doc, held, done)

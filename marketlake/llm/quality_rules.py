@@ -1,14 +1,18 @@
 """Rule-based quality filter whose cutoffs come with a guarantee.
 
 Each rule compares one ratio of a text with a cutoff. Cutoffs are learned per
-stratum (language) from labelled holdout documents: starting at the most
-lenient one, a cutoff is accepted while an exact binomial test shows that the
-rule rejects at most ``MAX_FALSE_REJECTION`` of the good documents. The error
-level is divided by the number of strata and rules (Bonferroni); within one
-rule the cutoffs are tested in a fixed order that stops at the first failure,
-which needs no further correction. So with probability ``1 - ERROR_LEVEL`` no
-rule in any stratum rejects more good documents than allowed. A stratum with
-too few labels gets no cutoff, and nothing in it is rejected by these rules.
+stratum (language) from labelled holdout documents in two parts. One third of
+the good documents proposes sets of cutoffs, from lenient to strict: each rule
+takes the strictest cutoff that rejects no more than some share of them. The
+other two thirds test the sets as a whole: one is accepted while an exact
+binomial test shows that all rules together reject at most
+``MAX_FALSE_REJECTION`` of the good documents. The sets are tested in order and
+the first failure ends the test, which needs no correction; the error level is
+divided by the number of strata (Bonferroni). So with probability ``1 -
+ERROR_LEVEL`` no stratum loses more good documents than allowed.
+
+Strata with too few labels for such a proof are pooled and tested together, and
+the guarantee then holds for the pool. So do strata without any labels.
 """
 
 from __future__ import annotations
@@ -21,15 +25,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketlake.llm.stages import bound_batches, lookup, stored
+from marketlake.llm.stages import bound_batches, lookup, stored, unused_name
 from marketlake.llm.texts import slices, window_hashes, windows_within, word_hashes, words_of
 
-# Share of the good documents of a stratum that one rule may reject.
+# Share of the good documents of a stratum that the learned rules may reject together.
 MAX_FALSE_REJECTION = 0.01
 
-# Probability that some rule in some stratum exceeds that share.
+# Probability that some stratum exceeds that share.
 ERROR_LEVEL = 0.05
 
+# Good documents that a stratum needs to be tested on its own.
+MIN_GOOD_LABELS = 1_000
+
+# Shares of the proposing documents that each rule may reject, one for each set of cutoffs.
+PROPOSED_SHARES = (0.0, 0.0005, 0.001, 0.002, 0.003, 0.005)
+
 # Fixed base rules.
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -99,8 +109,9 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
     Columns of the same names are replaced.
     """
-    measured = bound_batches(docs).drop(*_MEASURES).withColumn("_measured", measure_text(F.col("text").cast("binary")))
-    return measured.select("*", "_measured.*").drop("_measured")
+    held = unused_name(docs, "measured")
+    measured = bound_batches(docs).drop(*_MEASURES).withColumn(held, measure_text(F.col("text").cast("binary")))
+    return measured.select("*", f"{held}.*").drop(held)
 
 
 def _ratios() -> dict[str, Column]:
@@ -142,41 +153,79 @@ def binomial_tail(rejected: int, total: int, share: float) -> float:
     return min(1.0, math.exp(log_term) * total_sum)
 
 
-def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Accepted cutoffs: one row per stratum, with a column per rule (null: no cutoff).
+_CUTOFFS = ", ".join(f"{rule} double" for rule in RULES)
+
+
+def _propose(batches):
+    """Sets of cutoffs of each stratum, numbered from lenient to strict, from the counts of rejected documents."""
+    for batch in batches:
+        rows = []
+        for row in batch.to_dict("records"):
+            for step, share in enumerate(PROPOSED_SHARES):
+                fitting = lambda rule: [cutoff for number, cutoff in enumerate(RULES[rule]) if row[f"{rule}_{number}"] <= share * row["total"]]
+                rows.append((row["pool"], step, *(min(fitting(rule), default=None) for rule in RULES)))
+        yield pd.DataFrame(rows, columns=["pool", "step", *RULES]).astype(dict.fromkeys(RULES, "float64"))
+
+
+def _accept(batches):
+    """The strictest accepted set of each stratum, from the tests of all its sets."""
+    for batch in batches:
+        rows = []
+        for pool, tests, pools in zip(batch["pool"], batch["tests"], batch["pools"]):
+            last = None
+            for test in sorted(tests, key=lambda test: test["step"]):
+                if binomial_tail(int(test["rejected"]), int(test["total"]), MAX_FALSE_REJECTION) > ERROR_LEVEL / pools:
+                    break
+                last = test["step"]
+            if last is not None:
+                rows.append((pool, last))
+        yield pd.DataFrame(rows, columns=["pool", "step"]).astype({"step": "int32"})
+
+
+def _breaks(limits: Column) -> Column:
+    """Whether a document exceeds one of the cutoffs of a struct; a null cutoff or struct rejects nothing."""
+    over = F.lit(False)
+    for rule, ratio in _ratios().items():
+        over = over | F.coalesce(ratio > limits[rule], F.lit(False))
+    return over
+
+
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", min_good: int = MIN_GOOD_LABELS) -> DataFrame:
+    """Accepted cutoffs: stratum, pooled (one row is for all strata not listed) and a column per rule (null: no cutoff).
 
     ``labels`` holds doc_id and good (boolean). Only documents that pass the
     base rules count, as only they meet the learned ones. Spark counts the
     rejected good documents per stratum, rule and cutoff, so what the tests
-    read has one row per stratum whatever the number of labels.
+    read has few rows per stratum whatever the number of labels.
     """
     good = labels.filter("good").select("doc_id").distinct()
-    ratios = _ratios()
-    held_out = measured.filter(~base_failure()).join(good, "doc_id", "left_semi").select(F.col(stratum).alias("stratum"), *[ratio.alias(rule) for rule, ratio in ratios.items()])
-    rejected = [F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{number}") for rule, cutoffs in RULES.items() for number, cutoff in enumerate(cutoffs)]
-    counts = stored(held_out.groupBy("stratum").agg(F.count("*").alias("total"), *rejected))
-    strata = counts.agg(F.count("*").alias("strata"))
-
-    def accept(batches):
-        for batch in batches:
-            out = {"stratum": batch["stratum"]}
-            for rule, cutoffs in RULES.items():
-                accepted = []
-                for _, row in batch.iterrows():
-                    level, last = ERROR_LEVEL / (row["strata"] * len(RULES)), None
-                    for number, cutoff in enumerate(cutoffs):
-                        if binomial_tail(int(row[f"{rule}_{number}"]), int(row["total"]), MAX_FALSE_REJECTION) > level:
-                            break
-                        last = cutoff
-                    accepted.append(last)
-                out[rule] = pd.Series(accepted, index=batch.index, dtype="float64")
-            yield pd.DataFrame(out)
-
-    schema = "stratum string, " + ", ".join(f"{rule} double" for rule in RULES)
-    return counts.crossJoin(F.broadcast(strata)).mapInPandas(accept, schema)
-
-
-def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    held_out = stored(
+        measured.filter(~base_failure()).join(good, "doc_id", "left_semi")
+        .select(F.col(stratum).alias("stratum"), *_MEASURES, (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("proposes"))
+    )
+    # Strata of their own; whatever is not among them belongs to the pool, whose number is 0.
+    own = stored(
+        held_out.groupBy("stratum").agg(F.count("*").alias("good")).filter(F.col("good") >= min_good)
+        .select(F.col("stratum").alias("own"), (F.monotonically_increasing_id() + 1).alias("number"))
+    )
+    pooled = held_out.join(lookup(own), F.col("stratum").eqNullSafe(F.col("own")), "left").withColumn("pool", F.coalesce("number", F.lit(0).cast("long")))
+    rejected = [F.count_if(ratio > cutoff).alias(f"{rule}_{number}") for rule, ratio in _ratios().items() for number, cutoff in enumerate(RULES[rule])]
+    proposed = pooled.filter("proposes").groupBy("pool").agg(F.count("*").alias("total"), *rejected)
+    sets = stored(proposed.mapInPandas(_propose, f"pool long, step int, {_CUTOFFS}"))
+    limits = sets.groupBy("pool").agg(F.collect_list(F.struct("step", *RULES)).alias("sets"))
+    # Every testing document meets the few sets of its own stratum.
+    tested = pooled.filter("NOT proposes").join(lookup(stored(limits)), "pool").withColumn("set", F.explode("sets"))
+    results = tested.groupBy("pool", F.col("set.step").alias("step")).agg(F.count("*").alias("total"), F.count_if(_breaks(F.col("set"))).alias("rejected"))
+    tests = stored(results.groupBy("pool").agg(F.collect_list(F.struct("step", "total", "rejected")).alias("tests")))
+    pools = tests.agg(F.count("*").alias("pools"))
+    accepted = tests.crossJoin(F.broadcast(pools)).mapInPandas(_accept, "pool long, step int")
+    found = sets.join(accepted, ["pool", "step"])
+    # A stratum of its own keeps its row even if none of its sets is accepted, so that it does not take those of the pool.
+    numbered = own.select("own", "number").union(own.sparkSession.range(1).select(F.lit(None).cast(own.schema["own"].dataType), F.lit(0).cast("long")))
+    return numbered.join(found.withColumnRenamed("pool", "number"), "number", "left").select(F.col("own").alias("stratum"), (F.col("number") == 0).alias("pooled"), *RULES)
+
+
+def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_good: int = MIN_GOOD_LABELS) -> DataFrame:
     """``docs`` with the counts of :func:`measure_documents`, base_failed and kept.
 
     ``kept`` is false when a base rule fails or a learned cutoff of the
@@ -185,15 +234,12 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
     Columns of the same names are replaced.
     """
     measured = measure_documents(docs)
-    cutoffs = stored(learn_cutoffs(measured, labels, stratum))
-    limits = lookup(cutoffs).select(F.col("stratum").alias("_stratum"), F.struct(*RULES).alias("_limits"))
-    within = [F.coalesce(ratio <= F.col("_limits")[rule], F.lit(True)) for rule, ratio in _ratios().items()]
-    passes = within[0]
-    for rule_passes in within[1:]:
-        passes = passes & rule_passes
-    judged = measured.join(limits, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-    return (
-        judged.withColumn("base_failed", base_failure())
-        .withColumn("kept", ~F.col("base_failed") & passes)
-        .drop("_stratum", "_limits")
-    )
+    cutoffs = stored(learn_cutoffs(measured, labels, stratum, min_good))
+    names = {name: unused_name(measured, name) for name in ("stratum", "listed", "limits", "pool")}
+    listed = lookup(cutoffs.filter("NOT pooled")).select(F.col("stratum").alias(names["stratum"]), F.lit(True).alias(names["listed"]), F.struct(*RULES).alias(names["limits"]))
+    pool = cutoffs.filter("pooled").select(F.struct(*RULES).alias(names["pool"]))  # one row
+    judged = measured.join(listed, F.col(stratum).eqNullSafe(F.col(names["stratum"])), "left").crossJoin(F.broadcast(pool))
+    breaks = F.when(F.col(names["listed"]), _breaks(F.col(names["limits"]))).otherwise(_breaks(F.col(names["pool"])))
+    failed = base_failure()
+    kept = [name for name in measured.columns if name.lower() not in ("base_failed", "kept")]
+    return judged.select(*kept, failed.alias("base_failed"), (~failed & ~breaks).alias("kept"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.shared_keys import COUNT_MARK, REPEATED, SHARED, found_values, shared_keys
-from marketlake.llm.stages import stored
+from marketlake.llm.stages import stored, unused_name
 from marketlake.llm.texts import scramble, window_hashes, windows_within, word_hashes, words_of
 
 # Words of a shingle, and the similarity in percent from which on documents are linked.
@@ -193,11 +193,12 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIM
 
     links = open_.select("doc_id", "size", "shared").join(blocks, "doc_id").groupBy("pair").applyInPandas(multiply, "a long, b long")
     groups = connected_components(links.union(copies))
+    doc = unused_name(docs, "doc")
     result = listed.select("doc_id", "size").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        F.col("doc_id").alias("_doc"), F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        F.col("doc_id").alias(doc), F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
     kept = docs.drop("n_shingles", "component_id")
-    return kept.join(result, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    return kept.join(result, F.col("doc_id") == F.col(doc), "left").drop(doc)
 
 
 def _meetings(batches):

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from marketlake.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from marketlake.llm.chat_format import PARTS_TYPE, format_chats, learned_text, read_turns
 from marketlake.llm.phrase_fingerprint import fingerprint, likeness
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
-from marketlake.llm.quality_rules import apply_rules, binomial_tail
+from marketlake.llm.quality_rules import apply_rules, binomial_tail, learn_cutoffs, measure_documents
 from marketlake.llm.source_mix import mix_sources
 from marketlake.llm.warc_archive import archive_pages, read_records
 
@@ -144,3 +145,48 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     printed = fingerprint(spark.createDataFrame(rows, "a string, b string, c string"), {"fa": "a", "fb": "b", "fc": "c"})
     near = printed.select(likeness(F.col("fa"), F.col("fb")), likeness(F.col("fa"), F.col("fc"))).collect()
     assert near[0][0] > near[0][1] + 0.15 and near[1][0] == 1 and near[2][0] == 1
+
+
+def _measured_texts(seed: int, count: int) -> list[tuple]:
+    """Good texts of plain words and bad ones full of symbols, made up for the test, in one large and two small languages."""
+    draw = random.Random(seed)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randrange(2, 8)))
+    rows = []
+    for number in range(count):
+        text = [word() for _ in range(60)]
+        if number % 5 == 0:
+            text = [part + " ##" for part in text]
+        rows.append((number, " ".join(text), ["en", "en", "en", "de", None][number % 7 % 5], "kept", "kept"))
+    return rows
+
+
+def test_learned_cutoffs_reject_junk_within_their_limit(spark):
+    rows = _measured_texts(7, 5000)
+    docs = spark.createDataFrame(rows + [(9000, rows[0][1], "xx", "kept", "kept")], "doc_id long, text string, lang string, _limits string, _stratum string").cache()
+    labels = spark.createDataFrame([(number, number % 5 != 0) for number, *_ in rows], "doc_id long, good boolean")
+    # English is tested on its own, the others and a language without labels together.
+    cutoffs = learn_cutoffs(measure_documents(docs), labels).collect()
+    assert sorted((row.stratum or "", row.pooled) for row in cutoffs) == [("", True), ("en", False)]
+    found = {row.doc_id: row for row in apply_rules(docs, labels).collect()}
+    assert len(found) == 5001 and all(row._limits == row._stratum == "kept" for row in found.values())
+    assert not any(found[number].kept for number in range(0, 5000, 5)) and not found[9000].kept
+    for lang in ("en", "de", None):
+        good = [found[number].kept for number, _, own, *_ in rows if own == lang and number % 5]
+        assert good.count(False) <= 0.01 * len(good)
+    # A pool that is too small proves nothing, so nothing is rejected.
+    few = labels.filter("doc_id < 300")
+    assert apply_rules(docs, few).filter("NOT kept").count() == 0
+
+
+def test_rule_counts_equal_a_direct_count(spark):
+    texts = [*ODD_TEXTS, "a b c a b c\nx\n x\nx\n\n \n", "## $$ #\x1f#", "one two three two three one two three " * 20]
+    found = {row.doc_id: row for row in measure_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for number, text in enumerate(texts):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+        repeated = {place for at, window in enumerate(windows) if windows.count(window) > 1 for place in range(at, at + 3)}
+        row = found[number]
+        assert (row.n_words, row.word_chars, row.n_symbols) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)))
+        assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
