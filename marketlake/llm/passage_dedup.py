@@ -135,8 +135,12 @@ def _stretches(width: int, parts: int = 1):
                 owners = np.searchsorted(begins, first, side="right") - 1
                 for a, b, key, owner in zip(first.tolist(), last.tolist(), hashes.astype(np.int64).tolist(), owners.tolist()):
                     held.setdefault((key, joined[a : b + width]), []).append(own[owner] + (0, a - int(begins[owner])))
-            places = [np.concatenate(at).tobytes() for at in held.values()]
-            yield pd.DataFrame({"anchor": np.array([key for key, _ in held], np.int64), "stretch": [text for _, text in held], "places": places})
+            places = [np.concatenate(at) for at in held.values()]
+            first = [tuple(at[np.lexsort((at[:, 1], at[:, 0]))[0]].tolist()) for at in places]
+            yield pd.DataFrame({
+                "anchor": np.array([key for key, _ in held], np.int64), "stretch": [text for _, text in held], "places": [at.tobytes() for at in places],
+                "first_doc": np.array([doc for doc, _ in first], np.int64), "first_at": np.array([at for _, at in first], np.int64),
+            })
 
     return cut
 
@@ -164,9 +168,9 @@ def _split_stretches(stretches: DataFrame, width: int, parts: int) -> DataFrame:
     return rows.join(repeated, "doc_id").mapInPandas(_stretches(width, parts), _STRETCHES)
 
 
-def _repeated_ranges(texts: list[bytes], counts: np.ndarray, width: int) -> list[bytes | None]:
-    """For each distinct stretch, with the number of its places, the byte ranges that repeated windows cover."""
-    marked = np.flatnonzero(repeated_windows(texts, counts, width))
+def _covered_ranges(texts: list[bytes], marks: np.ndarray, width: int) -> list[bytes | None]:
+    """For each text the byte ranges that windows at the marked starts in the joined texts cover; None if there are none."""
+    marked = np.flatnonzero(marks)
     first = np.flatnonzero(np.r_[True, np.diff(marked) != 1]) if len(marked) else marked
     last = np.r_[first[1:], len(marked)] - 1 if len(marked) else marked
     lengths = np.array([len(text) for text in texts], np.int64)
@@ -181,21 +185,23 @@ def _sort_suffixes(width: int):
     """Sort the suffixes of distinct stretches, which come in anchor order, in groups of whole anchors."""
 
     def sort(batches):
-        texts, counts, names, size, current = [], [], [], 0, None
+        texts, rows, size, current = [], [], 0, None
 
         def settled():
-            found = pd.DataFrame({"name": names, "ranges": _repeated_ranges(texts, np.array(counts, np.int64), width)})
+            found = pd.DataFrame(rows, columns=["name", "times", "first_doc", "first_at"])
+            marked, leading = repeated_windows(texts, found.pop("times").to_numpy(np.int64), width, found[["first_doc", "first_at"]].to_numpy(np.int64))
+            found["ranges"] = _covered_ranges(texts, marked, width)
+            found["ranges_at_first"] = _covered_ranges(texts, marked & ~leading, width)
             return found[found["ranges"].notna()]
 
         for batch in batches:
-            for anchor, stretch, name, times in zip(batch["anchor"], batch["stretch"], batch["name"], batch["times"]):
+            for anchor, stretch, *row in batch[["anchor", "stretch", "name", "times", "first_doc", "first_at"]].itertuples(index=False):
                 if anchor != current and size >= _SORT_BYTES:
                     yield settled()
-                    texts, counts, names, size = [], [], [], 0
+                    texts, rows, size = [], [], 0
                 current = anchor
                 texts.append(stretch)
-                counts.append(times)
-                names.append(name)
+                rows.append(row)
                 size += len(stretch)
         if texts:
             yield settled()
@@ -203,22 +209,33 @@ def _sort_suffixes(width: int):
     return sort
 
 
-def _place_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _place_ranges(keep_first: bool):
     """Ranges of stretches at each of their places, gathered by document."""
-    for batch in batches:
-        docs, ranges = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
-        for places, found in zip(batch["places"], batch["ranges"]):
-            at, inside = np.frombuffer(places, np.int64).reshape(-1, 2), np.frombuffer(found, np.int64).reshape(-1, 2)
-            docs.append(np.repeat(at[:, 0], len(inside)))
-            ranges.append((at[:, None, 1:] + inside).reshape(-1, 2))
-        docs, ranges = np.concatenate(docs), np.concatenate(ranges)
-        order = np.argsort(docs, kind="stable")
-        docs, ranges = docs[order], ranges[order]
-        starts = group_starts(docs)
-        yield pd.DataFrame({"doc_id": docs[starts], "ranges": [ranges[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(docs)])]})
-
-
-_STRETCHES = "anchor long, stretch binary, places binary"
+
+    def place(batches):
+        for batch in batches:
+            docs, ranges = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+
+            def put(at: np.ndarray, found: bytes | None):
+                inside = np.frombuffer(found or b"", np.int64).reshape(-1, 2)
+                docs.append(np.repeat(at[:, 0], len(inside)))
+                ranges.append((at[:, None, 1:] + inside).reshape(-1, 2))
+
+            for row in batch.itertuples():
+                at = np.frombuffer(row.places, np.int64).reshape(-1, 2)
+                first = (at == (row.first_doc, row.first_at)).all(axis=1) & keep_first
+                put(at[~first], row.ranges)
+                put(at[first], row.ranges_at_first)
+            docs, ranges = np.concatenate(docs), np.concatenate(ranges)
+            order = np.argsort(docs, kind="stable")
+            docs, ranges = docs[order], ranges[order]
+            starts = group_starts(docs)
+            yield pd.DataFrame({"doc_id": docs[starts], "ranges": [ranges[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(docs)])]})
+
+    return place
+
+
+_STRETCHES = "anchor long, stretch binary, places binary, first_doc long, first_at long"
 _CUT_TYPE = StructType([*(StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
 
 
@@ -241,12 +258,13 @@ def crowded_anchors(stretches: DataFrame, limit: int) -> DataFrame:
     return distinct.groupBy("anchor").agg(F.sum("size").alias("size")).filter(F.col("size") > limit).select("anchor")
 
 
-def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_characters: bool = False, sort_bytes: int = _SORT_BYTES) -> DataFrame:
+def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_characters: bool = False, sort_bytes: int = _SORT_BYTES, keep_first: bool = False) -> DataFrame:
     """``docs`` with n_bytes, n_removed, n_spans (maximal removed runs) and kept (binary).
 
     Every byte of a text is removed that a repeated string of ``width`` bytes
     covers. A string is repeated if it also starts anywhere else, in the same
-    document or another; all its places are removed. Texts are taken as UTF-8
+    document or another; all its places are removed, with ``keep_first`` all but
+    the first (smallest doc_id, then offset). Texts are taken as UTF-8
     bytes and repeats are judged on the input, not on what is left. ``width`` is
     64 at least. With ``whole_characters`` a character goes if one of its bytes
     does, so that the rest is valid text. Stretches around one anchor are sorted
@@ -268,9 +286,10 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
         parts *= 2
         stretches = stored(_split_stretches(stretches.join(lookup(crowded), "anchor", "left_semi"), width, parts))
     every, name = reduce(DataFrame.unionByName, [*ready, stretches]), F.unhex(F.sha2("stretch", 256)).alias("name")
-    distinct = every.groupBy("anchor", "stretch").agg(F.sum(F.floor(F.octet_length("places") / 16)).alias("times")).select("anchor", "stretch", name, "times")
-    repeated = distinct.repartition(ranges, "anchor").sortWithinPartitions("anchor").mapInPandas(_sort_suffixes(width), "name binary, ranges binary")
-    found = every.select(name, "places").join(repeated, "name").select("places", "ranges").mapInPandas(_place_ranges, "doc_id long, ranges binary")
+    distinct = every.groupBy("anchor", "stretch").agg(F.sum(F.floor(F.octet_length("places") / 16)).alias("times"), F.min(F.struct("first_doc", "first_at")).alias("first"))
+    distinct = distinct.select("anchor", "stretch", name, "times", "first.*")
+    repeated = distinct.repartition(ranges, "anchor").sortWithinPartitions("anchor").mapInPandas(_sort_suffixes(width), "name binary, first_doc long, first_at long, ranges binary, ranges_at_first binary")
+    found = every.select(name, "places").join(repeated, "name").drop("name").mapInPandas(_place_ranges(keep_first), "doc_id long, ranges binary")
     doc, held = unused_name(docs, "doc"), unused_name(docs, "held")
     repeats = stored(found.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_list("ranges").alias(held)))
 

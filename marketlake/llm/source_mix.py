@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.stages import lookup, stored
+from marketlake.llm.stages import lookup, set_aside, stored
 from marketlake.llm.texts import WORD_PATTERN
 
 # Weights of the sources in code-point order of their names, repeating.
@@ -24,6 +24,9 @@ MAX_EPOCHS = 3
 # Ranges into which the keys of a source are counted to find its last document.
 _KEY_RANGES = 1 << 16
 
+# Columns that the mix adds on its way.
+_OWN_COLUMNS = ("_key", "_range", "_source", "_epochs", "_rest", "_cut")
+
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
@@ -83,6 +86,7 @@ def mix_sources(
     No source is gathered in one task: its keys are counted in ranges, and only
     the range in which the budget ends is sorted.
     """
+    docs, back = set_aside(docs, _OWN_COLUMNS)
     unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))  # null, and without effect on the hash, for all others
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "size", unnamed), 11) + 1) / float(1 << 53)
     sized = docs.withColumn("size", word_count(F.col("text")))
@@ -124,4 +128,5 @@ def mix_sources(
         .join(lookup(plan), same_source, "left")
         .withColumn("taken", F.col("size") * F.col("_epochs") + once_more)
         .select(*[c for c in docs.columns if c not in (*added, "size")], "size", *added)
+        .withColumnsRenamed(back)
     )

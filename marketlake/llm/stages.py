@@ -58,3 +58,15 @@ def unused_name(df: DataFrame, name: str) -> str:
     while (name := f"_{name}").lower() in taken:
         pass
     return name
+
+
+def set_aside(df: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with those of the named columns that it has under other names, and what to rename back afterwards."""
+    back = {}
+    for column in df.columns:
+        if column.lower() in names:
+            free = unused_name(df, column)
+            while free.lower() in names:
+                free = f"_{free}"
+            df, back[free] = df.withColumnRenamed(column, free), column
+    return df, back

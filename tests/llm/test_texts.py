@@ -16,9 +16,12 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from marketlake.llm.chat_format import PARTS_TYPE, format_chats, learned_text, read_turns
+from marketlake.llm.passage_dedup import remove_passages
 from marketlake.llm.phrase_fingerprint import fingerprint, likeness
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
 from marketlake.llm.quality_rules import apply_rules, binomial_tail, learn_cutoffs, measure_documents
+from marketlake.llm.shingle_join import join_similar
+from marketlake.llm.simhash import add_fingerprints, link_fingerprints
 from marketlake.llm.source_mix import mix_sources
 from marketlake.llm.warc_archive import archive_pages, read_records
 
@@ -190,3 +193,19 @@ def test_rule_counts_equal_a_direct_count(spark):
         row = found[number]
         assert (row.n_words, row.word_chars, row.n_symbols) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)))
         assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+
+
+def test_extra_columns_come_back_whatever_their_names(spark):
+    names = ("_source", "_epochs", "_rest", "_cut", "_key", "_doc", "_ranges", "_limits", "_stratum", "_measured", "_print", "_held", "_found")
+    docs = spark.createDataFrame([(number, f"some words here {number}", "en", "a", *names) for number in range(3)], ", ".join(["doc_id long, text string, lang string, source string", *(f"{name} string" for name in names)]))
+    labels = spark.createDataFrame([(1, True)], "doc_id long, good boolean")
+    for result in (mix_sources(docs), join_similar(docs), remove_passages(docs), apply_rules(docs, labels), link_fingerprints(add_fingerprints(docs)), score_quality(docs, train_quality_model(docs, labels))):
+        rows = result.collect()
+        assert len(rows) == 3 and all(row[name] == name for row in rows for name in names)
+
+
+def test_targets_share_all_words_by_weight(spark):
+    # Sizes 100, 10 and 90 at weights 5, 2 and 1: the second stops at 30, the others share 170 as 5 to 1.
+    docs = [(1, "a", "w " * 100), (2, "b", "w " * 10), (3, None, "w " * 90)]
+    rows = mix_sources(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()
+    assert {row.source: round(row.target, 6) for row in rows} == {"a": round(170 * 5 / 6, 6), "b": 30, None: round(170 / 6, 6)}
