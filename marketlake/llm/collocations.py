@@ -45,6 +45,9 @@ _HELD_BYTES = 16 << 20
 # Bytes of text whose fingerprints one range of them takes in, about.
 _RANGE_BYTES = 16 << 20
 
+# Words whose bytes are hashed at a time.
+_STEP = 1 << 15
+
 _BASE = 0x9E3779B97F4A7C15
 _SPACE, _BREAK = 32, 10
 
@@ -99,8 +102,12 @@ def runs_of_words(lang: str, text: bytes, longest: int) -> tuple[np.ndarray, np.
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     # Bytes count as spread-out numbers, so that short words differ in all bits.
     spread = scramble(np.arange(1, 257, dtype=np.uint64))
-    words = window_prints(spread[data], starts, ends) ^ np.frombuffer(lang.encode().ljust(8)[:8], np.uint64)
-    piece = np.cumsum(data == _BREAK)[starts] if len(starts) else starts
+    words = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(starts), _STEP):
+        first, last = starts[at : at + _STEP], ends[at : at + _STEP]
+        words[at : at + _STEP] = window_prints(spread[data[first[0] : last[-1]]], first - first[0], last - first[0])
+    words ^= np.frombuffer(lang.encode().ljust(8)[:8], np.uint64)
+    piece = np.searchsorted(np.flatnonzero(data == _BREAK), starts)
     begin, end, prints = [], [], []
     for width in range(1, min(longest, len(starts)) + 1):
         first = np.flatnonzero(piece[width - 1 :] == piece[: len(piece) - width + 1])
