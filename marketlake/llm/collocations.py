@@ -39,7 +39,7 @@ BEST_PHRASES = 2_000
 NO_LANGUAGE = "und"
 
 # Bytes of text per slice, and bytes that a task holds in unfinished slices.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _HELD_BYTES = 16 << 20
 
 # Bytes of text whose fingerprints one range of them takes in, about.

@@ -39,7 +39,10 @@ _MIX = [np.uint64(odd) for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165
 
 # Windows whose anchors are looked for at a time, and bytes whose suffixes are sorted together, about.
 _STEP = 1 << 19
-_SORT_BYTES = 2 << 20
+_SORT_BYTES = 1 << 20
+
+# Bytes of distinct stretches around one anchor from which on its windows get more anchors.
+_CROWDED_BYTES = 2 << 20
 
 def _words_at(data: bytes) -> np.ndarray:
     """The eight bytes from every position on as one number."""
@@ -181,7 +184,7 @@ def _covered_ranges(texts: list[bytes], marks: np.ndarray, width: int) -> list[b
     return [ranges[a:b].tobytes() if b > a else None for a, b in zip(cuts, cuts[1:])]
 
 
-def _sort_suffixes(width: int):
+def _sort_suffixes(width: int, keep_first: bool):
     """Sort the suffixes of distinct stretches, which come in anchor order, in groups of whole anchors."""
 
     def sort(batches):
@@ -189,9 +192,10 @@ def _sort_suffixes(width: int):
 
         def settled():
             found = pd.DataFrame(rows, columns=["name", "times", "first_doc", "first_at"])
-            marked, leading = repeated_windows(texts, found.pop("times").to_numpy(np.int64), width, found[["first_doc", "first_at"]].to_numpy(np.int64))
+            times, firsts = found.pop("times").to_numpy(np.int64), found[["first_doc", "first_at"]].to_numpy(np.int64)
+            marked, leading = repeated_windows(texts, times, width, firsts) if keep_first else (repeated_windows(texts, times, width), None)
             found["ranges"] = _covered_ranges(texts, marked, width)
-            found["ranges_at_first"] = _covered_ranges(texts, marked & ~leading, width)
+            found["ranges_at_first"] = _covered_ranges(texts, marked & ~leading, width) if keep_first else None
             return found[found["ranges"].notna()]
 
         for batch in batches:
@@ -258,7 +262,7 @@ def crowded_anchors(stretches: DataFrame, limit: int) -> DataFrame:
     return distinct.groupBy("anchor").agg(F.sum("size").alias("size")).filter(F.col("size") > limit).select("anchor")
 
 
-def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_characters: bool = False, sort_bytes: int = _SORT_BYTES, keep_first: bool = False) -> DataFrame:
+def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_characters: bool = False, sort_bytes: int = _CROWDED_BYTES, keep_first: bool = False) -> DataFrame:
     """``docs`` with n_bytes, n_removed, n_spans (maximal removed runs) and kept (binary).
 
     Every byte of a text is removed that a repeated string of ``width`` bytes
@@ -288,7 +292,7 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
     every, name = reduce(DataFrame.unionByName, [*ready, stretches]), F.unhex(F.sha2("stretch", 256)).alias("name")
     distinct = every.groupBy("anchor", "stretch").agg(F.sum(F.floor(F.octet_length("places") / 16)).alias("times"), F.min(F.struct("first_doc", "first_at")).alias("first"))
     distinct = distinct.select("anchor", "stretch", name, "times", "first.*")
-    repeated = distinct.repartition(ranges, "anchor").sortWithinPartitions("anchor").mapInPandas(_sort_suffixes(width), "name binary, first_doc long, first_at long, ranges binary, ranges_at_first binary")
+    repeated = distinct.repartition(ranges, "anchor").sortWithinPartitions("anchor").mapInPandas(_sort_suffixes(width, keep_first), "name binary, first_doc long, first_at long, ranges binary, ranges_at_first binary")
     found = every.select(name, "places").join(repeated, "name").drop("name").mapInPandas(_place_ranges(keep_first), "doc_id long, ranges binary")
     doc, held = unused_name(docs, "doc"), unused_name(docs, "held")
     repeats = stored(found.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_list("ranges").alias(held)))

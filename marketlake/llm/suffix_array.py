@@ -99,20 +99,23 @@ def repeated_windows(texts: list[bytes], places: np.ndarray, width: int, firsts:
 
     ``places`` tells in how many places each text stands. With ``firsts``, the
     first place of each text as (document, offset), a second result marks the
-    windows that stand nowhere before their text's first place.
+    repeated windows that stand nowhere before their text's first place.
     """
     ordered, reaches = sorted_windows(texts, width)
     marked = np.zeros(sum(map(len, texts)), bool)
     leading = marked.copy()
     if len(ordered):
         groups = np.flatnonzero(~reaches)
-        if firsts is not None:
-            lengths = np.array([len(text) for text in texts], np.int64)
-            owner = np.repeat(np.arange(len(texts)), lengths)[ordered]
-            rank = np.empty(len(ordered), np.int64)
-            rank[np.lexsort((firsts[owner, 1] + ordered - (np.cumsum(lengths) - lengths)[owner], firsts[owner, 0]))] = np.arange(len(ordered))
-            leading[ordered] = rank == np.repeat(np.minimum.reduceat(rank, groups), np.diff(np.r_[groups, len(ordered)]))
         counts = np.repeat(places, [len(text) for text in texts])[ordered]
         several = np.add.reduceat(counts, groups) > 1
-        marked[ordered[np.repeat(several, np.diff(np.r_[groups, len(ordered)]))]] = True
+        sizes = np.diff(np.r_[groups, len(ordered)])
+        ordered, sizes = ordered[np.repeat(several, sizes)], sizes[several]
+        marked[ordered] = True
+        if firsts is not None and len(ordered):
+            ends = np.cumsum([len(text) for text in texts])
+            owner = np.searchsorted(ends, ordered, side="right")
+            offset = firsts[owner, 1] + ordered - np.r_[0, ends[:-1]][owner]
+            rank = np.empty(len(ordered), np.int64)
+            rank[np.lexsort((offset, firsts[owner, 0]))] = np.arange(len(ordered))
+            leading[ordered] = rank == np.repeat(np.minimum.reduceat(rank, np.cumsum(sizes) - sizes), sizes)
     return marked if firsts is None else (marked, leading)
