@@ -114,13 +114,16 @@ def filter_new_issues(debt: DataFrame, issue_only: bool = True) -> DataFrame:
     return debt.filter(announces_issue("summary"))
 
 
-def notice_requests(selected: DataFrame, notice_base: str = DEFAULT_NOTICE_BASE, is_sukuk: bool = False) -> DataFrame:
-    """Page URL, sukuk flag and issuer (first stock code, stripped)."""
+def notice_requests(
+    selected: DataFrame, notice_base: str = DEFAULT_NOTICE_BASE, is_sukuk: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Page URL, sukuk flag and issuer (first stock code, stripped); ``keep`` names columns that are carried along."""
     return selected.select(
         "disclosure_index",
         F.concat(F.lit(notice_base), F.col("disclosure_index").cast("string")).alias("url"),
         F.lit(is_sukuk).alias("is_sukuk"),
         strip(F.split_part(F.col("stock_codes"), F.lit(","), F.lit(1))).alias("issuer"),
+        *keep,
     )
 
 
@@ -255,15 +258,19 @@ def rates_from_titles(results: DataFrame) -> DataFrame:
     return results.select("url", "result_pos", rate_from_title("title").alias("rate"))
 
 
+def rated_hits(results: DataFrame) -> DataFrame:
+    """Search results for an ISIN that link to cbonds.com and have a number, with that ``rate``."""
+    rated = results.withColumn("rate", rate_from_title("title"))
+    return rated.filter(F.col("link").contains("cbonds.com") & F.col("rate").isNotNull() & F.col("isin").isNotNull())
+
+
 def first_rate_hint(results: DataFrame) -> DataFrame:
     """Per ISIN, the rate of the first result linking to cbonds.com with a number.
 
     First means smallest result_pos, then smallest url. The aggregate is a
     ``min_by`` that is partially computed before the shuffle.
     """
-    rated = results.select("isin", "url", "result_pos", "link", rate_from_title("title").alias("rate"))
-    hits = rated.filter(F.col("link").contains("cbonds.com") & F.col("rate").isNotNull() & F.col("isin").isNotNull())
-    return hits.groupBy("isin").agg(F.min_by("rate", F.struct("result_pos", "url")).alias("hint"))
+    return rated_hits(results).groupBy("isin").agg(F.min_by("rate", F.struct("result_pos", "url")).alias("hint"))
 
 
 # ------------------------------------------------------------ cash flows
@@ -293,17 +300,17 @@ def _cash_aggregates() -> list[tuple[str, str]]:
     ]
 
 
-def notice_window(parsed: DataFrame) -> DataFrame:
+def notice_window(parsed: DataFrame, notice: str = "disclosure_index") -> DataFrame:
     """Parsed rows with their notice's terms and cash-flow summary on every row.
 
-    One window over ``disclosure_index`` computes all notice-level values, so
+    One window over the columns that tell notices apart computes all notice-level values, so
     the parsed pages are shuffled once and every later output (the notice
     row, the kept cash-flow rows) is a filter on this one frame. ``_notice``
     marks one row per notice and ``_kept`` the cash-flow rows that survive
     the footer drop.
     """
     aggs = [
-        f"{agg} OVER (PARTITION BY disclosure_index) AS {name}" for name, agg in _term_aggregates() + _cash_aggregates()
+        f"{agg} OVER (PARTITION BY {notice}) AS {name}" for name, agg in _term_aggregates() + _cash_aggregates()
     ]
     marker = "part = 'field' AND (row_pos IS NULL OR row_pos = 1) AS _notice"
     return parsed.selectExpr("*", *aggs, marker, f"coalesce({_KEPT_ROW_SQL}, false) AS _kept")
@@ -322,6 +329,7 @@ def notice_rows(windowed: DataFrame) -> DataFrame:
         "cells",
         "issuer",
         "is_sukuk",
+        "version",
         F.col("notice_table_count").alias("table_count"),
         *TERM_COLUMNS,
         _missing_value().alias("missing_value"),
@@ -441,8 +449,8 @@ def evaluate_notices(
     return evaluated.withColumn("reason", reason).withColumn("instrument_type", itype)
 
 
-def security_master(notices: DataFrame) -> DataFrame:
-    """The sixteen security columns of every evaluated notice."""
+def security_master(notices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The sixteen security columns of every evaluated notice; ``keep`` names columns that are carried along."""
     return notices.select(
         "disclosure_index",
         F.col("isin").alias("ISIN_CODE"),
@@ -460,6 +468,7 @@ def security_master(notices: DataFrame) -> DataFrame:
         F.col("issued_amount").alias("totalIssuedAmount"),
         F.lit(None).cast("string").alias("securityType"),
         F.lit(None).cast("string").alias("fundUser"),
+        *keep,
     )
 
 

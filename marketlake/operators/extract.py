@@ -7,13 +7,17 @@ the worker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.config import CASHFLOW_TABLE_POSITION, SCHEDULE_TABLE_COUNT
 from marketlake.operators import page_parsing as pp
 
 
+def _version(pages: DataFrame) -> Column:
+    return F.col("version") if "version" in pages.columns else F.lit(None).cast("string").alias("version")
+
+
 def parse_notice_pages(
     pages: DataFrame,
     schedule_tables: int = SCHEDULE_TABLE_COUNT,
@@ -25,9 +29,10 @@ def parse_notice_pages(
     all-NULL row for a page without label rows). Pages with at least
     ``schedule_tables`` tables also give ``part = 'cash'`` rows from the
     cash-flow table: row_pos, cells, row_count and the page's bad/has_* flags
-    (one row with NULL row_pos when the table yields no data row).
+    (one row with NULL row_pos when the table yields no data row). Pages may
+    have a ``version`` text, which is handed on.
     """
-    return pages.select("disclosure_index", "issuer", "is_sukuk", "html").mapInPandas(
+    return pages.select("disclosure_index", "issuer", "is_sukuk", _version(pages), "html").mapInPandas(
         pp.notice_batches(schedule_tables, cash_position), pp.NOTICE_PARSE_SCHEMA
     )
 
@@ -50,11 +55,12 @@ def extract_cashflow_rows(parsed: DataFrame) -> DataFrame:
 
 
 def extract_search_results(search_pages: DataFrame) -> DataFrame:
-    """Results of usable search pages, with the ISIN quoted in the page URL."""
-    rows = search_pages.select("url", "html").mapInPandas(pp.search_batches, pp.SEARCH_SCHEMA)
+    """Results of usable search pages, with the ISIN quoted in the page URL and the page's ``version`` if it has one."""
+    rows = search_pages.select("url", _version(search_pages), "html").mapInPandas(pp.search_batches, pp.SEARCH_SCHEMA)
+    kept = ["version"] if "version" in search_pages.columns else []
     isin = F.regexp_extract("url", r'"([^"]*)"', 1)
     return rows.select(
-        "url", F.when(F.col("url").rlike('"[^"]*"'), isin).alias("isin"), "result_pos", "link", "title"
+        "url", F.when(F.col("url").rlike('"[^"]*"'), isin).alias("isin"), "result_pos", "link", "title", *kept
     )
 
 

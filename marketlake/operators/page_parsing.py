@@ -218,19 +218,19 @@ def ipo_fields(doc: Node) -> list[tuple[int | None, str | None, str | None]] | N
 # ------------------------------------------------ mapInPandas batch functions
 
 NOTICE_PARSE_SCHEMA = (
-    "disclosure_index bigint, issuer string, is_sukuk boolean, part string, table_count int, row_pos int, label string, value string, "
+    "disclosure_index bigint, issuer string, is_sukuk boolean, version string, part string, table_count int, row_pos int, label string, value string, "
     "cells map<string,string>, row_count int, bad boolean, has_date boolean, has_periodic boolean, "
     "has_annual boolean"
 )
-SEARCH_SCHEMA = "url string, result_pos int, link string, title string"
+SEARCH_SCHEMA = "url string, version string, result_pos int, link string, title string"
 LISTING_SCHEMA = "url string, entry_pos int, is_new boolean, link string, issuer string"
 IPO_FIELDS_SCHEMA = "url string, row_pos int, label string, value string"
 
 
-def _notice_rows(index, issuer, is_sukuk, html, schedule_tables, cash_position):
+def _notice_rows(index, issuer, is_sukuk, version, html, schedule_tables, cash_position):
     doc = parse_html(html)
     table_count = len(doc.find_all("table"))
-    base = {"disclosure_index": index, "issuer": issuer, "is_sukuk": is_sukuk, "table_count": table_count}
+    base = {"disclosure_index": index, "issuer": issuer, "is_sukuk": is_sukuk, "version": version, "table_count": table_count}
     fields = notice_fields(doc) or [(None, None, None)]
     for pos, label, value in fields:
         yield {**base, "part": "field", "row_pos": pos, "label": label, "value": value}
@@ -249,16 +249,15 @@ _NOTICE_COLUMNS = [f.split()[0] for f in NOTICE_PARSE_SCHEMA.split(", ")]
 
 
 def notice_batches(schedule_tables: int, cash_position: int):
-    """Batch function: (disclosure_index, issuer, is_sukuk, html) pages to field
-    and cash-flow rows; the issuer and sukuk flag are passed through."""
+    """Batch function: (disclosure_index, issuer, is_sukuk, version, html) pages to
+    field and cash-flow rows; all but the page itself is passed through."""
 
     def run(batches):
         for batch in batches:
             rows = []
-            keys = zip(batch["disclosure_index"], batch["issuer"], batch["is_sukuk"], batch["html"])
-            for index, issuer, is_sukuk, html in keys:
+            for index, issuer, is_sukuk, version, html in batch.itertuples(index=False):
                 issuer = None if issuer is None or issuer != issuer else issuer
-                for row in _notice_rows(int(index), issuer, bool(is_sukuk), html, schedule_tables, cash_position):
+                for row in _notice_rows(int(index), issuer, bool(is_sukuk), version, html, schedule_tables, cash_position):
                     rows.append([row.get(c) for c in _NOTICE_COLUMNS])
             yield pd.DataFrame(rows, columns=_NOTICE_COLUMNS, dtype=object)
 
@@ -266,10 +265,10 @@ def notice_batches(schedule_tables: int, cash_position: int):
 
 
 def search_batches(batches):
-    """Batch function: (url, html) search pages to result rows."""
+    """Batch function: (url, version, html) search pages to result rows."""
     for batch in batches:
-        rows = [(url, *r) for url, html in zip(batch["url"], batch["html"]) for r in search_results(parse_html(html))]
-        yield pd.DataFrame(rows, columns=["url", "result_pos", "link", "title"], dtype=object)
+        rows = [(url, version, *r) for url, version, html in batch.itertuples(index=False) for r in search_results(parse_html(html))]
+        yield pd.DataFrame(rows, columns=["url", "version", "result_pos", "link", "title"], dtype=object)
 
 
 def listing_batches(batches):

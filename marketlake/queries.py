@@ -25,6 +25,7 @@ from marketlake.operators import ipos as ipo_ops
 from marketlake.operators import prices as price_ops
 from marketlake.operators import returns
 from marketlake.plans import daily
+from marketlake.plans.bond_history import BondHistory
 from marketlake.plans.bonds import BondPlan
 from marketlake.plans.exports import export_bond_tables, export_eod_prices, update_registry
 from marketlake.plans.ipos import IpoPlan
@@ -197,6 +198,11 @@ def all_debt_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export_debt(spark, tables_dir, "all_debt", _every_notice_plan(spark, tables_dir, is_sukuk=False))
 
 
+def security_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the record of each interest-bearing debt notice, with the time it was valid."""
+    return BondHistory(load_table(spark, tables_dir, "disclosure_feed"), _all_notice_pages(spark, tables_dir), DEFAULT_AS_OF, issue_only=False).securities
+
+
 def coupon_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coupon payments due from the run date on, with their amounts."""
     return debt_ops.coupon_calendar(_bond_plan(spark, tables_dir).accepted, DEFAULT_AS_OF)

@@ -6,22 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_page_snapshots(pages: DataFrame, kind: str | None = None) -> DataFrame:
-    """The latest fetch of every URL and whether that page can be used.
+def page_fetches(pages: DataFrame) -> DataFrame:
+    """One row per URL and fetch time, and whether the page of that fetch can be used.
 
-    A page is usable when its latest fetch has status 200 and a body; an
-    older good fetch never stands in for a failed latest one. When several
-    fetches share the latest time, the page is usable only if all of them
-    are 200 with the same body.
+    A page is usable when its fetch has status 200 and a body. When several
+    fetches share their time, it is usable only if all of them are 200 with
+    the same body.
     """
-    if kind is not None:
-        pages = pages.filter(F.col("kind") == kind)
-    latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
-    top = pages.withColumn("_rank", F.rank().over(latest)).filter(F.col("_rank") == 1)
-    grouped = top.groupBy("url", "fetched_at").agg(
+    grouped = pages.groupBy("url", "fetched_at").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("kind").alias("kind"),
-        F.max("kind").alias("_kind_hi"),
         F.min("status").alias("_status_lo"),
         F.max("status").alias("_status_hi"),
         F.count("status").alias("_n_status"),
@@ -44,3 +38,15 @@ def latest_page_snapshots(pages: DataFrame, kind: str | None = None) -> DataFram
         F.when(usable, F.col("_html_lo")).alias("html"),
         F.coalesce(usable, F.lit(False)).alias("usable"),
     )
+
+
+def latest_page_snapshots(pages: DataFrame, kind: str | None = None) -> DataFrame:
+    """The latest fetch of every URL and whether that page can be used.
+
+    An older good fetch never stands in for a failed latest one.
+    """
+    if kind is not None:
+        pages = pages.filter(F.col("kind") == kind)
+    latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc())
+    top = pages.withColumn("_rank", F.rank().over(latest)).filter(F.col("_rank") == 1)
+    return page_fetches(top)
