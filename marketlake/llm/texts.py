@@ -7,10 +7,13 @@ carriage return, which is how ``bytes.split()`` cuts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # The word pattern for Spark's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -19,6 +22,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # memory that their words take in a worker.
 SLICE_BYTES = 4 << 20
 
+# Most times its size that a packed text may grow again, which bounds what a batch of packed texts takes in a worker.
+_MOST_GROWTH = 8
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,6 +41,23 @@ def slices(texts: Iterable[bytes | None], limit: int = SLICE_BYTES) -> Iterator[
         yield start, held
 
 
+def _pack(text: bytes) -> bytes:
+    packed = zlib.compress(text, 1)
+    return packed if len(packed) * _MOST_GROWTH >= len(text) else zlib.compress(text, 0)
+
+
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts, given as UTF-8 bytes, compressed one by one for a shuffle; null counts as empty."""
+    return pd.Series([_pack(text or b"") for text in texts], dtype=object)
+
+
+@F.pandas_udf(StringType())
+def unpacked(texts: pd.Series) -> pd.Series:
+    """The texts that ``packed`` compressed; null stays null."""
+    return pd.Series([None if text is None else zlib.decompress(text).decode() for text in texts], dtype=object)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of 64-bit values that spreads every input bit over all output bits."""
     values = values.astype(np.uint64, copy=True)
