@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from marketlake.llm.shared_keys import REPEATED, contains, document_slices, found_values, group_starts, shared_keys
-from marketlake.llm.stages import lookup, stored, unused_name
+from marketlake.llm.stages import frugal, lookup, stored, unused_name
 from marketlake.llm.suffix_array import repeated_windows
 from marketlake.llm.texts import scramble
 
@@ -168,7 +168,7 @@ def _split_stretches(stretches: DataFrame, width: int, parts: int) -> DataFrame:
     """``stretches`` dealt again by an anchor for each part of a window, without those that then occur once."""
     rows = stored(stretches.select(F.monotonically_increasing_id().alias("doc_id"), F.col("stretch").alias("text"), "places"))
     repeated = shared_keys(rows, _split_keys(width, parts), REPEATED, exact=True)
-    return rows.join(repeated, "doc_id").mapInPandas(_stretches(width, parts), _STRETCHES)
+    return rows.join(repeated, "doc_id").mapInPandas(frugal(_stretches(width, parts)), _STRETCHES)
 
 
 def _covered_ranges(texts: list[bytes], marks: np.ndarray, width: int) -> list[bytes | None]:
@@ -283,7 +283,7 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", text.alias("text"))
     anchors = stored(shared_keys(texts, _anchor_keys(width), REPEATED, exact=True))
-    stretches = stored(texts.join(anchors, "doc_id").mapInPandas(_stretches(width), _STRETCHES))
+    stretches = stored(texts.join(anchors, "doc_id").mapInPandas(frugal(_stretches(width)), _STRETCHES))
     parts, ready = 1, []
     while 2 * parts * _ANCHOR_BYTES <= width and not (crowded := stored(crowded_anchors(stretches, sort_bytes))).isEmpty():
         ready.append(stretches.join(lookup(crowded), "anchor", "left_anti"))
@@ -292,8 +292,8 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
     every, name = reduce(DataFrame.unionByName, [*ready, stretches]), F.unhex(F.sha2("stretch", 256)).alias("name")
     distinct = every.groupBy("anchor", "stretch").agg(F.sum(F.floor(F.octet_length("places") / 16)).alias("times"), F.min(F.struct("first_doc", "first_at")).alias("first"))
     distinct = distinct.select("anchor", "stretch", name, "times", "first.*")
-    repeated = distinct.repartition(ranges, "anchor").sortWithinPartitions("anchor").mapInPandas(_sort_suffixes(width, keep_first), "name binary, first_doc long, first_at long, ranges binary, ranges_at_first binary")
-    found = every.select(name, "places").join(repeated, "name").drop("name").mapInPandas(_place_ranges(keep_first), "doc_id long, ranges binary")
+    repeated = distinct.repartition(ranges, "anchor").sortWithinPartitions("anchor").mapInPandas(frugal(_sort_suffixes(width, keep_first)), "name binary, first_doc long, first_at long, ranges binary, ranges_at_first binary")
+    found = every.select(name, "places").join(repeated, "name").drop("name").mapInPandas(frugal(_place_ranges(keep_first)), "doc_id long, ranges binary")
     doc, held = unused_name(docs, "doc"), unused_name(docs, "held")
     repeats = stored(found.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_list("ranges").alias(held)))
 

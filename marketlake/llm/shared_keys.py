@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.stages import bound_batches
+from marketlake.llm.stages import bound_batches, frugal
 
 # Bytes of text per slice, and documents (their places are 15-bit numbers).
 SLICE_BYTES = 4 << 20
@@ -214,9 +214,9 @@ def shared_keys(
                 yield pd.DataFrame({"doc_id": docs[starts[part]], "found": [np.unique(values[a:b]).tobytes() for a, b in zip(starts[part], ends[part])]})
 
     schema = "place int, docs binary, keys binary, members binary"
-    dealt = bound_batches(docs).filter(F.col("doc_id").isNotNull()).mapInPandas(deal, schema)
-    gathered = dealt.repartitionById(ranges, "place").mapInPandas(gather, schema)
-    return gathered.repartitionById(groups_of_docs, "place").mapInPandas(collect, "doc_id long, found binary")
+    dealt = bound_batches(docs).filter(F.col("doc_id").isNotNull()).mapInPandas(frugal(deal), schema)
+    gathered = dealt.repartitionById(ranges, "place").mapInPandas(frugal(gather), schema)
+    return gathered.repartitionById(groups_of_docs, "place").mapInPandas(frugal(collect), "doc_id long, found binary")
 
 
 def found_values(found: bytes | None) -> np.ndarray:

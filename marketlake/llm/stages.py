@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,20 @@ def bound_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def frugal(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]):
+    """``work`` over a task's batches, giving memory back to the system when it ends.
+
+    Spark reuses its Python workers, and their allocators keep what earlier tasks have freed.
+    """
+
+    def run(batches):
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a table in the shared output folder and read back.
 

@@ -46,10 +46,16 @@ def sorted_windows(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarr
     reach = np.minimum(np.r_[_next_marked(small), total][last_start], end_of)
     wanted = (places <= reach) & (end_of - (ends - lengths).repeat(lengths) >= width)
 
-    direct = np.flatnonzero(small & wanted).tolist()
-    stops = end_of.tolist() if direct else []
-    direct.sort(key=lambda start: joined[start : min(start + width, stops[start])])
-    direct = np.array(direct, np.int64)
+    # Suffixes that start with the same two bytes are sorted at a time, which bounds the copies that are compared.
+    direct = np.flatnonzero(small & wanted)
+    pairs = data[direct].astype(np.int64) << 8 | data[direct + 1]
+    order = np.argsort(pairs, kind="stable")
+    direct, pairs = direct[order], pairs[order]
+    cuts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else []
+    for a, b in zip(cuts, [*cuts[1:], len(pairs)]):
+        same = direct[a:b]
+        spelled = [joined[start:stop] for start, stop in zip(same.tolist(), np.minimum(same + width, end_of[same]).tolist())]
+        direct[a:b] = same[sorted(range(b - a), key=spelled.__getitem__)]
     direct_starts = np.searchsorted(data[direct], np.arange(257))
 
     large = wanted & ~small
