@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.stages import bound_batches
+from marketlake.llm.stages import bound_batches, unused_name
 
 # Split pattern of the byte-level vocabulary. White space is spelled out, as
 # regular-expression libraries differ on the control characters 1C to 1F.
@@ -220,6 +220,16 @@ def _by_size(values: pd.Series, limit: int = 1 << 20):
         yield values[start:]
 
 
+def _encoded(definition: bytes, batches: Iterator[pd.Series]) -> Iterator[tuple[pd.Series, list[bytes]]]:
+    """Each batch of texts with their ids."""
+    codec = BytePairCodec(definition)
+    for texts in batches:
+        out = []
+        for held in _by_size(texts):
+            out += codec.encode_batch([text or "" for text in held])
+        yield texts, out
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``docs`` with token_ids (little-endian unsigned 32-bit integers, as binary) and n_tokens.
 
@@ -231,17 +241,33 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = BytePairCodec(shared.value)
-        for texts in batches:
-            out = []
-            for held in _by_size(texts):
-                out += codec.encode_batch([text or "" for text in held])
-            yield pd.Series(out, dtype=object)
+        for _, ids in _encoded(shared.value, batches):
+            yield pd.Series(ids, dtype=object)
 
     encoded = bound_batches(docs).withColumn("token_ids", encode(F.col("text")))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+def encode_and_check(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Like :func:`encode_documents`, with decodes_back: whether the ids decode to the text (null: empty).
+
+    One worker does both, which takes less memory than a second pass that decodes.
+    """
+    shared = _share(docs, tokenizer_file)
+
+    @F.pandas_udf("token_ids binary, decodes_back boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        decoder = TokenDecoder(shared.value)
+        for texts, ids in _encoded(shared.value, batches):
+            same = [decoder.decode(one) == (text or "") for one, text in zip(ids, texts)]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decodes_back": pd.Series(same, dtype=bool)})
+
+    docs = bound_batches(docs).drop("token_ids", "decodes_back")
+    held = unused_name(docs, "encoded")
+    encoded = docs.withColumn(held, encode(F.col("text"))).select("*", f"{held}.*").drop(held)
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``encoded`` with decoded_text, the text of its token_ids; null ids give the empty text."""
     shared = _share(encoded, tokenizer_file)

@@ -303,4 +303,5 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_BYTES, whole_character
 
     joined = docs.drop(*_CUT_TYPE.names).join(repeats, F.col("doc_id") == F.col(doc), "left")
     done = unused_name(joined, "cut")
-    return joined.withColumn(done, cut(text, F.col(held))).select("*", f"{done}.*").drop(doc, held, done)
+    # Declared nondeterministic, the function is not run a second time for filters on its results.
+    return joined.withColumn(done, cut.asNondeterministic()(text, F.col(held))).select("*", f"{done}.*").drop(doc, held, done)

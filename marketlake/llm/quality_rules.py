@@ -110,7 +110,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     Columns of the same names are replaced.
     """
     held = unused_name(docs, "measured")
-    measured = bound_batches(docs).drop(*_MEASURES).withColumn(held, measure_text(F.col("text").cast("binary")))
+    # Declared nondeterministic, the function is not run a second time for filters on its results.
+    measured = bound_batches(docs).drop(*_MEASURES).withColumn(held, measure_text.asNondeterministic()(F.col("text").cast("binary")))
     return measured.select("*", f"{held}.*").drop(held)
 
 
