@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.bpe import decode_documents, encode_documents
+from marketlake.llm.bpe import encode_and_check
 from marketlake.llm.passage_dedup import remove_passages
 from marketlake.llm.quality_rules import apply_rules
 from marketlake.llm.quality_ranking import score_quality, train_quality_model
@@ -71,9 +71,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    decoded = decode_documents(encode_documents(docs))
-    same = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", same.alias("decodes_back"))
+    return encode_and_check(docs).select("doc_id", "lang", "source", "n_tokens", "token_ids", "decodes_back")
 
 
 STAGES = [
