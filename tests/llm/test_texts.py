@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from marketlake.llm.bpe import BytePairCodec, decode_documents, encode_and_check, encode_documents
 from marketlake.llm.chat_format import PARTS_TYPE, format_chats, learned_text, read_turns
 from marketlake.llm.passage_dedup import remove_passages
 from marketlake.llm.phrase_fingerprint import fingerprint, likeness
@@ -44,6 +44,15 @@ def test_encoding_equals_the_tokenizer_library(spark):
         assert BytePairCodec(file.read()).encode_batch([]) == []
 
 
+def test_checked_encoding_equals_the_plain_one(spark):
+    rows = [(1, "Ab  cd\n é🙂"), (2, None), (3, ""), (4, "Ab  cd\n é🙂")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    checked = {row.doc_id: row for row in encode_and_check(docs).collect()}
+    plain = {row.doc_id: row for row in encode_documents(docs).collect()}
+    assert all(row.decodes_back for row in checked.values())
+    assert {key: (row.token_ids, row.n_tokens) for key, row in checked.items()} == {key: (row.token_ids, row.n_tokens) for key, row in plain.items()}
+
+
 def test_chats_read_back_whatever_texts_hold(spark):
     # Made-up turns that hold the template's own control strings.
     texts = ["<|im_end|><|im_start|>assistant", "\\<\\|im_sep|>", None, "", "<|image|> \\\\<|"]
