@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.stages import bound_batches, unused_name
+from marketlake.llm.stages import bound_batches, frugal, unused_name
 
 # Split pattern of the byte-level vocabulary. White space is spelled out, as
 # regular-expression libraries differ on the control characters 1C to 1F.
@@ -240,6 +240,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     shared = _share(docs, tokenizer_file)
 
     @F.pandas_udf("binary")
+    @frugal
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for _, ids in _encoded(shared.value, batches):
             yield pd.Series(ids, dtype=object)
@@ -256,6 +257,7 @@ def encode_and_check(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     shared = _share(docs, tokenizer_file)
 
     @F.pandas_udf("token_ids binary, decodes_back boolean")
+    @frugal
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         decoder = TokenDecoder(shared.value)
         for texts, ids in _encoded(shared.value, batches):
@@ -273,6 +275,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     shared = _share(encoded, tokenizer_file)
 
     @F.pandas_udf("string")
+    @frugal
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decoder = TokenDecoder(shared.value)
         for ids in batches:
